@@ -18,7 +18,9 @@ from marketlens.operators.relational import payment_facts as join_payment_facts
 from marketlens.plans import customers, dashboard, models, pipeline, reports
 from marketlens.plans.prepared import Prepared
 from marketlens.session import run_folder
-from marketlens.sources.tables import load_table
+from marketlens.sources.tables import load_table, table_path
+from marketlens.streaming import orders as stream_orders
+from marketlens.streaming import payments as stream_payments
 
 
 def _prep(spark: SparkSession, root: str, config: AnalysisConfig = DEFAULT_CONFIG) -> Prepared:
@@ -356,3 +358,73 @@ def dashboard_refresh(spark: SparkSession, root: str, state: str | None = None)
     panels = dashboard.refresh_dashboard(spark, out, state)
     counts = [(name, df.count()) for name, df in panels.items()]
     return spark.createDataFrame(counts, "panel string, rows long")
+
+
+# --- streams ---------------------------------------------------------------------------
+# Each stream job consumes every export file available below ``root`` and stops;
+# its tables and stream checkpoint live in a fresh folder below the session's
+# checkpoint folder.
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple:
+    work = run_folder(spark, name)
+    return f"{work}/tables", f"{work}/checkpoint"
+
+
+def stream_current_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders kept up to date from the stream of order exports."""
+    tables, checkpoint = _stream_folders(spark, "stream-current-orders")
+    state = stream_orders.run_order_state_stream(
+        spark, table_path(root, "purchase_orders"), tables, checkpoint, track_activity=False
+    )
+    return state.current_orders()
+
+
+def stream_clean_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned orders (and the quarantine beside them) kept current from the export stream."""
+    tables, checkpoint = _stream_folders(spark, "stream-clean-orders")
+    state = stream_orders.run_order_state_stream(
+        spark, table_path(root, "purchase_orders"), tables, checkpoint, track_activity=False
+    )
+    return state.cleaned_orders()
+
+
+def stream_customer_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per-account distinct cleaned orders and latest purchase, kept current from the export stream."""
+    tables, checkpoint = _stream_folders(spark, "stream-customer-activity")
+    state = stream_orders.run_order_state_stream(
+        spark, table_path(root, "purchase_orders"), tables, checkpoint, track_activity=True
+    )
+    return state.account_activity()
+
+
+def stream_monthly_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running distinct orders per purchase month over the export stream."""
+    tables, checkpoint = _stream_folders(spark, "stream-monthly-orders")
+    return stream_orders.run_monthly_order_counts(spark, table_path(root, "purchase_orders"), tables, checkpoint)
+
+
+def stream_daily_orders_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders per purchase day with a three-day watermark; open days flushed at end of input."""
+    tables, checkpoint = _stream_folders(spark, "stream-daily-orders")
+    source = table_path(root, "purchase_orders")
+    closed = stream_orders.run_daily_orders_watermarked(spark, source, tables, checkpoint)
+    return stream_orders.flush_open_days(spark, closed, load_table(spark, root, "purchase_orders"))
+
+
+def stream_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Running payment-type mix of cleaned payments over the payment stream."""
+    tables, checkpoint = _stream_folders(spark, "stream-payment-mix")
+    return stream_payments.run_payment_mix(spark, table_path(root, "order_payments"), tables, checkpoint)
+
+
+def stream_state_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Running payment sales per buyer state over the payment stream."""
+    tables, checkpoint = _stream_folders(spark, "stream-state-sales")
+    p = _prep(spark, root)
+    places_path = f"{tables}/order_places"
+    stream_payments.order_places(p.cleaned_orders, p.buyer_rows).write.mode("overwrite").parquet(places_path)
+    places = spark.read.parquet(places_path)
+    return stream_payments.run_state_sales(
+        spark, table_path(root, "order_payments"), places, f"{tables}/state_sales", checkpoint
+    )
