@@ -59,12 +59,12 @@ def rejected_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def item_facts(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return join_item_facts(p.order_lines, p.cleaned_orders, p.buyer_rows)
+    return join_item_facts(p.order_lines, p.order_facts, p.buyer_rows)
 
 
 def payment_facts(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return join_payment_facts(p.cleaned_payments, p.cleaned_orders, p.buyer_rows)
+    return join_payment_facts(p.cleaned_payments, p.order_facts, p.buyer_rows)
 
 
 # --- reports -------------------------------------------------------------------------
@@ -88,12 +88,12 @@ def distinct_states(spark: SparkSession, root: str) -> DataFrame:
 
 def spend_by_city(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return reports.spend_by_city(p.cleaned_orders, p.cleaned_payments, p.buyer_rows)
+    return reports.spend_by_city(p.order_facts, p.cleaned_payments, p.buyer_rows)
 
 
 def spend_by_state(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return reports.spend_by_state(p.cleaned_orders, p.cleaned_payments, p.buyer_rows)
+    return reports.spend_by_state(p.order_facts, p.cleaned_payments, p.buyer_rows)
 
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -102,31 +102,31 @@ def payment_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return reports.orders_by_weekday(p.cleaned_orders, p.cleaned_payments)
+    return reports.orders_by_weekday(p.order_facts, p.cleaned_payments)
 
 
 def sales_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return reports.sales_by_weekday(p.cleaned_orders, p.cleaned_payments)
+    return reports.sales_by_weekday(p.order_facts, p.cleaned_payments)
 
 
 def orders_by_hour(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return reports.orders_by_hour(p.cleaned_orders, p.cleaned_payments)
+    return reports.orders_by_hour(p.order_facts, p.cleaned_payments)
 
 
 def sales_by_hour(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return reports.sales_by_hour(p.cleaned_orders, p.cleaned_payments)
+    return reports.sales_by_hour(p.order_facts, p.cleaned_payments)
 
 
 def weekday_hour_grid(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return reports.weekday_hour_grid(p.cleaned_orders, p.cleaned_payments)
+    return reports.weekday_hour_grid(p.order_facts, p.cleaned_payments)
 
 
 def orders_by_status(spark: SparkSession, root: str) -> DataFrame:
-    return reports.orders_by_status(_prep(spark, root).cleaned_orders)
+    return reports.orders_by_status(_prep(spark, root).order_facts)
 
 
 def top_products_by_price(spark: SparkSession, root: str) -> DataFrame:
@@ -134,42 +134,42 @@ def top_products_by_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_order_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_order_trend(_prep(spark, root).cleaned_orders)
+    return reports.monthly_order_trend(_prep(spark, root).order_facts)
 
 
 def monthly_order_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_order_counts(_prep(spark, root).cleaned_orders)
+    return reports.monthly_order_counts(_prep(spark, root).order_facts)
 
 
 def monthly_status_mix(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_status_mix(_prep(spark, root).cleaned_orders)
+    return reports.monthly_status_mix(_prep(spark, root).order_facts)
 
 
 def region_sales(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return reports.region_sales(p.cleaned_orders, p.order_lines, p.buyer_rows)
+    return reports.region_sales(p.order_facts, p.order_lines, p.buyer_rows)
 
 
 def region_sales_for_state(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     p = _prep(spark, root)
     return reports.region_sales_for_state(
-        p.cleaned_orders, p.order_lines, p.buyer_rows, state or p.config.default_state
+        p.order_facts, p.order_lines, p.buyer_rows, state or p.config.default_state
     )
 
 
 def region_per_capita(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return reports.region_per_capita(p.cleaned_orders, p.order_lines, p.buyer_rows, p.population)
+    return reports.region_per_capita(p.order_facts, p.order_lines, p.buyer_rows, p.population)
 
 
 def state_scorecard(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return reports.state_scorecard(p.buyer_rows, p.cleaned_orders, p.cleaned_payments, p.order_lines, p.population)
+    return reports.state_scorecard(p.buyer_rows, p.order_facts, p.cleaned_payments, p.order_lines, p.population)
 
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return reports.kpi_summary(p.cleaned_orders, p.order_lines, p.buyer_rows)
+    return reports.kpi_summary(p.order_facts, p.order_lines, p.buyer_rows)
 
 
 def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +178,7 @@ def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def state_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return reports.state_monthly_sales(p.cleaned_orders, p.cleaned_payments, p.buyer_rows)
+    return reports.state_monthly_sales(p.order_facts, p.cleaned_payments, p.buyer_rows)
 
 
 def ranked_state_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -197,12 +197,12 @@ def most_active_state_trends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _features(p: Prepared, keep=()) -> DataFrame:
-    return customers.account_features(p.buyer_rows, p.cleaned_orders, p.cleaned_payments, keep)
+    return customers.account_features(p.buyer_rows, p.order_facts, p.cleaned_payments, keep)
 
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    return customers.customer_features(p.buyer_rows, p.cleaned_orders, p.cleaned_payments)
+    return customers.customer_features(p.buyer_rows, p.order_facts, p.cleaned_payments)
 
 
 def rfm_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -258,7 +258,7 @@ def approx_customers_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_monthly_active_buyers(spark: SparkSession, root: str) -> DataFrame:
-    return customers.approx_monthly_active_buyers(_prep(spark, root).cleaned_orders)
+    return customers.approx_monthly_active_buyers(_prep(spark, root).order_facts)
 
 
 def approx_monetary_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -293,7 +293,7 @@ def customer_holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 def _predictions(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
-    features = customers.customer_features(p.buyer_rows, p.cleaned_orders, p.cleaned_payments)
+    features = customers.customer_features(p.buyer_rows, p.order_facts, p.cleaned_payments)
     return models.purchase_prediction(features, models.customer_holdout_split(p.buyer_rows, p.config), p.config)
 
 
@@ -423,7 +423,7 @@ def stream_state_sales(spark: SparkSession, root: str) -> DataFrame:
     tables, checkpoint = _stream_folders(spark, "stream-state-sales")
     p = _prep(spark, root)
     places_path = f"{tables}/order_places"
-    stream_payments.order_places(p.cleaned_orders, p.buyer_rows).write.mode("overwrite").parquet(places_path)
+    stream_payments.order_places(p.order_facts, p.buyer_rows).write.mode("overwrite").parquet(places_path)
     places = spark.read.parquet(places_path)
     return stream_payments.run_state_sales(
         spark, table_path(root, "order_payments"), places, f"{tables}/state_sales", checkpoint

@@ -159,23 +159,9 @@ def purchase_prediction(
     data = features.join(split, "customer_id", "inner").withColumn(
         label, (F.col("last_purchase_year") == F.lit(config.target_year)).cast(T.IntegerType())
     )
-    assembled = VectorAssembler(
-        inputCols=["order_count", "total_spent_d"], outputCol="features"
-    ).transform(data.withColumn("total_spent_d", F.col("total_spent").cast("double"))).persist()
+    assembled = with_feature_vector(data).persist()
     try:
-        train = assembled.where(~F.col("is_test"))
-        n_train = train.count()
-        model = LogisticRegression(
-            featuresCol="features",
-            labelCol=label,
-            regParam=1.0 / max(n_train, 1),
-            elasticNetParam=0.0,
-            standardization=False,
-            fitIntercept=True,
-            maxIter=1000,
-            tol=1e-12,
-            threshold=0.5,
-        ).fit(train.withColumn(label, F.col(label).cast("double")))
+        model = fit_purchase_model(assembled.where(~F.col("is_test")), label)
         scored = model.transform(assembled).select(
             "customer_id", "order_count", "total_spent", "last_purchase_year", label,
             F.col("prediction").cast(T.IntegerType()).alias("prediction"), "is_test",
@@ -186,6 +172,29 @@ def purchase_prediction(
     return scored
 
 
+def with_feature_vector(df: DataFrame) -> DataFrame:
+    """Assemble the two unscaled classifier features into ``features``."""
+    return VectorAssembler(inputCols=["order_count", "total_spent_d"], outputCol="features").transform(
+        df.withColumn("total_spent_d", F.col("total_spent").cast("double"))
+    )
+
+
+def fit_purchase_model(train: DataFrame, label: str):
+    """Logistic regression minimising summed log-loss + 0.5 * |w|^2 (intercept free)."""
+    n_train = train.count()
+    return LogisticRegression(
+        featuresCol="features",
+        labelCol=label,
+        regParam=1.0 / max(n_train, 1),
+        elasticNetParam=0.0,
+        standardization=False,
+        fitIntercept=True,
+        maxIter=1000,
+        tol=1e-12,
+        threshold=0.5,
+    ).fit(train.withColumn(label, F.col(label).cast("double")))
+
+
 def classification_report(predictions: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
     """Precision, recall, F1 and support per class, accuracy, macro and weighted means.
 

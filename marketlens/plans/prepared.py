@@ -17,12 +17,17 @@ from marketlens.sources.population import population_dimension
 from marketlens.sources.tables import RawTables, conform, load_raw_tables
 
 
+ORDER_FACT_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp", "exported_at")
+
+
 class Prepared:
     """Raw exports plus the cleaned tables derived from them.
 
     - ``current_orders``: the latest export of every order.
     - ``cleaned_orders``: current orders with a valid in-range purchase time,
       with calendar columns; ``rejected_orders`` is the rest, with a reason.
+      ``order_facts`` is the same set of orders with only the columns reports
+      use.
     - ``buyer_rows``: one row per buyer account.
     - ``cleaned_payments``: distinct payments with a positive amount and
       instalment count, as exact cents.
@@ -69,6 +74,19 @@ class Prepared:
     def cleaned_orders(self) -> DataFrame:
         return cleaning.clean_orders(self.current_orders, self.config)
 
+    @cached_property
+    def order_facts(self) -> DataFrame:
+        """Cleaned orders narrowed to the columns the reports read.
+
+        The latest export per order is chosen with ``max`` over a struct of
+        the row, and Catalyst cannot prune fields out of that struct. Choosing
+        among narrow rows instead lets the scan read five of the export's
+        columns; the winner is the same, since exports tied on
+        ``exported_at`` are identical.
+        """
+        narrow = self.raw.purchase_orders.select(*ORDER_FACT_COLUMNS)
+        return cleaning.clean_orders(cleaning.current_orders(narrow), self.config)
+
     @cached_property
     def rejected_orders(self) -> DataFrame:
         return cleaning.rejected_orders(self.current_orders, self.config)
