@@ -154,7 +154,9 @@ def clean_payments(payments: DataFrame, distinct_rows: bool = True) -> DataFrame
     Null and NaN amounts fail (Spark orders NaN above every number, so it is
     excluded explicitly). Amounts become exact cents. Identical rows count
     once unless ``distinct_rows`` is off; filtering runs before the
-    de-duplication so less data is shuffled.
+    de-duplication so less data is shuffled. The de-duplication shuffles on
+    every column, not on the order id, so an order with a huge number of
+    payment rows is still spread over many tasks.
     """
     value = F.col("payment_value")
     positive = value > F.lit(0)
