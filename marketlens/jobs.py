@@ -18,6 +18,7 @@ from marketlens.operators.relational import payment_facts as join_payment_facts
 from marketlens.plans import customers, dashboard, models, pipeline, reports
 from marketlens.plans.prepared import Prepared
 from marketlens.session import run_folder
+from marketlens.sources.files import write_table
 from marketlens.sources.tables import load_table, table_path
 from marketlens.streaming import orders as stream_orders
 from marketlens.streaming import payments as stream_payments
@@ -27,17 +28,36 @@ def _prep(spark: SparkSession, root: str, config: AnalysisConfig = DEFAULT_CONFI
     return Prepared.load(spark, root, config)
 
 
+def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return out_dir.rstrip("/") if out_dir else run_folder(spark, name)
+
+
+def _store(spark: SparkSession, df: DataFrame, path: str, order=None) -> DataFrame:
+    """Write a result table and return it as stored, in ``order`` when given."""
+    write_table(df, path)
+    stored = spark.read.parquet(path)
+    return stored.orderBy(*order) if order else stored
+
+
 # --- cleaning ----------------------------------------------------------------------
 
 
-def current_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per order: its latest export, raw text times kept."""
-    return _prep(spark, root).current_orders
+def current_orders_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the order exports into the current-orders table; the latest export of each order wins.
+
+    Exports are read with the declared schema and merged by order id, so
+    running the job again over the same exports leaves the table unchanged,
+    and merging further exports later continues it.
+    """
+    tables = stream_orders.OrderStateTables(spark, _out(spark, out_dir, "current-orders"))
+    tables.merge_batch(load_table(spark, root, "purchase_orders"), track_activity=False)
+    return tables.current_orders()
 
 
-def buyer_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """One clean row per buyer account."""
-    return _prep(spark, root).buyer_rows
+def buyer_dimension(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One clean row per buyer account, stored as the cleaned customers table."""
+    path = f"{_out(spark, out_dir, 'buyers')}/cleaned_customers"
+    return _store(spark, _prep(spark, root).buyer_rows, path)
 
 
 def clean_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -52,9 +72,10 @@ def clean_and_export(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["cleaned_orders"])
 
 
-def rejected_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Current orders that cleaning drops, with the reason."""
-    return _prep(spark, root).rejected_orders
+def rejected_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Current orders that cleaning drops, with the reason, stored next to the cleaned tables."""
+    paths = pipeline.clean_and_export(_prep(spark, root), _out(spark, out_dir, "clean-and-export"))
+    return spark.read.parquet(paths["rejected_orders"])
 
 
 def item_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -157,9 +178,12 @@ def region_sales_for_state(spark: SparkSession, root: str, state: str | None = N
     )
 
 
-def region_per_capita(spark: SparkSession, root: str) -> DataFrame:
+def region_per_capita(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Item sales per million residents, stored as the region analysis table."""
     p = _prep(spark, root)
-    return reports.region_per_capita(p.order_facts, p.order_lines, p.buyer_rows, p.population)
+    df = reports.region_per_capita(p.order_facts, p.order_lines, p.buyer_rows, p.population)
+    path = f"{_out(spark, out_dir, 'region')}/region_analysis"
+    return _store(spark, df, path, [F.col("sales_per_capita").desc_nulls_last(), "state"])
 
 
 def state_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -176,21 +200,31 @@ def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
     return reports.kpi_cards(kpi_summary(spark, root))
 
 
-def state_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+def _trends(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
     return reports.state_monthly_sales(p.order_facts, p.cleaned_payments, p.buyer_rows)
 
 
+def _trend_order() -> list:
+    return [F.col("customer_state").asc_nulls_last(), "year", "month"]
+
+
+def state_monthly_sales(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Orders and payment sales per state and month, stored as the sales trends table."""
+    path = f"{_out(spark, out_dir, 'trends')}/sales_trends"
+    return _store(spark, _trends(spark, root), path, _trend_order())
+
+
 def ranked_state_trends(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.ranked_state_trends(state_monthly_sales(spark, root))
+    return dashboard.ranked_state_trends(_trends(spark, root))
 
 
 def top_state_sales_trends(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.top_state_sales_trends(state_monthly_sales(spark, root))
+    return dashboard.top_state_sales_trends(_trends(spark, root))
 
 
 def most_active_state_trends(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.most_active_state_trends(state_monthly_sales(spark, root))
+    return dashboard.most_active_state_trends(_trends(spark, root))
 
 
 # --- customers and RFM -------------------------------------------------------------
@@ -217,11 +251,16 @@ def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def rfm_analysis(spark: SparkSession, root: str) -> DataFrame:
+def _rfm(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root)
     return customers.rfm_analysis(_features(p), p.config).select(*customers.RFM_COLUMNS)
 
 
+def rfm_analysis(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The full RFM table, stored for the dashboards."""
+    return _store(spark, _rfm(spark, root), f"{_out(spark, out_dir, 'rfm')}/rfm_analysis")
+
+
 def rfm_analysis_distinct_orders(spark: SparkSession, root: str) -> DataFrame:
     p = _prep(spark, root, DEFAULT_CONFIG.with_options(distinct_orders=True))
     return customers.rfm_analysis(_features(p), p.config).select(*customers.RFM_COLUMNS)
@@ -236,11 +275,11 @@ def rfm_analysis_recent_first(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_profile(spark: SparkSession, root: str) -> DataFrame:
-    return customers.segment_profile(rfm_analysis(spark, root))
+    return customers.segment_profile(_rfm(spark, root))
 
 
 def segment_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return customers.segment_distribution(rfm_analysis(spark, root))
+    return customers.segment_distribution(_rfm(spark, root))
 
 
 def segment_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -273,17 +312,21 @@ def standardized_features(spark: SparkSession, root: str) -> DataFrame:
     return models.standardized_features(customer_features(spark, root))
 
 
-def user_segmentation(spark: SparkSession, root: str) -> DataFrame:
-    p = _prep(spark, root)
-    return models.user_segmentation(customer_features(spark, root), p.config)
+def _clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.user_segmentation(customer_features(spark, root), DEFAULT_CONFIG)
+
+
+def user_segmentation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Three k-means clusters of accounts, stored as the user clusters table."""
+    return _store(spark, _clusters(spark, root), f"{_out(spark, out_dir, 'clusters')}/user_clusters")
 
 
 def cluster_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return models.cluster_distribution(user_segmentation(spark, root))
+    return models.cluster_distribution(_clusters(spark, root))
 
 
 def cluster_profile(spark: SparkSession, root: str) -> DataFrame:
-    return models.cluster_profile(user_segmentation(spark, root))
+    return models.cluster_profile(_clusters(spark, root))
 
 
 def customer_holdout_split(spark: SparkSession, root: str) -> DataFrame:
@@ -297,33 +340,42 @@ def _predictions(spark: SparkSession, root: str) -> DataFrame:
     return models.purchase_prediction(features, models.customer_holdout_split(p.buyer_rows, p.config), p.config)
 
 
-def purchase_prediction(spark: SparkSession, root: str) -> DataFrame:
-    return _predictions(spark, root).drop("is_test")
+LABEL = f"purchased_{DEFAULT_CONFIG.target_year}"
+
+
+def purchase_prediction(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the purchase classifier, store every account's prediction and the test-row report."""
+    out = _out(spark, out_dir, "predictions")
+    scored = _predictions(spark, root)
+    write_table(models.classification_report(scored.where(F.col("is_test")), LABEL), f"{out}/classification_report")
+    stored = _store(spark, scored.drop("is_test"), f"{out}/purchase_predictions")
+    scored.unpersist()
+    return stored
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
-    label = f"purchased_{DEFAULT_CONFIG.target_year}"
-    return models.classification_report(_predictions(spark, root).where(F.col("is_test")), label)
+    return models.classification_report(_predictions(spark, root).where(F.col("is_test")), LABEL)
 
 
 def state_month_holdout_split(spark: SparkSession, root: str) -> DataFrame:
-    return models.state_month_holdout_split(state_monthly_sales(spark, root))
+    return models.state_month_holdout_split(_trends(spark, root))
 
 
-def sales_trend_prediction(spark: SparkSession, root: str) -> DataFrame:
-    trends = state_monthly_sales(spark, root)
-    return models.sales_trend_prediction(trends, models.state_month_holdout_split(trends))
+def sales_trend_prediction(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fit per-state trend lines; store the trend table (every state) and the fit table."""
+    out = _out(spark, out_dir, "trend-fits")
+    trends = _store(spark, _trends(spark, root), f"{out}/sales_trends")
+    fits = models.sales_trend_prediction(trends, models.state_month_holdout_split(trends))
+    return _store(spark, fits, f"{out}/trend_fits", ["customer_state"])
 
 
 # --- data quality ----------------------------------------------------------------------
 
 
-def _integrity_inputs(p: Prepared):
-    return (p.raw.buyers, p.current_orders, p.raw.order_payments.dropDuplicates(), p.raw.order_lines.dropDuplicates())
-
-
-def referential_integrity_check(spark: SparkSession, root: str) -> DataFrame:
-    return quality.referential_integrity_check(quality.integrity_offenders(*_integrity_inputs(_prep(spark, root))))
+def referential_integrity_check(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Count each check's offending rows after writing them to a quarantine folder per check."""
+    paths = pipeline.write_quarantine(_prep(spark, root), _out(spark, out_dir, "integrity"))
+    return quality.referential_integrity_check({name: spark.read.parquet(path) for name, path in paths.items()})
 
 
 def export_duplicates_report(spark: SparkSession, root: str) -> DataFrame:

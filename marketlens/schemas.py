@@ -68,7 +68,7 @@ RAW_TABLES = {
 
 # Columns the jobs read from each table; other columns pass through untouched.
 REQUIRED_COLUMNS = {
-    "buyers": ("customer_id", "customer_city", "customer_state"),
+    "buyers": ("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"),
     "purchase_orders": ("order_id", "customer_id", "order_status", "order_purchase_timestamp"),
     "order_payments": ("order_id", "payment_type", "payment_installments", "payment_value"),
     "order_lines": ("order_id", "product_id", "price"),
