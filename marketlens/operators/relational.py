@@ -197,12 +197,15 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
 def keep_groups_min_size(df: DataFrame, keys, n: int = 3) -> DataFrame:
     """Rows of groups holding at least ``n`` rows.
 
-    Counted with a partial aggregation and applied with a semi-join, so a
-    large group is never gathered into one task.
+    Counted with a partial aggregation and applied with a null-safe
+    semi-join (a null key is a group of its own), so a large group is never
+    gathered into one task.
     """
     keys = _cols(keys)
-    big = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= n).drop("__n")
-    return df.join(big, keys, "left_semi")
+    big = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= n)
+    big = big.select(*[F.col(k).alias(f"__key_{k}") for k in keys])
+    cond = [df[k].eqNullSafe(big[f"__key_{k}"]) for k in keys]
+    return df.join(big, cond, "left_semi")
 
 
 def share_of_total(col: str, partition_by=None) -> Column:

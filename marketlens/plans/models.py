@@ -136,12 +136,31 @@ def hash_fraction(*cols, seed: int = 42):
     return F.pmod(h, F.lit(HASH_BUCKETS)).cast("double") / F.lit(float(HASH_BUCKETS))
 
 
+def holdout_split(df: DataFrame, key, test_size: float = 0.2, seed: int = 42, by=None) -> DataFrame:
+    """Add ``is_test``: a seeded split that depends only on the key values.
+
+    Without ``by``, each row is a test row when a 64-bit hash of seed and key
+    falls below ``test_size`` - about that share overall, with no shuffle.
+    With ``by``, each group gets exactly ``ceil(test_size * n)`` test rows,
+    the ones with the smallest hashes; use it for small groups only (the rank
+    is a window over each group).
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    if by is None:
+        return df.withColumn("is_test", hash_fraction(*keys, seed=seed) < F.lit(test_size))
+    groups = [by] if isinstance(by, str) else list(by)
+    w = Window.partitionBy(*groups)
+    ranked = df.withColumns({
+        "__n": F.count(F.lit(1)).over(w),
+        "__rank": F.row_number().over(w.orderBy(hash_fraction(*groups, *keys, seed=seed), *keys)),
+    })
+    n_test = F.ceil(F.col("__n") * F.lit(test_size) - F.lit(1e-9))
+    return ranked.withColumn("is_test", F.col("__rank") <= n_test).drop("__n", "__rank")
+
+
 def customer_holdout_split(buyers: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Seeded, reproducible split of accounts: ``is_test`` for about ``test_fraction``."""
-    return buyers.select(
-        "customer_id",
-        (hash_fraction("customer_id", seed=config.seed) < F.lit(config.test_fraction)).alias("is_test"),
-    )
+    return holdout_split(buyers.select("customer_id"), "customer_id", config.test_fraction, config.seed)
 
 
 def purchase_prediction(
@@ -252,17 +271,35 @@ def state_month_holdout_split(trends: DataFrame, config: AnalysisConfig = DEFAUL
     rows = keep_groups_min_size(
         trends.where(F.col("customer_state").isNotNull()), "customer_state", config.min_trend_points
     ).select("customer_state", "year", "month", "period")
-    by_state = Window.partitionBy("customer_state")
-    ranked = rows.withColumns({
-        "__n": F.count(F.lit(1)).over(by_state),
-        "__rank": F.row_number().over(
-            by_state.orderBy(hash_fraction("customer_state", "period", seed=config.seed), "period")
-        ),
-    })
-    n_test = F.ceil(F.col("__n") * F.lit(config.test_fraction) - F.lit(1e-9))
-    return ranked.select(
-        "customer_state", "year", "month", "period", (F.col("__rank") <= n_test).alias("is_test")
-    ).orderBy("customer_state", "year", "month")
+    return holdout_split(rows, "period", config.test_fraction, config.seed, by="customer_state").orderBy(
+        "customer_state", "year", "month"
+    )
+
+
+def regression_metrics(df: DataFrame, y: str, prediction: str, by) -> DataFrame:
+    """Per group: ``n_test``, mean squared error and R-squared of ``prediction`` against ``y``.
+
+    R-squared is 1 - residual / total sum of squares about the group's mean of
+    ``y``; null below two rows; with no spread in ``y`` it is 1 for a perfect
+    fit, else 0. The group mean comes from a first aggregate joined back on
+    the group key, so no group is gathered into one task.
+    """
+    groups = [by] if isinstance(by, str) else list(by)
+    means = df.groupBy(*groups).agg(F.avg(F.col(y).cast("double")).alias("__mean"))
+    err = F.col(y).cast("double") - F.col(prediction).cast("double")
+    dev = F.col(y).cast("double") - F.col("__mean")
+    sums = df.join(means, groups, "inner").groupBy(*groups).agg(
+        F.count(F.lit(1)).cast(T.IntegerType()).alias("n_test"),
+        F.avg(err * err).alias("mse"),
+        F.sum(err * err).alias("__ss_res"),
+        F.sum(dev * dev).alias("__ss_tot"),
+    )
+    r2 = (
+        F.when(F.col("n_test") < 2, F.lit(None).cast("double"))
+        .when(F.col("__ss_tot") == 0, F.when(F.col("__ss_res") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .otherwise(F.lit(1.0) - F.col("__ss_res") / F.col("__ss_tot"))
+    )
+    return sums.select(*groups, "n_test", "mse", r2.alias("r2"))
 
 
 def sales_trend_prediction(trends: DataFrame, split: DataFrame) -> DataFrame:
@@ -270,8 +307,8 @@ def sales_trend_prediction(trends: DataFrame, split: DataFrame) -> DataFrame:
     months, with MSE and R-squared on the test months.
 
     Slope and intercept are grouped ``regr_slope``/``regr_intercept``
-    aggregates, so all states fit in one pass. R-squared is null below two test
-    months; with no spread in the test sales it is 1 for a perfect fit, else 0.
+    aggregates, so all states fit in one pass; the lines are joined back to
+    the test months (one row of coefficients per state) and scored there.
     """
     rows = trends.select("customer_state", "period", F.col("total_sales").cast("double").alias("y")).join(
         split.select("customer_state", "period", "is_test"), ["customer_state", "period"], "inner"
@@ -281,26 +318,17 @@ def sales_trend_prediction(trends: DataFrame, split: DataFrame) -> DataFrame:
         F.regr_intercept("y", F.col("period").cast("double")).alias("intercept"),
     )
     test = rows.where(F.col("is_test")).join(fits, "customer_state", "inner").withColumn(
-        "err", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("period"))
+        "fitted", F.col("intercept") + F.col("slope") * F.col("period")
     )
-    by_state = Window.partitionBy("customer_state")
-    scored = test.withColumn("dev", F.col("y") - F.avg("y").over(by_state))
-    metrics = scored.groupBy("customer_state").agg(
-        F.count(F.lit(1)).cast(T.IntegerType()).alias("n_test"),
-        F.sort_array(F.collect_list(F.col("period").cast(T.IntegerType()))).alias("test_periods"),
-        F.avg(F.col("err") * F.col("err")).alias("mse"),
-        F.sum(F.col("err") * F.col("err")).alias("ss_res"),
-        F.sum(F.col("dev") * F.col("dev")).alias("ss_tot"),
+    metrics = regression_metrics(test, "y", "fitted", "customer_state")
+    periods = test.groupBy("customer_state").agg(
+        F.sort_array(F.collect_list(F.col("period").cast(T.IntegerType()))).alias("test_periods")
     )
     months = rows.groupBy("customer_state").agg(F.count(F.lit(1)).cast(T.IntegerType()).alias("n_months"))
-    r2 = (
-        F.when(F.col("n_test") < 2, F.lit(None).cast("double"))
-        .when(F.col("ss_tot") == 0, F.when(F.col("ss_res") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-        .otherwise(F.lit(1.0) - F.col("ss_res") / F.col("ss_tot"))
-    )
     return (
         months.join(fits, "customer_state", "inner")
         .join(metrics, "customer_state", "inner")
-        .select("customer_state", "n_months", "n_test", "test_periods", "slope", "intercept", "mse", r2.alias("r2"))
+        .join(periods, "customer_state", "inner")
+        .select("customer_state", "n_months", "n_test", "test_periods", "slope", "intercept", "mse", "r2")
         .orderBy("customer_state")
     )

@@ -55,6 +55,7 @@ class Prepared:
         config: AnalysisConfig = DEFAULT_CONFIG,
     ) -> "Prepared":
         raw = RawTables(
+            spark,
             buyers=conform(buyers, "buyers"),
             purchase_orders=conform(purchase_orders, "purchase_orders"),
             order_payments=conform(order_payments, "order_payments"),

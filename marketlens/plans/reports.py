@@ -17,6 +17,7 @@ from marketlens.functions.text import fold_text
 from marketlens.operators.relational import (
     account_item_totals,
     account_payment_totals,
+    join_population,
     money_sum,
     order_payment_totals,
     share_of_total,
@@ -250,7 +251,7 @@ def region_per_capita(orders: DataFrame, lines: DataFrame, buyers: DataFrame, po
     Sales are summed per state before the (state-grain) population join.
     """
     sales = _item_sales_by_state(orders, lines, buyers).where(F.col("customer_state").isNotNull())
-    joined = sales.join(population, sales["customer_state"] == population["state"], "inner")
+    joined = join_population(sales.withColumnRenamed("customer_state", "state"), population)
     return joined.select(
         F.col("state"),
         F.col("sales"),

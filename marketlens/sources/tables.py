@@ -7,8 +7,6 @@ columns are kept.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,25 +34,51 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(root, name)), name)
 
 
-@dataclass(frozen=True)
 class RawTables:
-    buyers: DataFrame
-    purchase_orders: DataFrame
-    order_payments: DataFrame
-    order_lines: DataFrame
-    state_population: DataFrame
-
-
-def load_raw_tables(spark: SparkSession, root: str, with_population: bool = True) -> RawTables:
-    population = (
-        load_table(spark, root, "state_population")
-        if with_population
-        else spark.createDataFrame([], schemas.STATE_POPULATION)
-    )
-    return RawTables(
-        buyers=load_table(spark, root, "buyers"),
-        purchase_orders=load_table(spark, root, "purchase_orders"),
-        order_payments=load_table(spark, root, "order_payments"),
-        order_lines=load_table(spark, root, "order_lines"),
-        state_population=population,
-    )
+    """The five raw tables, each opened only when first used.
+
+    Built from a root folder (tables are read lazily, so a report touching
+    one table reads one footer) or from given DataFrames.
+    """
+
+    NAMES = ("buyers", "purchase_orders", "order_payments", "order_lines", "state_population")
+
+    def __init__(self, spark: SparkSession | None = None, root: str | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(self.NAMES)
+        if unknown:
+            raise ValueError(f"unknown raw tables: {sorted(unknown)}")
+        self._spark = spark
+        self._root = root
+        self._frames = dict(frames)
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self._root is None:
+                raise ValueError(f"raw table {name} was not given")
+            self._frames[name] = load_table(self._spark, self._root, name)
+        return self._frames[name]
+
+    @property
+    def buyers(self) -> DataFrame:
+        return self._get("buyers")
+
+    @property
+    def purchase_orders(self) -> DataFrame:
+        return self._get("purchase_orders")
+
+    @property
+    def order_payments(self) -> DataFrame:
+        return self._get("order_payments")
+
+    @property
+    def order_lines(self) -> DataFrame:
+        return self._get("order_lines")
+
+    @property
+    def state_population(self) -> DataFrame:
+        return self._get("state_population")
+
+
+def load_raw_tables(spark: SparkSession, root: str) -> RawTables:
+    """The raw tables below ``root``; each is read when first used."""
+    return RawTables(spark, root)
