@@ -28,7 +28,7 @@ from marketlens import schemas
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.functions.scalar import month_label, parse_timestamp
 from marketlens.operators.cleaning import CALENDAR_COLUMNS, classify_orders, latest_per_key
-from marketlens.streaming.tables import BUCKET, BucketedTable, cut_lineage, stream_source, touched_buckets
+from marketlens.streaming.tables import BUCKET, BucketedTable, stage, stream_source, touched_buckets
 
 RAW_ORDER_COLUMNS = [f.name for f in schemas.PURCHASE_ORDERS.fields]
 PARSED_PREFIX = "parsed_"
@@ -55,6 +55,10 @@ class OrderStateTables:
         self.config = config
         self.orders = BucketedTable(spark, f"{self.folder}/order_state", ORDER_STATE_SCHEMA, "order_id", buckets)
         self.activity = BucketedTable(spark, f"{self.folder}/account_activity", ACTIVITY_SCHEMA, "customer_id", buckets)
+        self.staging = f"{self.folder}/_staging"
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        return stage(df, f"{self.staging}/{name}")
 
     # --- readers ---------------------------------------------------------------
 
@@ -97,7 +101,7 @@ class OrderStateTables:
         incoming = self.orders.with_bucket(
             latest_per_key(batch.select(*RAW_ORDER_COLUMNS), ["order_id"], "exported_at")
         )
-        incoming = cut_lineage(incoming)
+        incoming = self._stage(incoming, "incoming")
         buckets = touched_buckets(incoming)
         if not buckets:
             return
@@ -106,7 +110,7 @@ class OrderStateTables:
         merged = latest_per_key(
             existing.select(*RAW_ORDER_COLUMNS, BUCKET).unionByName(incoming), ["order_id"], "exported_at"
         )
-        state = cut_lineage(self._derive(merged))
+        state = self._stage(self._derive(merged), "order_state")
         if track_activity:
             changed = incoming.select("order_id")
             accounts = (
@@ -114,7 +118,7 @@ class OrderStateTables:
                 .unionByName(incoming.select("customer_id"))
                 .distinct()
             )
-            accounts = cut_lineage(accounts)
+            accounts = self._stage(accounts, "accounts")
         self.orders.overwrite_buckets(state)
         if track_activity:
             self._refresh_activity(accounts)
@@ -131,10 +135,10 @@ class OrderStateTables:
                 "last_purchase",
             )
         )
-        recomputed = cut_lineage(recomputed)
+        recomputed = self._stage(recomputed, "activity")
         buckets = touched_buckets(recomputed)
         kept = self.activity.read_buckets(buckets).join(accounts, "customer_id", "left_anti")
-        self.activity.overwrite_buckets(cut_lineage(kept.unionByName(recomputed)))
+        self.activity.overwrite_buckets(self._stage(kept.unionByName(recomputed), "activity_merged"))
 
 
 def run_order_state_stream(

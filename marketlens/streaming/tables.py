@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.session import checkpoint_root, is_local_path, local_path
+from marketlens.session import is_local_path, local_path
 
 BUCKET = "bucket"
 
@@ -74,10 +74,14 @@ def touched_buckets(df: DataFrame) -> list:
     return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder so it no longer reads its sources."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a staging folder and read it back, cutting its lineage.
+
+    The next batch overwrites the same folder, so staged data does not pile
+    up however long a stream runs.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None):
