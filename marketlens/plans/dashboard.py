@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
-from marketlens.operators.relational import keep_keys
 from marketlens.plans import customers, models, reports
 from marketlens.schemas import MONEY_SUM
 from marketlens.sources.files import load_results
@@ -17,37 +16,35 @@ def _states(trends: DataFrame) -> DataFrame:
     return trends.where(F.col("customer_state").isNotNull())
 
 
-def ranked_state_trends(trends: DataFrame) -> DataFrame:
-    """Every state's monthly payment sales, with its total and rank by total.
+def _ranked(rows: DataFrame, measure: str) -> DataFrame:
+    """Add ``state_total`` (sum of ``measure`` over the state's months) and
+    ``state_rank`` (1, 2, ... by total descending, ties by state).
 
-    Totals are one row per state; ranking them needs a single small window,
-    and the ranks join back on the state key.
+    The trend rows are already aggregated - one per state and month - so both
+    are windows over them in one pass, instead of a second pass over the
+    trend table joined back on the state.
     """
-    rows = _states(trends)
-    totals = rows.groupBy("customer_state").agg(F.sum("total_sales").cast(MONEY_SUM).alias("state_total"))
-    ranked = totals.withColumn(
-        "state_rank",
-        F.row_number().over(Window.orderBy(F.col("state_total").desc(), "customer_state")).cast(T.IntegerType()),
-    )
-    return (
-        rows.join(ranked, "customer_state", "inner")
-        .select("customer_state", "year", "month", "period", "total_sales", "state_total", "state_rank")
-        .orderBy("state_rank", "year", "month")
+    by_state = Window.partitionBy("customer_state")
+    ranking = Window.orderBy(F.col("state_total").desc(), F.col("customer_state"))
+    return rows.withColumn("state_total", F.sum(measure).over(by_state)).withColumn(
+        "state_rank", F.dense_rank().over(ranking).cast(T.IntegerType())
     )
 
 
+def ranked_state_trends(trends: DataFrame) -> DataFrame:
+    """Every state's monthly payment sales, with its total and rank by total."""
+    ranked = _ranked(_states(trends), "total_sales")
+    return ranked.select(
+        "customer_state", "year", "month", "period", "total_sales",
+        F.col("state_total").cast(MONEY_SUM).alias("state_total"), "state_rank",
+    ).orderBy("state_rank", "year", "month")
+
+
 def top_state_sales_trends(trends: DataFrame, k: int = 5) -> DataFrame:
     """Monthly payment sales of the ``k`` states with the largest total sales."""
-    rows = _states(trends)
-    chosen = (
-        rows.groupBy("customer_state")
-        .agg(F.sum("total_sales").alias("state_total"))
-        .orderBy(F.col("state_total").desc(), "customer_state")
-        .limit(k)
-        .select("customer_state")
-    )
+    ranked = _ranked(_states(trends), "total_sales")
     return (
-        keep_keys(rows, chosen, "customer_state", bounded_by=k)
+        ranked.where(F.col("state_rank") <= k)
         .select("customer_state", "year", "month", "period", "total_sales")
         .orderBy("customer_state", "year", "month")
     )
@@ -59,16 +56,9 @@ def most_active_state_trends(trends: DataFrame, k: int = 5) -> DataFrame:
     This ranks states by how many months they sold in, not by sales, so it
     can pick different states than :func:`top_state_sales_trends`.
     """
-    rows = _states(trends)
-    chosen = (
-        rows.groupBy("customer_state")
-        .agg(F.count(F.lit(1)).alias("months"))
-        .orderBy(F.col("months").desc(), "customer_state")
-        .limit(k)
-        .select("customer_state")
-    )
+    ranked = _ranked(_states(trends).withColumn("__one", F.lit(1)), "__one")
     return (
-        keep_keys(rows, chosen, "customer_state", bounded_by=k)
+        ranked.where(F.col("state_rank") <= k)
         .select("customer_state", "year", "month", "period", "order_count")
         .orderBy("customer_state", "year", "month")
     )
