@@ -8,7 +8,6 @@ private scratch folder, which is what tests and single-machine runs use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,3 +50,28 @@ def is_local_path(path: str) -> bool:
 
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+# Settings worth setting on a large cluster, for example with spark-submit
+# --conf. Adaptive execution re-plans joins from measured sizes, splits
+# skewed join partitions and merges small shuffle partitions; the RocksDB
+# state store keeps large streaming de-duplication state off the heap.
+LARGE_CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def with_large_cluster_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply :data:`LARGE_CLUSTER_SETTINGS` to a session builder."""
+    for key, value in LARGE_CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
+

@@ -41,3 +41,13 @@ def test_quarantine_folders_hold_the_offending_rows(spark, sf0001):
     assert len(paths) == 6
     orphans = spark.read.parquet(paths["orders_without_buyer"])
     assert orphans.join(p.raw.buyers, "customer_id", "left_semi").count() == 0
+
+
+def test_command_line_runs_one_job(spark, sf0001):
+    from marketlens.__main__ import main
+
+    out = scratch_dir("cli-") + "/spend"
+    assert main(["job", "spend_by_state", "--root", sf0001, "--out", out]) == 0
+    from marketlens import jobs
+
+    assert as_bag(spark.read.parquet(out).collect()) == as_bag(jobs.spend_by_state(spark, sf0001).collect())
