@@ -1,7 +1,7 @@
 """Command line: run the batch job or one job and store its result.
 
-    spark-submit -m marketlens batch --root s3://.../exports --out s3://.../results
-    spark-submit -m marketlens job spend_by_state --root ... --out .../spend_by_state.parquet
+    python -m marketlens batch --root s3://.../exports --out s3://.../results
+    python -m marketlens job spend_by_state --root ... --out .../spend_by_state.parquet
     python -m marketlens list
 """
 
