@@ -8,11 +8,13 @@ views of that one table, so an order whose newer export fails cleaning leaves
 the cleaned table and enters the quarantine in the same bucket rewrite, and
 the reverse.
 
-Per-account activity is a second bucketed table. Each batch recomputes only
-the accounts it touched - including the previous account of an order that
-moved - and keeps a zero row for an account left without cleaned orders, so
-that its bucket is rewritten and the stale row disappears; readers skip the
-zero rows.
+Per-account activity rests on an index of cleaned orders by account,
+bucketed by account id. Each batch removes the changed orders from the
+account buckets they were in, adds their new cleaned rows, and recounts only
+the touched account buckets - including the previous account of an order
+that moved - so the work follows the batch, not the table. Every rewritten
+bucket carries one placeholder row (null account), so that a bucket left
+without orders is still replaced rather than kept stale; readers skip it.
 
 Stream progress lives in the query's checkpoint folder; because every merge
 is idempotent, a stop and restart neither loses nor doubles rows.
@@ -46,6 +48,12 @@ ACTIVITY_SCHEMA = T.StructType([
     T.StructField("last_purchase", T.TimestampNTZType()),
 ])
 
+ACCOUNT_ORDERS_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("order_id", T.StringType()),
+    T.StructField("order_purchase_timestamp", T.TimestampNTZType()),
+])
+
 
 class OrderStateTables:
     """The order state and account activity tables below one folder."""
@@ -55,7 +63,11 @@ class OrderStateTables:
         self.config = config
         self.orders = BucketedTable(spark, f"{self.folder}/order_state", ORDER_STATE_SCHEMA, "order_id", buckets)
         self.activity = BucketedTable(spark, f"{self.folder}/account_activity", ACTIVITY_SCHEMA, "customer_id", buckets)
+        self.account_orders = BucketedTable(
+            spark, f"{self.folder}/account_orders", ACCOUNT_ORDERS_SCHEMA, "customer_id", buckets
+        )
         self.staging = f"{self.folder}/_staging"
+        self.spark = spark
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         return stage(df, f"{self.staging}/{name}")
@@ -79,7 +91,9 @@ class OrderStateTables:
         )
 
     def account_activity(self) -> DataFrame:
-        return self.activity.read().where(F.col("orders") > 0).select("customer_id", "orders", "last_purchase")
+        return self.activity.read().where(F.col("customer_id").isNotNull()).select(
+            "customer_id", "orders", "last_purchase"
+        )
 
     # --- one micro-batch ----------------------------------------------------------
 
@@ -106,39 +120,54 @@ class OrderStateTables:
         if not buckets:
             return
         existing = self.orders.read_buckets(buckets)
-        previous = existing.select("order_id", "customer_id")
         merged = latest_per_key(
             existing.select(*RAW_ORDER_COLUMNS, BUCKET).unionByName(incoming), ["order_id"], "exported_at"
         )
         state = self._stage(self._derive(merged), "order_state")
         if track_activity:
             changed = incoming.select("order_id")
-            accounts = (
-                previous.join(changed, "order_id", "left_semi").select("customer_id")
-                .unionByName(incoming.select("customer_id"))
-                .distinct()
+            before = self._stage(
+                existing.join(changed, "order_id", "left_semi").select("order_id", "customer_id"), "before"
+            )
+            after = state.join(changed, "order_id", "left_semi").select(
+                "order_id", "customer_id", "reject_reason", F.col(PARSED_PREFIX + "order_purchase_timestamp")
+                .alias("order_purchase_timestamp"),
             )
-            accounts = self._stage(accounts, "accounts")
+            # The account index moves first and the order state last: a batch
+            # replayed after a failure in between still sees the accounts the
+            # orders had before it, so no index entry is left behind.
+            self._refresh_activity(changed, before, after)
         self.orders.overwrite_buckets(state)
-        if track_activity:
-            self._refresh_activity(accounts)
 
-    def _refresh_activity(self, accounts: DataFrame) -> None:
-        cleaned = self.cleaned_orders().select("customer_id", "order_id", "order_purchase_timestamp")
-        per_account = cleaned.join(accounts, "customer_id", "left_semi").groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("orders"), F.max("order_purchase_timestamp").alias("last_purchase")
+    def _placeholders(self, table: BucketedTable, buckets: list) -> DataFrame:
+        """One row per bucket with a null key, so an emptied bucket is still rewritten."""
+        rows = [tuple([None] * (len(table.schema.fields) - 1)) + (b,) for b in buckets]
+        return self.spark.createDataFrame(rows, table.schema)
+
+    def _refresh_activity(self, changed: DataFrame, before: DataFrame, after: DataFrame) -> None:
+        """Move changed orders in the account index and recount the touched account buckets."""
+        index = self.account_orders
+        added = index.with_bucket(
+            after.where(F.col("reject_reason").isNull()).select("customer_id", "order_id", "order_purchase_timestamp")
         )
-        recomputed = self.activity.with_bucket(
-            accounts.join(per_account, "customer_id", "left").select(
-                "customer_id",
-                F.coalesce(F.col("orders"), F.lit(0)).cast(T.LongType()).alias("orders"),
-                "last_purchase",
-            )
+        touched = self._stage(
+            index.with_bucket(before.select("customer_id")).select(BUCKET)
+            .unionByName(index.with_bucket(after.select("customer_id")).select(BUCKET))
+            .distinct(),
+            "account_buckets",
+        )
+        buckets = touched_buckets(touched)
+        kept = index.read_buckets(buckets).where(F.col("customer_id").isNotNull()).join(
+            changed, "order_id", "left_anti"
+        )
+        rows = self._stage(
+            kept.unionByName(added).unionByName(self._placeholders(index, buckets)), "account_orders"
+        )
+        index.overwrite_buckets(rows)
+        counts = rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id", BUCKET).agg(
+            F.count(F.lit(1)).alias("orders"), F.max("order_purchase_timestamp").alias("last_purchase")
         )
-        recomputed = self._stage(recomputed, "activity")
-        buckets = touched_buckets(recomputed)
-        kept = self.activity.read_buckets(buckets).join(accounts, "customer_id", "left_anti")
-        self.activity.overwrite_buckets(self._stage(kept.unionByName(recomputed), "activity_merged"))
+        self.activity.overwrite_buckets(counts.unionByName(self._placeholders(self.activity, buckets)))
 
 
 def run_order_state_stream(

@@ -167,3 +167,37 @@ def test_watermarked_daily_counts_stay_within_their_bounds(spark, orders_table):
     assert set(got) == set(high.index)
     for day, count in got.items():
         assert low.get(day, 0) <= count <= high[day]
+
+
+def test_an_order_moving_to_another_account_counts_only_there(spark, orders_table):
+    # A newer export that reassigns an order to another account, made up for the test.
+    work = scratch_dir("stream-")
+    tables = stream_orders.OrderStateTables(spark, f"{work}/tables", buckets=4)
+    rows = [r for r in orders_table.slice(0, 50).to_pylist()]
+    tables.merge_batch(spark.createDataFrame(pd.DataFrame(rows)))
+    first = rows[0]
+    before = {r.customer_id: r.orders for r in tables.account_activity().collect()}
+    moved = dict(first, customer_id="f" * 32, exported_at=first["exported_at"] + pd.Timedelta(days=5))
+    tables.merge_batch(spark.createDataFrame(pd.DataFrame([moved])))
+    after = {r.customer_id: r.orders for r in tables.account_activity().collect()}
+    assert after["f" * 32] == 1
+    assert after.get(first["customer_id"], 0) == before[first["customer_id"]] - 1
+
+
+def test_a_batch_replayed_after_a_partial_failure_repairs_the_index(spark, orders_table):
+    # A batch that failed after moving the account index but before the order state, made up for the test.
+    work = scratch_dir("stream-")
+    tables = stream_orders.OrderStateTables(spark, f"{work}/tables", buckets=4)
+    rows = orders_table.slice(0, 50).to_pylist()
+    tables.merge_batch(spark.createDataFrame(pd.DataFrame(rows)))
+    moved = dict(rows[1], customer_id="e" * 32, exported_at=rows[1]["exported_at"] + pd.Timedelta(days=5))
+    batch = spark.createDataFrame(pd.DataFrame([moved]))
+    original = tables.orders.overwrite_buckets
+    tables.orders.overwrite_buckets = lambda df: (_ for _ in ()).throw(RuntimeError("lost executor"))
+    with pytest.raises(RuntimeError):
+        tables.merge_batch(batch)
+    tables.orders.overwrite_buckets = original
+    tables.merge_batch(batch)
+    index = {r.order_id: r.customer_id for r in tables.account_orders.read().where("customer_id IS NOT NULL").collect()}
+    state = {r.order_id: r.customer_id for r in tables.cleaned_orders().collect()}
+    assert index == state and index[rows[1]["order_id"]] == "e" * 32
