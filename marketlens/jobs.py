@@ -79,11 +79,13 @@ def rejected_orders(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def item_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines of cleaned orders of known buyers, with order and place attributes."""
     p = _prep(spark, root)
     return join_item_facts(p.order_lines, p.order_facts, p.buyer_rows)
 
 
 def payment_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned payments of cleaned orders of known buyers, with order and place attributes."""
     p = _prep(spark, root)
     return join_payment_facts(p.cleaned_payments, p.order_facts, p.buyer_rows)
 
@@ -92,86 +94,105 @@ def payment_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 states with the most buyer accounts."""
     return reports.customers_by_state(_prep(spark, root).buyer_rows)
 
 
 def customers_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 city names with the most buyer accounts, one name across states one group."""
     return reports.customers_by_city(_prep(spark, root).buyer_rows)
 
 
 def customers_by_city_folded(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 cities with the most accounts, names folded for case, accents and spacing."""
     return reports.customers_by_city_folded(_prep(spark, root).buyer_rows)
 
 
 def distinct_states(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted distinct buyer states, as offered by the dashboard's state selector."""
     return reports.distinct_states(_prep(spark, root).buyer_rows)
 
 
 def spend_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 cities with the largest cleaned payment sales."""
     p = _prep(spark, root)
     return reports.spend_by_city(p.order_facts, p.cleaned_payments, p.buyer_rows)
 
 
 def spend_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned payment sales per buyer state, largest first."""
     p = _prep(spark, root)
     return reports.spend_by_state(p.order_facts, p.cleaned_payments, p.buyer_rows)
 
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned payment rows and their share per payment type."""
     return reports.payment_mix(_prep(spark, root).cleaned_payments)
 
 
 def orders_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Paid orders per weekday of purchase, Monday = 0."""
     p = _prep(spark, root)
     return reports.orders_by_weekday(p.order_facts, p.cleaned_payments)
 
 
 def sales_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Payment sales per weekday of purchase."""
     p = _prep(spark, root)
     return reports.sales_by_weekday(p.order_facts, p.cleaned_payments)
 
 
 def orders_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Paid orders per hour of purchase."""
     p = _prep(spark, root)
     return reports.orders_by_hour(p.order_facts, p.cleaned_payments)
 
 
 def sales_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Payment sales per hour of purchase."""
     p = _prep(spark, root)
     return reports.sales_by_hour(p.order_facts, p.cleaned_payments)
 
 
 def weekday_hour_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Paid orders and payment sales per weekday and hour of purchase."""
     p = _prep(spark, root)
     return reports.weekday_hour_grid(p.order_facts, p.cleaned_payments)
 
 
 def orders_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned orders per order status, most frequent first."""
     return reports.orders_by_status(_prep(spark, root).order_facts)
 
 
 def top_products_by_price(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 products with the highest mean line price."""
     return reports.top_products_by_price(_prep(spark, root).order_lines)
 
 
 def monthly_order_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned orders per purchase year and month, in time order."""
     return reports.monthly_order_trend(_prep(spark, root).order_facts)
 
 
 def monthly_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned orders per purchase month, labelled yyyy-MM."""
     return reports.monthly_order_counts(_prep(spark, root).order_facts)
 
 
 def monthly_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned orders per purchase month and order status."""
     return reports.monthly_status_mix(_prep(spark, root).order_facts)
 
 
 def region_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Item sales of the ten states with the largest item sales."""
     p = _prep(spark, root)
     return reports.region_sales(p.order_facts, p.order_lines, p.buyer_rows)
 
 
 def region_sales_for_state(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Item sales of one chosen state (default from the configuration)."""
     p = _prep(spark, root)
     return reports.region_sales_for_state(
         p.order_facts, p.order_lines, p.buyer_rows, state or p.config.default_state
@@ -187,16 +208,19 @@ def region_per_capita(spark: SparkSession, root: str, out_dir: str | None = None
 
 
 def state_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per buyer state: accounts, orders, payment and item sales, population, per-capita sales."""
     p = _prep(spark, root)
     return reports.state_scorecard(p.buyer_rows, p.order_facts, p.cleaned_payments, p.order_lines, p.population)
 
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's headline figures: orders, item sales, buyer accounts."""
     p = _prep(spark, root)
     return reports.kpi_summary(p.order_facts, p.order_lines, p.buyer_rows)
 
 
 def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
+    """The headline figures as display text."""
     return reports.kpi_cards(kpi_summary(spark, root))
 
 
@@ -216,17 +240,32 @@ def state_monthly_sales(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 def ranked_state_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Every state's monthly payment sales, states ranked by total sales."""
     return dashboard.ranked_state_trends(_trends(spark, root))
 
 
 def top_state_sales_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly payment sales of the five states with the largest total sales."""
     return dashboard.top_state_sales_trends(_trends(spark, root))
 
 
 def most_active_state_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly order counts of the five states with the most months of sales."""
     return dashboard.most_active_state_trends(_trends(spark, root))
 
 
+def delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders, on-time share, delivery days and lateness per state and month."""
+    p = _prep(spark, root)
+    return reports.delivery_performance(p.cleaned_orders, p.buyer_rows)
+
+
+def top_sellers_by_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 sellers with the largest item sales over lines of cleaned orders."""
+    p = _prep(spark, root)
+    return reports.top_sellers_by_sales(p.order_facts, p.order_lines)
+
+
 # --- customers and RFM -------------------------------------------------------------
 
 
@@ -235,16 +274,19 @@ def _features(p: Prepared, keep=()) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per account: joined order count, total paid, last purchase time and year."""
     p = _prep(spark, root)
     return customers.customer_features(p.buyer_rows, p.order_facts, p.cleaned_payments)
 
 
 def rfm_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value per account as of the configured date."""
     p = _prep(spark, root)
     return customers.rfm_metrics(_features(p), p.config)
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """RFM bin scores per account and their sum."""
     p = _prep(spark, root)
     return customers.rfm_scores(customers.rfm_metrics(_features(p), p.config), p.config).select(
         "customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score", "rfm_score"
@@ -262,11 +304,13 @@ def rfm_analysis(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 
 def rfm_analysis_distinct_orders(spark: SparkSession, root: str) -> DataFrame:
+    """RFM analysis with frequency counting distinct orders."""
     p = _prep(spark, root, DEFAULT_CONFIG.with_options(distinct_orders=True))
     return customers.rfm_analysis(_features(p), p.config).select(*customers.RFM_COLUMNS)
 
 
 def rfm_analysis_recent_first(spark: SparkSession, root: str) -> DataFrame:
+    """RFM analysis with recency scored so that recent buyers score highest."""
     p = _prep(spark, root, DEFAULT_CONFIG.with_options(recent_is_best=True))
     return customers.rfm_analysis(_features(p), p.config).select(
         "customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score",
@@ -275,32 +319,39 @@ def rfm_analysis_recent_first(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per RFM segment: accounts and mean recency, frequency and monetary value."""
     return customers.segment_profile(_rfm(spark, root))
 
 
 def segment_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts per RFM segment, largest first."""
     return customers.segment_distribution(_rfm(spark, root))
 
 
 def segment_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts per state and RFM segment, with each segment's share of the state."""
     p = _prep(spark, root)
     return customers.segment_by_state(customers.rfm_analysis(_features(p, ("customer_state",)), p.config))
 
 
 def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per account: place, features, RFM and the target-year label."""
     p = _prep(spark, root)
     return customers.customer_360(_features(p, customers.PLACE_COLUMNS), p.config)
 
 
 def approx_customers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct accounts per state, for tables too large to count exactly."""
     return customers.approx_customers_by_state(load_table(spark, root, "buyers"))
 
 
 def approx_monthly_active_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying accounts per purchase month."""
     return customers.approx_monthly_active_buyers(_prep(spark, root).order_facts)
 
 
 def approx_monetary_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of money paid per buying account."""
     p = _prep(spark, root)
     return customers.approx_monetary_quantiles(customers.rfm_metrics(_features(p), p.config))
 
@@ -309,6 +360,7 @@ def approx_monetary_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardized_features(spark: SparkSession, root: str) -> DataFrame:
+    """Z-scores of joined order count and total paid, the clustering feature space."""
     return models.standardized_features(customer_features(spark, root))
 
 
@@ -322,14 +374,17 @@ def user_segmentation(spark: SparkSession, root: str, out_dir: str | None = None
 
 
 def cluster_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts per customer cluster, largest first."""
     return models.cluster_distribution(_clusters(spark, root))
 
 
 def cluster_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer cluster: size, mean order count and mean total paid."""
     return models.cluster_profile(_clusters(spark, root))
 
 
 def customer_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded, reproducible 80/20 split of accounts for the purchase classifier."""
     p = _prep(spark, root)
     return models.customer_holdout_split(p.buyer_rows, p.config)
 
@@ -354,10 +409,12 @@ def purchase_prediction(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall, F1 and support of the purchase classifier on its test rows."""
     return models.classification_report(_predictions(spark, root).where(F.col("is_test")), LABEL)
 
 
 def state_month_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded split of each state's months into training and test months."""
     return models.state_month_holdout_split(_trends(spark, root))
 
 
@@ -379,6 +436,7 @@ def referential_integrity_check(spark: SparkSession, root: str, out_dir: str | N
 
 
 def export_duplicates_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw table: rows, distinct rows, distinct keys and conflicting keys."""
     raw = _prep(spark, root).raw
     return quality.export_duplicates_report({
         "buyers": raw.buyers,
@@ -389,6 +447,7 @@ def export_duplicates_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How orders move between statuses from one export to the next."""
     return quality.order_status_transitions(_prep(spark, root).raw.purchase_orders)
 
 

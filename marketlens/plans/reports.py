@@ -332,3 +332,72 @@ def kpi_cards(kpi: DataFrame, currency: str = "R$") -> DataFrame:
         format_amount(F.coalesce(F.col("total_sales"), F.lit(0).cast(MONEY)), 2, currency).alias("sales_text"),
         format_count("total_customers").alias("customers_text"),
     )
+
+
+# --- delivery and sellers ---------------------------------------------------------------
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def delivery_performance(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Per buyer state and purchase month: delivered orders, on-time share, mean
+    delivery days and mean days late of late orders.
+
+    An order is delivered when it has a delivery time, and on time when it
+    arrived on or before the promised day. Delivery time is summed in whole
+    microseconds, so the mean does not depend on summation order. Orders are
+    reduced per account and month before the buyer join, like the sales
+    reports.
+    """
+    delivered = F.col("order_delivered_customer_date")
+    promised = F.col("order_estimated_delivery_date")
+    micros = F.timestamp_diff("MICROSECOND", F.col("order_purchase_timestamp"), delivered)
+    late_days = F.datediff(F.to_date(delivered), F.to_date(promised))
+    is_late = delivered.isNotNull() & promised.isNotNull() & (late_days > 0)
+    per_account = (
+        orders.where(delivered.isNotNull())
+        .select("customer_id", month_label("order_purchase_timestamp").alias("month"),
+                micros.alias("micros"), is_late.alias("late"), F.when(is_late, late_days).alias("late_days"))
+        .groupBy("customer_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("delivered"),
+            F.sum(F.col("late").cast("long")).alias("late"),
+            F.sum("micros").alias("micros"),
+            F.sum("late_days").alias("late_days"),
+        )
+    )
+    per_state = with_place(per_account, buyers).groupBy("customer_state", "month").agg(
+        F.sum("delivered").cast(T.LongType()).alias("delivered_orders"),
+        F.sum("late").cast(T.LongType()).alias("late_orders"),
+        F.sum("micros").alias("micros"),
+        F.sum("late_days").alias("late_days"),
+    )
+    return per_state.select(
+        "customer_state",
+        "month",
+        "delivered_orders",
+        (F.lit(100.0) * (F.col("delivered_orders") - F.col("late_orders")) / F.col("delivered_orders"))
+        .alias("on_time_pct"),
+        (F.col("micros") / F.col("delivered_orders") / F.lit(float(MICROS_PER_DAY))).alias("avg_delivery_days"),
+        F.try_divide(F.col("late_days").cast("double"), F.col("late_orders").cast("double")).alias("avg_days_late"),
+    ).orderBy(F.col("customer_state").asc_nulls_last(), "month")
+
+
+def top_sellers_by_sales(orders: DataFrame, lines: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` sellers with the largest item sales over lines of cleaned orders,
+    with their orders, items and share of all such sales.
+
+    Lines are first reduced per (order, seller), which spreads a seller with a
+    large share of the lines over many tasks, and the distinct order count is
+    then a row count.
+    """
+    per_order = lines.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("items"), money_sum("price").alias("sales")
+    ).join(orders.select("order_id"), "order_id", "left_semi")
+    per_seller = per_order.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("items").cast(T.LongType()).alias("items"),
+        F.sum("sales").cast(MONEY_SUM).alias("sales"),
+    )
+    with_share = per_seller.withColumn("share_pct", share_of_total("sales"))
+    return top_k(with_share, "sales", k, "seller_id").select("seller_id", "orders", "items", "sales", "share_pct")
