@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.operators.relational import keep_groups_min_size
-from marketlens.session import checkpoint_root
 
 HASH_BUCKETS = 1_000_000
 
@@ -58,10 +57,6 @@ def standardized_features(features: DataFrame) -> DataFrame:
     )
 
 
-def _ensure_checkpoint_dir(spark) -> None:
-    checkpoint_root(spark)
-
-
 def user_segmentation(features: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cluster accounts by standardised order count and total paid with k-means.
 
@@ -71,8 +66,6 @@ def user_segmentation(features: DataFrame, config: AnalysisConfig = DEFAULT_CONF
     Cluster numbers are then made stable: 0, 1, 2 by ascending mean total
     paid of the members.
     """
-    spark = features.sparkSession
-    _ensure_checkpoint_dir(spark)
     z = standardize(features, ["order_count", "total_spent"])
     points = VectorAssembler(
         inputCols=["z_order_count", "z_total_spent"], outputCol="features"

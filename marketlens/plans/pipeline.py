@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
+from marketlens.config import AnalysisConfig
 from marketlens.operators import quality
-from marketlens.plans import customers, dashboard, models, reports
+from marketlens.plans import customers, models, reports
 from marketlens.plans.prepared import Prepared
 from marketlens.sources.files import write_table
 
@@ -123,6 +123,3 @@ def full_batch_run(spark: SparkSession, prepared: Prepared, out_dir: str) -> Dat
     counts = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in names]
     return spark.createDataFrame(counts, "table_name string, rows long")
 
-
-def dashboard_panels(spark: SparkSession, results_dir: str, state: str | None = None) -> dict:
-    return dashboard.refresh_dashboard(spark, results_dir, state)
