@@ -533,9 +533,9 @@ def stream_state_sales(spark: SparkSession, root: str) -> DataFrame:
     """Running payment sales per buyer state over the payment stream."""
     tables, checkpoint = _stream_folders(spark, "stream-state-sales")
     p = _prep(spark, root)
-    places_path = f"{tables}/order_places"
-    stream_payments.order_places(p.order_facts, p.buyer_rows).write.mode("overwrite").parquet(places_path)
-    places = spark.read.parquet(places_path)
+    places = stream_payments.store_order_places(
+        spark, stream_payments.order_places(p.order_facts, p.buyer_rows), f"{tables}/order_places"
+    )
     return stream_payments.run_state_sales(
         spark, table_path(root, "order_payments"), places, f"{tables}/state_sales", checkpoint
     )

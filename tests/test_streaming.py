@@ -125,7 +125,9 @@ def test_payment_streams_ignore_copies_arriving_later(spark, sf001, batch):
     _write_parts(payments.slice(0, 1500), source, 1, start=3)
     mix = stream_payments.run_payment_mix(spark, source, f"{work}/mix", f"{work}/ck-mix", max_files_per_trigger=1)
     assert as_bag(mix.collect()) == as_bag(reports.payment_mix(batch.cleaned_payments).collect())
-    places = stream_payments.order_places(batch.order_facts, batch.buyer_rows)
+    places = stream_payments.store_order_places(
+        spark, stream_payments.order_places(batch.order_facts, batch.buyer_rows), f"{work}/places", buckets=8
+    )
     sales = stream_payments.run_state_sales(
         spark, source, places, f"{work}/sales", f"{work}/ck-sales", max_files_per_trigger=1
     )
