@@ -164,3 +164,69 @@ def test_purchase_predictions_cover_every_account(spark, sf001):
     assert set(r.prediction for r in preds.select("prediction").distinct().collect()) <= {0, 1}
     label = f"purchased_{DEFAULT_CONFIG.target_year}"
     assert preds.where((F.col(label) == 1) != (F.col("last_purchase_year") == 2018)).count() == 0
+
+
+def test_cluster_panels_equal_counts_and_means_of_the_assignment(spark, sf001):
+    clusters = models.user_segmentation(jobs.customer_features(spark, sf001)).persist()
+    rows = clusters.collect()
+    dist = [(r.cluster, r.customers) for r in models.cluster_distribution(clusters).collect()]
+    sizes = {}
+    for r in rows:
+        sizes[r.cluster] = sizes.get(r.cluster, 0) + 1
+    assert dist == sorted(sizes.items(), key=lambda kv: (-kv[1], kv[0]))
+    for r in models.cluster_profile(clusters).collect():
+        members = [m for m in rows if m.cluster == r.cluster]
+        assert r.customers == len(members)
+        assert r.avg_order_count == pytest.approx(round(sum(m.order_count for m in members) / len(members), 2))
+        assert r.avg_total_spent == pytest.approx(
+            round(float(sum(m.total_spent for m in members)) / len(members), 2), abs=0.011
+        )
+
+
+def test_classification_report_matches_a_recount_of_test_predictions(spark, sf001):
+    p = Prepared.load(spark, sf001)
+    scored = models.purchase_prediction(
+        jobs.customer_features(spark, sf001), models.customer_holdout_split(p.buyer_rows)
+    )
+    test_rows = [(r.purchased_2018, r.prediction) for r in scored.where("is_test").collect()]
+    report = {r.label: r for r in models.classification_report(scored.where("is_test"), "purchased_2018").collect()}
+    for cls in (0, 1):
+        tp = sum(1 for y, yhat in test_rows if y == cls and yhat == cls)
+        predicted = sum(1 for _, yhat in test_rows if yhat == cls)
+        actual = sum(1 for y, _ in test_rows if y == cls)
+        assert report[str(cls)].precision == pytest.approx(tp / predicted if predicted else 0.0)
+        assert report[str(cls)].recall == pytest.approx(tp / actual if actual else 0.0)
+        assert report[str(cls)].support == actual
+    correct = sum(1 for y, yhat in test_rows if y == yhat)
+    assert report["accuracy"].f1 == pytest.approx(correct / len(test_rows))
+    assert report["weighted avg"].support == len(test_rows)
+
+
+def test_trend_lines_match_numpy_least_squares_on_real_months(spark, sf001):
+    trends = jobs.state_monthly_sales(spark, sf001)
+    split = models.state_month_holdout_split(trends)
+    counts = split.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("is_test").cast("int")).alias("t")
+    ).collect()
+    assert all(r.t == math.ceil(0.2 * r.n - 1e-9) for r in counts)
+    again = models.state_month_holdout_split(trends.repartition(5))
+    assert split.exceptAll(again).count() == 0
+    fits = {r.customer_state: r for r in models.sales_trend_prediction(trends, split).collect()}
+    data = trends.join(split, ["customer_state", "year", "month", "period"]).collect()
+    for state, fit in fits.items():
+        rows = [r for r in data if r.customer_state == state]
+        train = [(r.period, float(r.total_sales)) for r in rows if not r.is_test]
+        test = [(r.period, float(r.total_sales)) for r in rows if r.is_test]
+        slope, intercept = np.polyfit([x for x, _ in train], [y for _, y in train], 1)
+        assert fit.slope == pytest.approx(slope, rel=1e-6, abs=1e-6)
+        assert fit.intercept == pytest.approx(intercept, rel=1e-6, abs=1e-3)
+        err = [y - (fit.intercept + fit.slope * x) for x, y in test]
+        assert fit.mse == pytest.approx(sum(e * e for e in err) / len(err), rel=1e-6)
+        assert fit.test_periods == sorted(x for x, _ in test)
+        if len(test) < 2:
+            assert fit.r2 is None
+        else:
+            mean = sum(y for _, y in test) / len(test)
+            ss_tot = sum((y - mean) ** 2 for _, y in test)
+            expected = (1.0 if sum(e * e for e in err) == 0 else 0.0) if ss_tot == 0 else 1 - sum(e * e for e in err) / ss_tot
+            assert fit.r2 == pytest.approx(expected, rel=1e-6, abs=1e-9)
