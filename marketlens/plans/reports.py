@@ -8,7 +8,7 @@ filters on order status, so cancelled orders count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -399,5 +399,19 @@ def top_sellers_by_sales(orders: DataFrame, lines: DataFrame, k: int = 20) -> Da
         F.sum("items").cast(T.LongType()).alias("items"),
         F.sum("sales").cast(MONEY_SUM).alias("sales"),
     )
-    with_share = per_seller.withColumn("share_pct", share_of_total("sales"))
-    return top_k(with_share, "sales", k, "seller_id").select("seller_id", "orders", "items", "sales", "share_pct")
+    # The share needs the total over all sellers. Rather than a window over
+    # every seller's row, the top k rows and one global-total row (a partial
+    # aggregate) are unioned, and the window runs over those k + 1 rows.
+    top = top_k(per_seller, "sales", k, "seller_id").withColumn("__total", F.lit(False))
+    total = per_seller.agg(F.sum("sales").cast(MONEY_SUM).alias("sales")).select(
+        F.lit(None).cast("string").alias("seller_id"), F.lit(None).cast("long").alias("orders"),
+        F.lit(None).cast("long").alias("items"), "sales", F.lit(True).alias("__total"),
+    )
+    grand = F.max(F.when(F.col("__total"), F.col("sales").cast("double"))).over(Window.partitionBy())
+    return (
+        top.unionByName(total)
+        .withColumn("share_pct", F.lit(100.0) * F.col("sales").cast("double") / grand)
+        .where(~F.col("__total"))
+        .select("seller_id", "orders", "items", "sales", "share_pct")
+        .orderBy(F.col("sales").desc_nulls_last(), F.col("seller_id").asc_nulls_last())
+    )
