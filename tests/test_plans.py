@@ -110,3 +110,31 @@ def test_approximate_quantiles_rank_within_one_percent(spark, sf001):
     for r in rows:
         ranks = [i + 1 for i, v in enumerate(values) if v == r.value]
         assert any((r.p - 0.01) * n <= k <= (r.p + 0.01) * n for k in ranks)
+
+
+def test_a_hot_account_is_reduced_before_the_shuffle(spark):
+    # Made-up tables in which one account holds a third of all orders.
+    import datetime as dt
+
+    from marketlens.plans import customers
+    from tests import fixtures
+
+    orders, payments = [], []
+    for i in range(300):
+        account = "hot" if i % 3 == 0 else f"c{i}"
+        orders.append((f"o{i}", account, "delivered", f"2018-0{1 + i % 9}-1{i % 10} 10:00:00",
+                       None, None, None, None, dt.datetime(2019, 1, 1)))
+        payments.append((f"o{i}", 1, "credit_card", 1, 10.0 + i))
+    buyers = [("hot", "u", "01001", "sao paulo", "SP")] + [
+        (f"c{i}", f"u{i}", "01001", "campinas", "SP") for i in range(300) if i % 3
+    ]
+    p = fixtures.prepared(spark, orders=orders, payments=payments, buyers=buyers, lines=[])
+    features = customers.customer_features(p.buyer_rows, p.order_facts, p.cleaned_payments)
+    hot = features.where("customer_id = 'hot'").first()
+    assert hot.order_count == 100
+    assert float(hot.total_spent) == sum(10.0 + i for i in range(0, 300, 3))
+    plan = _plan(features)
+    head = plan.split("\n\n")[0]
+    assert "HashAggregate" in head
+    partial = [b for b in plan.split("\n\n") if "Keys [1]: [customer_id" in b and "partial_" in b]
+    assert partial, "per-account sums must start with a map-side partial aggregate"
