@@ -64,6 +64,25 @@ def round_measure(c, digits: int = 2, half_even: bool = False) -> Column:
     return F.bround(_col(c), digits) if half_even else F.round(_col(c), digits)
 
 
+def rounded_mean(total, count, digits: int = 2) -> Column:
+    """``total / count`` rounded to ``digits`` decimals, halves away from zero, exactly.
+
+    ``total`` must be an exact sum (integers, or decimals with at most
+    ``digits`` decimals). The mean is rounded as a ratio of whole numbers -
+    ``floor((2|t| + n) / 2n)`` in units of ``10^-digits`` - so a mean lying
+    exactly on a half is never pushed to the wrong side by binary floating
+    point. A zero count gives null.
+    """
+    whole = T.DecimalType(38, 0)
+    units = (_col(total) * F.lit(10 ** digits)).cast(whole)
+    n = _col(count).cast(whole)
+    num = F.lit(2) * F.abs(units) + n
+    den = F.lit(2) * n
+    magnitude = ((num - F.pmod(num, den)) / den).cast(whole)
+    signed = F.when(units < 0, -magnitude).otherwise(magnitude)
+    return F.when(n > 0, (signed / F.lit(10 ** digits)).cast(T.DoubleType()))
+
+
 def scaled_ratio(a, b, scale: float = 1_000_000.0) -> Column:
     """``a / b * scale`` in double precision; a zero or null divisor gives null."""
     return F.try_divide(_col(a).cast("double"), _col(b).cast("double")) * F.lit(scale)

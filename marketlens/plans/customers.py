@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
-from marketlens.functions.scalar import bin_score, days_since, month_label, threshold_label
+from marketlens.functions.scalar import bin_score, days_since, month_label, rounded_mean, threshold_label
 from marketlens.operators.relational import order_payment_totals, share_of_total
 from marketlens.schemas import MONEY_SUM
 
@@ -121,14 +121,17 @@ RFM_COLUMNS = (
 
 
 def segment_profile(rfm: DataFrame) -> DataFrame:
-    """Per segment: accounts and mean recency, frequency and monetary, 2 decimals half up."""
+    """Per segment: accounts and mean recency, frequency and monetary, 2 decimals half up.
+
+    Means are rounded exactly from their integer or cent sums.
+    """
     return (
         rfm.groupBy("customer_segment")
         .agg(
             F.count(F.lit(1)).alias("customers"),
-            F.round(F.avg(F.col("recency").cast("double")), 2).alias("avg_recency"),
-            F.round(F.avg(F.col("frequency").cast("double")), 2).alias("avg_frequency"),
-            F.round(F.sum("monetary").cast("double") / F.count(F.lit(1)), 2).alias("avg_monetary"),
+            rounded_mean(F.sum("recency"), F.count(F.lit(1))).alias("avg_recency"),
+            rounded_mean(F.sum("frequency"), F.count(F.lit(1))).alias("avg_frequency"),
+            rounded_mean(F.sum("monetary"), F.count(F.lit(1))).alias("avg_monetary"),
         )
         .orderBy(F.col("customers").desc(), F.col("customer_segment").asc())
     )

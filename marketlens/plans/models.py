@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
+from marketlens.functions.scalar import rounded_mean
 from marketlens.operators.relational import keep_groups_min_size
 
 HASH_BUCKETS = 1_000_000
@@ -113,8 +114,8 @@ def cluster_profile(clusters: DataFrame) -> DataFrame:
         clusters.groupBy("cluster")
         .agg(
             F.count(F.lit(1)).alias("customers"),
-            F.round(F.avg(F.col("order_count").cast("double")), 2).alias("avg_order_count"),
-            F.round(F.sum("total_spent").cast("double") / F.count(F.lit(1)), 2).alias("avg_total_spent"),
+            rounded_mean(F.sum("order_count"), F.count(F.lit(1))).alias("avg_order_count"),
+            rounded_mean(F.sum("total_spent"), F.count(F.lit(1))).alias("avg_total_spent"),
         )
         .orderBy("cluster")
     )

@@ -104,3 +104,23 @@ def test_display_formats(spark):
 )
 def test_fold_text_ignores_case_accents_and_spacing(spark, city, key):
     assert _one(spark, fold_text("v"), city) == key
+
+
+@pytest.mark.parametrize(
+    "total, count, expected",
+    [
+        ("2469.13", 2, 1234.57),
+        ("-2469.13", 2, -1234.57),
+        ("5.35", 2, 2.68),
+        ("1.00", 3, 0.33),
+        ("2.00", 3, 0.67),
+        ("0.01", 2, 0.01),
+        ("-0.01", 2, -0.01),
+        ("5.00", 0, None),
+    ],
+)
+def test_rounded_mean_rounds_halves_away_from_zero_exactly(spark, total, count, expected):
+    from marketlens.functions.scalar import rounded_mean
+
+    df = spark.createDataFrame([(Decimal(total), count)], "t decimal(18,2), n long")
+    assert df.select(rounded_mean("t", "n").alias("m")).first().m == expected
