@@ -58,7 +58,8 @@ ACCOUNT_ORDERS_SCHEMA = T.StructType([
 class OrderStateTables:
     """The order state and account activity tables below one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64, config: AnalysisConfig = DEFAULT_CONFIG):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None,
+                 config: AnalysisConfig = DEFAULT_CONFIG):
         self.folder = folder.rstrip("/")
         self.config = config
         self.orders = BucketedTable(spark, f"{self.folder}/order_state", ORDER_STATE_SCHEMA, "order_id", buckets)
@@ -176,7 +177,7 @@ def run_order_state_stream(
     folder: str,
     checkpoint: str,
     config: AnalysisConfig = DEFAULT_CONFIG,
-    buckets: int = 64,
+    buckets: int | None = None,
     max_files_per_trigger: int | None = None,
     track_activity: bool = True,
 ) -> OrderStateTables:

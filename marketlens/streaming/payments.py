@@ -72,7 +72,7 @@ def order_places(cleaned_orders: DataFrame, buyers: DataFrame) -> DataFrame:
     ).select("order_id", "customer_state")
 
 
-def store_order_places(spark: SparkSession, places: DataFrame, path: str, buckets: int = 64) -> BucketedTable:
+def store_order_places(spark: SparkSession, places: DataFrame, path: str, buckets: int | None = None) -> BucketedTable:
     """Store order places bucketed by order id, so a micro-batch reads only its buckets."""
     table = BucketedTable(spark, path, PLACES_SCHEMA, "order_id", buckets)
     table.overwrite_buckets(table.with_bucket(places.select("order_id", "customer_state")))

@@ -27,17 +27,51 @@ def bucket_of(key, buckets: int) -> Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast(T.IntegerType())
 
 
+DEFAULT_BUCKETS = 64
+
+
 class BucketedTable:
-    """A Parquet table partitioned by ``bucket = pmod(xxhash64(key), buckets)``."""
+    """A Parquet table partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
+
+    The bucket count is fixed when the table is first written and recorded in
+    a hidden ``_bucket_count`` file beside the data: reopening the table with
+    another count would send a key's new rows to a different bucket than its
+    old ones, so that is refused. Pass ``buckets=None`` to use the recorded
+    count (or the default for a new table). Choose the count so that one
+    bucket holds a few hundred megabytes; a micro-batch rewrites the buckets
+    it touches.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
-        self.buckets = buckets
+        recorded = self._recorded_buckets()
+        if recorded is not None and buckets is not None and recorded != buckets:
+            raise ValueError(f"{self.path} was written with {recorded} buckets, not {buckets}")
+        self.buckets = recorded or buckets or DEFAULT_BUCKETS
+        self._recorded = recorded is not None
         fields = [f for f in schema.fields if f.name != BUCKET]
         self.schema = T.StructType([*fields, T.StructField(BUCKET, T.IntegerType())])
 
+    @property
+    def _marker(self) -> str:
+        return f"{self.path}/_bucket_count"
+
+    def _recorded_buckets(self) -> int | None:
+        try:
+            row = self.spark.read.text(self._marker).first()
+        except AnalysisException:
+            return None
+        return int(row[0]) if row else None
+
+    def _record_buckets(self) -> None:
+        if not self._recorded:
+            self.spark.createDataFrame([(str(self.buckets),)], "value string").coalesce(1).write.mode(
+                "overwrite"
+            ).text(self._marker)
+            self._recorded = True
+
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, bucket_of(self.key, self.buckets))
 
@@ -59,6 +93,7 @@ class BucketedTable:
         first shuffled by bucket, so each bucket is written by one task as one
         file rather than as one small file per task.
         """
+        self._record_buckets()
         (
             df.select(*[f.name for f in self.schema.fields])
             .repartition(F.col(BUCKET))

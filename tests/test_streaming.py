@@ -203,3 +203,12 @@ def test_a_batch_replayed_after_a_partial_failure_repairs_the_index(spark, order
     index = {r.order_id: r.customer_id for r in tables.account_orders.read().where("customer_id IS NOT NULL").collect()}
     state = {r.order_id: r.customer_id for r in tables.cleaned_orders().collect()}
     assert index == state and index[rows[1]["order_id"]] == "e" * 32
+
+
+def test_a_table_cannot_be_reopened_with_another_bucket_count(spark, orders_table):
+    work = scratch_dir("stream-")
+    tables = stream_orders.OrderStateTables(spark, f"{work}/tables", buckets=4)
+    tables.merge_batch(spark.createDataFrame(orders_table.slice(0, 20).to_pandas()), track_activity=False)
+    assert stream_orders.OrderStateTables(spark, f"{work}/tables").orders.buckets == 4
+    with pytest.raises(ValueError, match="4 buckets"):
+        stream_orders.OrderStateTables(spark, f"{work}/tables", buckets=8)
