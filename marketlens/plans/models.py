@@ -51,6 +51,17 @@ def standardize(df: DataFrame, cols, prefix: str = "z_") -> DataFrame:
     return df.withColumns(out)
 
 
+def training_partitions(df: DataFrame) -> DataFrame:
+    """Spread model input evenly over the cluster's cores before it is cached.
+
+    Iterative fits pass over the cached input once per round, so its
+    partitioning - one task per core - matters more than one extra shuffle
+    of the narrow feature rows; it also stops a session's shuffle setting
+    from leaving the input in far too many or too few partitions.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def standardized_features(features: DataFrame) -> DataFrame:
     """Z-scores of each account's joined order count and total paid."""
     return standardize(features, ["order_count", "total_spent"]).select(
@@ -68,9 +79,9 @@ def user_segmentation(features: DataFrame, config: AnalysisConfig = DEFAULT_CONF
     paid of the members.
     """
     z = standardize(features, ["order_count", "total_spent"])
-    points = VectorAssembler(
+    points = training_partitions(VectorAssembler(
         inputCols=["z_order_count", "z_total_spent"], outputCol="features"
-    ).transform(z).persist()
+    ).transform(z)).persist()
     try:
         model = KMeans(
             k=config.clusters,
@@ -172,7 +183,7 @@ def purchase_prediction(
     data = features.join(split, "customer_id", "inner").withColumn(
         label, (F.col("last_purchase_year") == F.lit(config.target_year)).cast(T.IntegerType())
     )
-    assembled = with_feature_vector(data).persist()
+    assembled = training_partitions(with_feature_vector(data)).persist()
     try:
         model = fit_purchase_model(assembled.where(~F.col("is_test")), label)
         scored = model.transform(assembled).select(

@@ -30,7 +30,14 @@ from marketlens import schemas
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.functions.scalar import month_label, parse_timestamp
 from marketlens.operators.cleaning import CALENDAR_COLUMNS, classify_orders, latest_per_key
-from marketlens.streaming.tables import BUCKET, BucketedTable, stage, stream_source, touched_buckets
+from marketlens.streaming.tables import (
+    BUCKET,
+    BucketedTable,
+    stage,
+    state_partitions,
+    stream_source,
+    touched_buckets,
+)
 
 RAW_ORDER_COLUMNS = [f.name for f in schemas.PURCHASE_ORDERS.fields]
 PARSED_PREFIX = "parsed_"
@@ -180,6 +187,7 @@ def run_order_state_stream(
     buckets: int | None = None,
     max_files_per_trigger: int | None = None,
     track_activity: bool = True,
+    partitions: int | None = None,
 ) -> OrderStateTables:
     """Consume every available order export file, then stop; returns the tables.
 
@@ -188,12 +196,13 @@ def run_order_state_stream(
     """
     tables = OrderStateTables(spark, folder, buckets, config)
     stream = stream_source(spark, source, schemas.PURCHASE_ORDERS, max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: tables.merge_batch(df, track_activity))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        query = (
+            stream.writeStream.foreachBatch(lambda df, _batch_id: tables.merge_batch(df, track_activity))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return tables
 
@@ -218,6 +227,7 @@ def _overwrite_sink(path: str):
 def run_monthly_order_counts(
     spark: SparkSession, source: str, out: str, checkpoint: str,
     config: AnalysisConfig = DEFAULT_CONFIG, max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Distinct orders per purchase month over all counting export rows.
 
@@ -232,13 +242,14 @@ def run_monthly_order_counts(
         .groupBy("month")
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_sink(out))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        query = (
+            counts.writeStream.outputMode("complete")
+            .foreachBatch(_overwrite_sink(out))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return spark.read.parquet(out).orderBy("month")
 
@@ -265,6 +276,7 @@ def _day_of(event_time):
 def run_daily_orders_watermarked(
     spark: SparkSession, source: str, out: str, checkpoint: str,
     config: AnalysisConfig = DEFAULT_CONFIG, lateness: str = "3 days", max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Distinct orders per purchase day, each day appended once the watermark closes it.
 
@@ -287,13 +299,14 @@ def run_daily_orders_watermarked(
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{out}/closed/batch={batch_id}")
 
-    query = (
-        days.writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        query = (
+            days.writeStream.outputMode("append")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return closed_days(spark, out)
 

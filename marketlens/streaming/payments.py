@@ -19,7 +19,14 @@ from marketlens import schemas
 from marketlens.operators.cleaning import clean_payments
 from marketlens.operators.relational import share_of_total
 from marketlens.schemas import MONEY_SUM
-from marketlens.streaming.tables import BUCKET, BucketedTable, stage, stream_source, touched_buckets
+from marketlens.streaming.tables import (
+    BUCKET,
+    BucketedTable,
+    stage,
+    state_partitions,
+    stream_source,
+    touched_buckets,
+)
 
 
 def _clean_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -27,28 +34,32 @@ def _clean_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return clean_payments(payments, distinct_rows=False).dropDuplicates()
 
 
-def _run_complete(agg: DataFrame, out: str, checkpoint: str) -> None:
+def _run_complete(agg: DataFrame, out: str, checkpoint: str, partitions: int | None = None) -> None:
+    spark = agg.sparkSession
+
     def write(df: DataFrame, _batch_id: int) -> None:
         df.write.mode("overwrite").parquet(out)
 
-    query = (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        query = (
+            agg.writeStream.outputMode("complete")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
 
 
 def run_payment_mix(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Cleaned payment rows per payment type, with each type's share of all rows."""
     counts = _clean_stream(spark, source, max_files_per_trigger).groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("cnt")
     )
-    _run_complete(counts, out, checkpoint)
+    _run_complete(counts, out, checkpoint, partitions)
     return payment_mix_table(spark, out)
 
 
@@ -81,7 +92,7 @@ def store_order_places(spark: SparkSession, places: DataFrame, path: str, bucket
 
 def run_state_sales(
     spark: SparkSession, source: str, places: BucketedTable, out: str, checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, partitions: int | None = None,
 ) -> DataFrame:
     """Running payment sales per buyer state.
 
@@ -101,13 +112,14 @@ def run_state_sales(
         ).agg(F.sum("payment_value").cast(MONEY_SUM).alias("gml_state"))
         sums.write.mode("overwrite").parquet(f"{out}/batches/batch={batch_id}")
 
-    query = (
-        payments.writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        query = (
+            payments.writeStream.outputMode("append")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return state_sales_table(spark, out)
 

@@ -11,6 +11,7 @@ replayed after a failure leaves no doubled rows.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -132,3 +133,23 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType, max_file
         folder, name = os.path.split(local_path(path))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a streaming query with ``partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts (later restarts
+    reuse the number stored in its checkpoint), and the query copies the
+    session's settings when it starts, so the setting is changed only around
+    ``start()``. The default is the cluster's core count.
+    """
+    wanted = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
