@@ -90,14 +90,15 @@ class BucketedTable:
     def overwrite_buckets(self, df: DataFrame) -> None:
         """Replace exactly the buckets present in ``df``; other buckets stay as they are.
 
-        ``df`` must not read from this table (checkpoint it first). Rows are
-        first shuffled by bucket, so each bucket is written by one task as one
-        file rather than as one small file per task.
+        ``df`` must not read from this table (stage it first). Rows are first
+        shuffled into as many partitions as there are buckets, by bucket, so
+        each bucket is written by one task as one file rather than as one
+        small file per task, whatever the session's shuffle setting.
         """
         self._record_buckets()
         (
             df.select(*[f.name for f in self.schema.fields])
-            .repartition(F.col(BUCKET))
+            .repartition(self.buckets, F.col(BUCKET))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
