@@ -20,6 +20,7 @@ from tests.conftest import as_bag, scratch_dir
 
 
 def test_csv_reader_strips_the_byte_order_mark_and_nulls_missing_tokens(spark):
+    # A small category file made up for the test, with a byte-order mark and missing values.
     folder = scratch_dir("csv-")
     path = os.path.join(folder, "categories.csv")
     with open(path, "w", encoding="utf-8") as f:
