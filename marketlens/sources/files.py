@@ -15,6 +15,7 @@ def read_csv_table(
     path: str,
     schema: T.StructType | None = None,
     null_tokens=NULL_TOKENS,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read a headed CSV file or folder.
 
@@ -26,7 +27,7 @@ def read_csv_table(
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("encoding", "UTF-8")
         .csv(path)
     )
@@ -73,7 +74,11 @@ RESULT_TABLES = (
 
 
 def load_results(spark: SparkSession, root: str, cache: bool = True, names=RESULT_TABLES) -> dict:
-    """Reload stored cleaned and result tables by name for reuse by several panels."""
+    """Reload stored cleaned and result tables by name for reuse by several panels.
+
+    With ``cache`` each table is persisted (memory, spilling to disk) the
+    first time a panel reads it, since most panels read the same few tables.
+    """
     tables = {}
     for name in names:
         df = spark.read.parquet(f"{root.rstrip('/')}/{name}")
