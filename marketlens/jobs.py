@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens import schemas
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.operators import quality
 from marketlens.operators.relational import item_facts as join_item_facts
@@ -50,7 +51,8 @@ def current_orders_upsert(spark: SparkSession, root: str, out_dir: str | None =
     and merging further exports later continues it.
     """
     tables = stream_orders.OrderStateTables(spark, _out(spark, out_dir, "current-orders"))
-    tables.merge_batch(load_table(spark, root, "purchase_orders"), track_activity=False)
+    exports = spark.read.schema(schemas.PURCHASE_ORDERS).parquet(table_path(root, "purchase_orders"))
+    tables.merge_batch(exports, track_activity=False)
     return tables.current_orders()
 
 
