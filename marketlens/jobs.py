@@ -2,8 +2,9 @@
 
 Every job loads the raw tables below ``root``, derives the cleaned tables it
 needs and returns its result as a DataFrame (lazily, except where a model must
-be fitted or a stream run first). Jobs that write take their output folder
-from the session's checkpoint folder, see :mod:`marketlens.session`.
+be fitted or a stream run first). Jobs that store result tables write them to
+``out_dir`` when given, otherwise to a fresh folder below the session's
+checkpoint folder (see :mod:`marketlens.session`), and return the stored table.
 """
 
 from __future__ import annotations
@@ -67,10 +68,9 @@ def clean_payments(spark: SparkSession, root: str) -> DataFrame:
     return _prep(spark, root).cleaned_payments
 
 
-def clean_and_export(spark: SparkSession, root: str) -> DataFrame:
+def clean_and_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the four cleaned tables and the quarantine; return the stored cleaned orders."""
-    out = run_folder(spark, "clean-and-export")
-    paths = pipeline.clean_and_export(_prep(spark, root), out)
+    paths = pipeline.clean_and_export(_prep(spark, root), _out(spark, out_dir, "clean-and-export"))
     return spark.read.parquet(paths["cleaned_orders"])
 
 
@@ -456,17 +456,19 @@ def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
 # --- whole runs ----------------------------------------------------------------------------
 
 
-def full_batch_run(spark: SparkSession, root: str) -> DataFrame:
-    """Run the whole batch job into a fresh folder; return the manifest of written tables."""
-    return pipeline.full_batch_run(spark, _prep(spark, root), run_folder(spark, "batch"))
+def full_batch_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole batch job; return the manifest of written tables."""
+    return pipeline.full_batch_run(spark, _prep(spark, root), _out(spark, out_dir, "batch"))
 
 
-def dashboard_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, root: str, state: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Run the batch job, reload its stored tables and rebuild every panel dataset.
 
     Returns one row per panel with its row count.
     """
-    out = run_folder(spark, "dashboard")
+    out = _out(spark, out_dir, "dashboard")
     pipeline.full_batch_run(spark, _prep(spark, root), out)
     panels = dashboard.refresh_dashboard(spark, out, state)
     counts = [(name, df.count()) for name, df in panels.items()]
@@ -474,66 +476,67 @@ def dashboard_refresh(spark: SparkSession, root: str, state: str | None = None)
 
 
 # --- streams ---------------------------------------------------------------------------
-# Each stream job consumes every export file available below ``root`` and stops;
-# its tables and stream checkpoint live in a fresh folder below the session's
-# checkpoint folder.
+# Each stream job consumes every export file available below ``root`` and stops.
+# Its tables and stream checkpoint live in ``work_dir``; run the job again with
+# the same ``work_dir`` to resume after a stop or to take in new files. Without
+# one, a fresh folder below the session's checkpoint folder is used.
 
 
-def _stream_folders(spark: SparkSession, name: str) -> tuple:
-    work = run_folder(spark, name)
+def _stream_folders(spark: SparkSession, name: str, work_dir: str | None = None) -> tuple:
+    work = _out(spark, work_dir, name)
     return f"{work}/tables", f"{work}/checkpoint"
 
 
-def stream_current_orders(spark: SparkSession, root: str) -> DataFrame:
+def stream_current_orders(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Current orders kept up to date from the stream of order exports."""
-    tables, checkpoint = _stream_folders(spark, "stream-current-orders")
+    tables, checkpoint = _stream_folders(spark, "stream-current-orders", work_dir)
     state = stream_orders.run_order_state_stream(
         spark, table_path(root, "purchase_orders"), tables, checkpoint, track_activity=False
     )
     return state.current_orders()
 
 
-def stream_clean_orders(spark: SparkSession, root: str) -> DataFrame:
+def stream_clean_orders(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Cleaned orders (and the quarantine beside them) kept current from the export stream."""
-    tables, checkpoint = _stream_folders(spark, "stream-clean-orders")
+    tables, checkpoint = _stream_folders(spark, "stream-clean-orders", work_dir)
     state = stream_orders.run_order_state_stream(
         spark, table_path(root, "purchase_orders"), tables, checkpoint, track_activity=False
     )
     return state.cleaned_orders()
 
 
-def stream_customer_activity(spark: SparkSession, root: str) -> DataFrame:
+def stream_customer_activity(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Per-account distinct cleaned orders and latest purchase, kept current from the export stream."""
-    tables, checkpoint = _stream_folders(spark, "stream-customer-activity")
+    tables, checkpoint = _stream_folders(spark, "stream-customer-activity", work_dir)
     state = stream_orders.run_order_state_stream(
         spark, table_path(root, "purchase_orders"), tables, checkpoint, track_activity=True
     )
     return state.account_activity()
 
 
-def stream_monthly_order_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_monthly_order_counts(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Running distinct orders per purchase month over the export stream."""
-    tables, checkpoint = _stream_folders(spark, "stream-monthly-orders")
+    tables, checkpoint = _stream_folders(spark, "stream-monthly-orders", work_dir)
     return stream_orders.run_monthly_order_counts(spark, table_path(root, "purchase_orders"), tables, checkpoint)
 
 
-def stream_daily_orders_watermarked(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_orders_watermarked(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Distinct orders per purchase day with a three-day watermark; open days flushed at end of input."""
-    tables, checkpoint = _stream_folders(spark, "stream-daily-orders")
+    tables, checkpoint = _stream_folders(spark, "stream-daily-orders", work_dir)
     source = table_path(root, "purchase_orders")
     closed = stream_orders.run_daily_orders_watermarked(spark, source, tables, checkpoint)
     return stream_orders.flush_open_days(spark, closed, load_table(spark, root, "purchase_orders"))
 
 
-def stream_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+def stream_payment_mix(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Running payment-type mix of cleaned payments over the payment stream."""
-    tables, checkpoint = _stream_folders(spark, "stream-payment-mix")
+    tables, checkpoint = _stream_folders(spark, "stream-payment-mix", work_dir)
     return stream_payments.run_payment_mix(spark, table_path(root, "order_payments"), tables, checkpoint)
 
 
-def stream_state_sales(spark: SparkSession, root: str) -> DataFrame:
+def stream_state_sales(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Running payment sales per buyer state over the payment stream."""
-    tables, checkpoint = _stream_folders(spark, "stream-state-sales")
+    tables, checkpoint = _stream_folders(spark, "stream-state-sales", work_dir)
     p = _prep(spark, root)
     places = stream_payments.store_order_places(
         spark, stream_payments.order_places(p.order_facts, p.buyer_rows), f"{tables}/order_places"

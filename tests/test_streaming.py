@@ -212,3 +212,14 @@ def test_a_table_cannot_be_reopened_with_another_bucket_count(spark, orders_tabl
     assert stream_orders.OrderStateTables(spark, f"{work}/tables").orders.buckets == 4
     with pytest.raises(ValueError, match="4 buckets"):
         stream_orders.OrderStateTables(spark, f"{work}/tables", buckets=8)
+
+
+def test_stream_jobs_resume_in_their_work_folder(spark, sf001):
+    from marketlens import jobs
+
+    work = scratch_dir("job-")
+    first = as_bag(jobs.stream_monthly_order_counts(spark, sf001, work).collect())
+    again = as_bag(jobs.stream_monthly_order_counts(spark, sf001, work).collect())
+    assert first == again
+    cleaned = as_bag(jobs.stream_clean_orders(spark, sf001, work + "/orders").collect())
+    assert as_bag(jobs.stream_clean_orders(spark, sf001, work + "/orders").collect()) == cleaned
