@@ -41,15 +41,23 @@ def clean_and_export(prepared: Prepared, out_dir: str, fmt: str = "parquet") ->
 
 
 def write_quarantine(prepared: Prepared, out_dir: str) -> dict:
-    """Write the offending rows of each referential check to ``out_dir/<check>``."""
-    offenders = quality.integrity_offenders(
-        prepared.raw.buyers, prepared.current_orders, prepared.raw.order_payments.dropDuplicates(),
-        prepared.raw.order_lines.dropDuplicates(),
-    )
-    paths = {}
-    for name, df in offenders.items():
-        paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        write_table(df, paths[name])
+    """Write the offending rows of each referential check to ``out_dir/<check>``.
+
+    Four of the six checks read the current orders, so they are reduced from
+    the exports once and cached (spilling to disk) for the six writes.
+    """
+    current = prepared.current_orders.persist()
+    try:
+        offenders = quality.integrity_offenders(
+            prepared.raw.buyers, current, prepared.raw.order_payments.dropDuplicates(),
+            prepared.raw.order_lines.dropDuplicates(),
+        )
+        paths = {}
+        for name, df in offenders.items():
+            paths[name] = f"{out_dir.rstrip('/')}/{name}"
+            write_table(df, paths[name])
+    finally:
+        current.unpersist()
     return paths
 
 
