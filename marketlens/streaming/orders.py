@@ -22,6 +22,7 @@ is idempotent, a stop and restart neither loses nor doubles rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -312,10 +313,11 @@ def run_daily_orders_watermarked(
 
 
 def closed_days(spark: SparkSession, out: str) -> DataFrame:
+    """The days the watermarked stream has closed so far (none before its first batch)."""
     schema = "purchase_day date, order_count bigint, batch int"
     try:
         closed = spark.read.schema(schema).parquet(f"{out}/closed")
-    except Exception:
+    except AnalysisException:
         closed = spark.createDataFrame([], schema)
     return closed.select("purchase_day", "order_count")
 
