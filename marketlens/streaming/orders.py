@@ -124,6 +124,11 @@ class OrderStateTables:
         incoming = self.orders.with_bucket(
             latest_per_key(batch.select(*RAW_ORDER_COLUMNS), ["order_id"], "exported_at")
         )
+        if not self.orders.exists() and not track_activity:
+            # First load: there is nothing to merge with, so the batch is
+            # written once instead of staged, merged and rewritten.
+            self.orders.overwrite_buckets(self._derive(incoming))
+            return
         incoming = self._stage(incoming, "incoming")
         buckets = touched_buckets(incoming)
         if not buckets:

@@ -55,6 +55,10 @@ class BucketedTable:
         fields = [f for f in schema.fields if f.name != BUCKET]
         self.schema = T.StructType([*fields, T.StructField(BUCKET, T.IntegerType())])
 
+    def exists(self) -> bool:
+        """Whether the table has been written (its bucket count is recorded)."""
+        return self._recorded
+
     @property
     def _marker(self) -> str:
         return f"{self.path}/_bucket_count"
