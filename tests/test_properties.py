@@ -61,3 +61,24 @@ def test_fold_text_matches_the_reference(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.k for r in df.select(fold_text("v").alias("k")).collect()]
     assert got == [reference_fold(v) for v in values]
+
+
+def reference_bin(value, edges):
+    if value is None:
+        return 0
+    for i in range(len(edges) - 1):
+        if edges[i] <= value < edges[i + 1]:
+            return i + 1
+    return 0
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=-5, max_value=12000)), min_size=1, max_size=40))
+def test_bin_scores_match_the_reference(spark, values):
+    from marketlens.config import FREQUENCY_EDGES, MONETARY_EDGES, RECENCY_EDGES
+    from marketlens.functions import bin_score
+
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    for edges in (RECENCY_EDGES, FREQUENCY_EDGES, MONETARY_EDGES):
+        got = [r.s for r in df.select(bin_score("v", edges).alias("s")).collect()]
+        assert got == [reference_bin(v, edges) for v in values]
