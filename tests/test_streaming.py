@@ -223,3 +223,34 @@ def test_stream_jobs_resume_in_their_work_folder(spark, sf001):
     assert first == again
     cleaned = as_bag(jobs.stream_clean_orders(spark, sf001, work + "/orders").collect())
     assert as_bag(jobs.stream_clean_orders(spark, sf001, work + "/orders").collect()) == cleaned
+
+
+def test_watermarked_days_survive_a_restart_within_their_bounds(spark, orders_table):
+    work = scratch_dir("stream-")
+    source = f"{work}/exports"
+    half = orders_table.num_rows // 2
+    _write_parts(orders_table.slice(0, half), source, 3)
+    args = (spark, source, f"{work}/days", f"{work}/checkpoint")
+    stream_orders.run_daily_orders_watermarked(*args, max_files_per_trigger=1)
+    _write_parts(orders_table.slice(half), source, 3, start=3)
+    closed = stream_orders.run_daily_orders_watermarked(*args, max_files_per_trigger=1)
+    days = closed.collect()
+    assert len({r.purchase_day for r in days}) == len(days), "a closed day was appended twice"
+    got = {r.purchase_day: r.order_count for r in
+           stream_orders.flush_open_days(spark, closed, spark.read.parquet(source)).collect()}
+    low, high = _day_bounds(orders_table.to_pandas())
+    assert set(got) == set(high.index)
+    assert all(low.get(day, 0) <= count <= high[day] for day, count in got.items())
+
+
+def test_payment_mix_survives_a_restart(spark, sf001, batch):
+    work = scratch_dir("stream-")
+    source = f"{work}/payments"
+    payments = pq.read_table(f"{sf001}/order_payments.parquet")
+    _write_parts(payments.slice(0, 2000), source, 2)
+    args = (spark, source, f"{work}/mix", f"{work}/ck")
+    stream_payments.run_payment_mix(*args, max_files_per_trigger=1)
+    _write_parts(payments.slice(2000), source, 2, start=2)
+    _write_parts(payments.slice(0, 500), source, 1, start=4)
+    mix = stream_payments.run_payment_mix(*args, max_files_per_trigger=1)
+    assert as_bag(mix.collect()) == as_bag(reports.payment_mix(batch.cleaned_payments).collect())
