@@ -268,6 +268,17 @@ def top_sellers_by_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_sellers_by_sales(p.order_facts, p.order_lines)
 
 
+def payment_installments_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned payments per payment type and instalment count, with each count's share of its type."""
+    return reports.payment_installments_mix(_prep(spark, root).cleaned_payments)
+
+
+def freight_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Item sales, freight and freight share of item sales per buyer state."""
+    p = _prep(spark, root)
+    return reports.freight_by_state(p.order_facts, p.order_lines, p.buyer_rows)
+
+
 # --- customers and RFM -------------------------------------------------------------
 
 

@@ -415,3 +415,33 @@ def top_sellers_by_sales(orders: DataFrame, lines: DataFrame, k: int = 20) -> Da
         .select("seller_id", "orders", "items", "sales", "share_pct")
         .orderBy(F.col("sales").desc_nulls_last(), F.col("seller_id").asc_nulls_last())
     )
+
+
+def payment_installments_mix(payments: DataFrame) -> DataFrame:
+    """Cleaned payments per payment type and number of instalments: rows, exact
+    value, and the count's share of its type's payments."""
+    counts = payments.groupBy("payment_type", "payment_installments").agg(
+        F.count(F.lit(1)).alias("payments"), money_sum("payment_value").alias("total_value")
+    )
+    return counts.withColumn("share_of_type", share_of_total("payments", "payment_type")).orderBy(
+        F.col("payment_type").asc_nulls_last(), "payment_installments"
+    )
+
+
+def freight_by_state(orders: DataFrame, lines: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Per buyer state: lines, exact item sales and freight of cleaned orders, and
+    freight as a percentage of item sales. Lines are reduced per account first."""
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("items"), money_sum("price").alias("sales"), money_sum("freight_value").alias("freight")
+    )
+    per_account = orders.select("order_id", "customer_id").join(per_order, "order_id", "inner").groupBy(
+        "customer_id"
+    ).agg(F.sum("items").alias("items"), F.sum("sales").alias("sales"), F.sum("freight").alias("freight"))
+    per_state = with_place(per_account, buyers).groupBy("customer_state").agg(
+        F.sum("items").cast(T.LongType()).alias("items"),
+        F.sum("sales").cast(MONEY_SUM).alias("item_sales"),
+        F.sum("freight").cast(MONEY_SUM).alias("freight"),
+    )
+    return per_state.withColumn(
+        "freight_pct", F.lit(100.0) * F.try_divide(F.col("freight").cast("double"), F.col("item_sales").cast("double"))
+    ).orderBy(F.col("customer_state").asc_nulls_last())
