@@ -80,3 +80,13 @@ def test_missing_required_column_is_reported_by_name(spark):
     df = spark.createDataFrame([("c1",)], "customer_id string")
     with pytest.raises(schemas.MissingColumnsError, match="customer_city"):
         conform(df, "buyers")
+
+
+def test_large_cluster_settings_apply_to_a_builder():
+    from pyspark.sql import SparkSession
+
+    from marketlens.session import LARGE_CLUSTER_SETTINGS, with_large_cluster_settings
+
+    builder = with_large_cluster_settings(SparkSession.builder)
+    assert builder is not None
+    assert LARGE_CLUSTER_SETTINGS["spark.sql.adaptive.skewJoin.enabled"] == "true"
