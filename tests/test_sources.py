@@ -87,6 +87,8 @@ def test_large_cluster_settings_apply_to_a_builder():
 
     from marketlens.session import LARGE_CLUSTER_SETTINGS, with_large_cluster_settings
 
-    builder = with_large_cluster_settings(SparkSession.builder)
-    assert builder is not None
+    # A fresh builder: configuring the shared SparkSession.builder would leak
+    # these settings into every later getOrCreate() of the test session.
+    builder = with_large_cluster_settings(SparkSession.Builder())
+    assert builder._options["spark.sql.shuffle.partitions"] == "4000"
     assert LARGE_CLUSTER_SETTINGS["spark.sql.adaptive.skewJoin.enabled"] == "true"
