@@ -133,3 +133,11 @@ def test_buyer_dimension_keeps_least_row_with_nulls_last(spark):
     buyers = {r.customer_id: r for r in fixtures.prepared(spark, buyers=rows).buyer_rows.collect()}
     assert len(buyers) == 7
     assert buyers["c1"].customer_state == "SP" and buyers["c1"].customer_city == "Sao Paulo"
+
+
+def test_state_selector_matches_the_exact_text(spark):
+    p = fixtures.prepared(spark)
+    chosen = reports.region_sales_for_state(p.order_facts, p.order_lines, p.buyer_rows, "SP").collect()
+    assert [(r.customer_state, r.sales) for r in chosen] == [("SP", Decimal("990.00"))]
+    assert reports.region_sales_for_state(p.order_facts, p.order_lines, p.buyer_rows, "sp").count() == 0
+    assert reports.region_sales_for_state(p.order_facts, p.order_lines, p.buyer_rows, "MG").count() == 0
