@@ -19,15 +19,16 @@ _SPLIT = re.compile(r"(?<=\S) (?=\S)").split
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, each text followed by ``end_id``."""
 
-    def __init__(self, tokenizer_path: str, end_id: int = 0, cached_words: int = 700_000):
+    def __init__(self, tokenizer_path: str, end_id: int = 0, cached_words: int = 1_600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.encode_special_tokens = True
         self._end = np.array([end_id], "<u4").tobytes()
-        self._limit = cached_words
+        self._limit = cached_words // 2
         self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}  # the words before, from which those still in use return
         (self._newline,) = self._ids(["\n"])[0]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -50,8 +51,12 @@ class Encoder:
         """The ids of each text as bytes; a null text is encoded as an empty one."""
         split = [_SPLIT(text or "") for text in texts]
         if len(self._words) > self._limit:
-            self._words.clear()
+            self._older, self._words = self._words, {}
         new = set().union(*(words[1:] for words in split)).difference(self._words)
+        if self._older:
+            again = new.intersection(self._older)
+            self._words.update((word, self._older[word]) for word in again)
+            new -= again
         if new:
             self._learn(new)
         heads = self._ids([words[0] for words in split])

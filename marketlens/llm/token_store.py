@@ -42,14 +42,14 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, *, id_c
     A null or empty text becomes the end id alone. Rows with equal ids all stay,
     ordered by text; rows with a null id come first. An empty table gives a store
     without files. Only the dictionary is fitted on a sample: the first
-    ``sample_chars`` characters of the ``sample_docs`` documents with the
-    smallest id hashes.
+    ``sample_chars`` characters of at most ``sample_docs`` documents, chosen by
+    the hash of their id.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     spark = docs.sparkSession
-    sample = [r.text for r in docs.select(
-        F.xxhash64("id").alias("h"), F.substring("text", 1, sample_chars).alias("text"),
-    ).orderBy("h", "text").limit(sample_docs).collect()]
+    share = 1_000_000 * sample_docs // max(docs.count(), 1) + 1
+    sample = [r.text for r in docs.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share)
+              .select(F.substring("text", 1, sample_chars).alias("text")).limit(sample_docs).collect()]
     dictionary = train_dictionary(encoder(tokenizer_path, end_id).encode(sample), dictionary_bytes)
     digest = hashlib.sha256(dictionary).digest()
     spark.createDataFrame([(digest, dictionary)], "hash binary, dictionary binary").coalesce(1) \
