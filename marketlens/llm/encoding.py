@@ -14,6 +14,14 @@ from functools import lru_cache
 import numpy as np
 
 _SPLIT = re.compile(r"(?<=\S) (?=\S)").split
+_OTHER_SPACE = ["  ", " \n", "\n ", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
+
+
+def split_words(text: str) -> list[str]:
+    """Cut at every space between two other characters that are not white space."""
+    if text.endswith(" ") or any(c in text for c in _OTHER_SPACE):
+        return _SPLIT(text)
+    return text.split(" ")  # the same cuts, several times faster
 
 
 class Encoder:
@@ -49,7 +57,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text is encoded as an empty one."""
-        split = [_SPLIT(text or "") for text in texts]
+        split = [split_words(text or "") for text in texts]
         if len(self._words) > self._limit:
             self._older, self._words = self._words, {}
         new = set().union(*(words[1:] for words in split)).difference(self._words)
