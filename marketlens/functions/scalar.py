@@ -17,14 +17,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_white_space(c) -> Column:
+    """Text without surrounding white space of any kind, tabs and no-break spaces included."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def parse_timestamp(c) -> Column:
     """Strictly parse ``yyyy-MM-dd HH:mm:ss`` text into ``timestamp_ntz``.
 
-    Surrounding spaces are trimmed. Anything else - date-only, day-first,
+    Surrounding white space is trimmed. Anything else - date-only, day-first,
     ``T``-separated, tokens such as ``NA`` or impossible calendar times such
     as ``2018-02-30`` - becomes null instead of failing the job.
     """
-    text = F.trim(_col(c))
+    text = trim_white_space(c)
     return F.when(text.rlike(TIMESTAMP_SHAPE), text.try_cast(T.TimestampNTZType()))
 
 

@@ -197,7 +197,7 @@ def region_sales_for_state(spark: SparkSession, root: str, state: str | None = N
     """Item sales of one chosen state (default from the configuration)."""
     p = _prep(spark, root)
     return reports.region_sales_for_state(
-        p.order_facts, p.order_lines, p.buyer_rows, state or p.config.default_state
+        p.order_facts, p.order_lines, p.buyer_rows, p.config.default_state if state is None else state
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions.scalar import trim_white_space
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.functions.scalar import add_calendar_columns, parse_timestamp
 from marketlens.schemas import MONEY, TIME_COLUMNS
@@ -107,7 +108,7 @@ def filter_time_range(df: DataFrame, col: str, start: str, end: str) -> DataFram
 
 def rejection_reason(raw_purchase, parsed_purchase, config: AnalysisConfig = DEFAULT_CONFIG):
     """Why cleaning drops an order, or null when it is kept."""
-    blank = raw_purchase.isNull() | (F.trim(raw_purchase.cast("string")) == "")
+    blank = raw_purchase.isNull() | (trim_white_space(raw_purchase.cast("string")) == "")
     in_range = parsed_purchase.between(_ntz(config.start), _ntz(config.end))
     return (
         F.when(blank, F.lit(MISSING_PURCHASE_TIME))

@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 
 from marketlens.schemas import MONEY, MONEY_SUM
 
-# A key set is broadcast to a semi-join only when its size is bounded by a
-# top-k limit no larger than this.
-MAX_BROADCAST_KEYS = 10_000
-
 
 def _cols(cols) -> list:
     if cols is None:
@@ -97,14 +93,8 @@ def join_population(sales: DataFrame, population: DataFrame, on: str = "state")
     return sales.join(population, on, "inner")
 
 
-def keep_keys(df: DataFrame, keys: DataFrame, on, bounded_by: int | None = None) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys`` (a semi-join).
-
-    ``bounded_by`` states that ``keys`` has at most that many rows (for
-    example the output of a top-k); only then is it broadcast.
-    """
-    if bounded_by is not None and bounded_by <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+def keep_keys(df: DataFrame, keys: DataFrame, on) -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``keys`` (a semi-join)."""
     return df.join(keys, on, "left_semi")
 
 

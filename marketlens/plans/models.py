@@ -40,11 +40,12 @@ def standardize(df: DataFrame, cols, prefix: str = "z_") -> DataFrame:
     stats = df.agg(
         *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in cols],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in cols],
+        *[(F.min(c) == F.max(c)).alias(f"same_{c}") for c in cols],
     ).first()
     out = {}
     for c in cols:
         mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
-        if mean is None or sd is None or sd == 0 or math.isnan(sd):
+        if mean is None or stats[f"same_{c}"] or not sd or math.isnan(sd):
             out[f"{prefix}{c}"] = F.lit(0.0)
         else:
             out[f"{prefix}{c}"] = (F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)
@@ -286,7 +287,7 @@ def regression_metrics(df: DataFrame, y: str, prediction: str, by) -> DataFrame:
 
     R-squared is 1 - residual / total sum of squares about the group's mean of
     ``y``; null below two rows; with no spread in ``y`` it is 1 for a perfect
-    fit, else 0. The group mean comes from a first aggregate joined back on
+    fit (up to rounding), else 0. The group mean comes from a first aggregate joined back on
     the group key, so no group is gathered into one task.
     """
     groups = [by] if isinstance(by, str) else list(by)
@@ -298,10 +299,12 @@ def regression_metrics(df: DataFrame, y: str, prediction: str, by) -> DataFrame:
         F.avg(err * err).alias("mse"),
         F.sum(err * err).alias("__ss_res"),
         F.sum(dev * dev).alias("__ss_tot"),
+        (F.min(y) == F.max(y)).alias("__same"),
+        F.sum(F.col(y).cast("double") * F.col(y).cast("double")).alias("__ss"),
     )
     r2 = (
         F.when(F.col("n_test") < 2, F.lit(None).cast("double"))
-        .when(F.col("__ss_tot") == 0, F.when(F.col("__ss_res") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when(F.col("__same"), F.when(F.col("__ss_res") <= 1e-18 * F.col("__ss"), F.lit(1.0)).otherwise(F.lit(0.0)))
         .otherwise(F.lit(1.0) - F.col("__ss_res") / F.col("__ss_tot"))
     )
     return sums.select(*groups, "n_test", "mse", r2.alias("r2"))

@@ -357,11 +357,12 @@ def delivery_performance(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     per_account = (
         orders.where(delivered.isNotNull())
         .select("customer_id", month_label("order_purchase_timestamp").alias("month"),
-                micros.alias("micros"), is_late.alias("late"), F.when(is_late, late_days).alias("late_days"))
+                micros.alias("micros"), is_late.alias("late"), promised.isNotNull().alias("promised"), F.when(is_late, late_days).alias("late_days"))
         .groupBy("customer_id", "month")
         .agg(
             F.count(F.lit(1)).alias("delivered"),
             F.sum(F.col("late").cast("long")).alias("late"),
+            F.sum(F.col("promised").cast("long")).alias("promised"),
             F.sum("micros").alias("micros"),
             F.sum("late_days").alias("late_days"),
         )
@@ -369,6 +370,7 @@ def delivery_performance(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     per_state = with_place(per_account, buyers).groupBy("customer_state", "month").agg(
         F.sum("delivered").cast(T.LongType()).alias("delivered_orders"),
         F.sum("late").cast(T.LongType()).alias("late_orders"),
+        F.sum("promised").alias("promised"),
         F.sum("micros").alias("micros"),
         F.sum("late_days").alias("late_days"),
     )
@@ -376,7 +378,7 @@ def delivery_performance(orders: DataFrame, buyers: DataFrame) -> DataFrame:
         "customer_state",
         "month",
         "delivered_orders",
-        (F.lit(100.0) * (F.col("delivered_orders") - F.col("late_orders")) / F.col("delivered_orders"))
+        F.try_divide(F.lit(100.0) * (F.col("promised") - F.col("late_orders")), F.col("promised"))
         .alias("on_time_pct"),
         (F.col("micros") / F.col("delivered_orders") / F.lit(float(MICROS_PER_DAY))).alias("avg_delivery_days"),
         F.try_divide(F.col("late_days").cast("double"), F.col("late_orders").cast("double")).alias("avg_days_late"),

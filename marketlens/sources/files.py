@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text that spreadsheet-style exports use for a missing value.
-NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "-")
+NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 
 
 def read_csv_table(
@@ -37,7 +37,7 @@ def read_csv_table(
         raw = raw.withColumnsRenamed(renamed)
     tokens = list(null_tokens)
     cleaned = raw.select([
-        F.when(F.trim(F.col(c)).isin(tokens), F.lit(None)).otherwise(F.col(c)).alias(c)
+        F.when(F.col(c).isin(tokens), F.lit(None)).otherwise(F.col(c)).alias(c)
         for c in raw.columns
     ])
     if schema is None:

@@ -124,3 +124,9 @@ def test_rounded_mean_rounds_halves_away_from_zero_exactly(spark, total, count,
 
     df = spark.createDataFrame([(Decimal(total), count)], "t decimal(18,2), n long")
     assert df.select(rounded_mean("t", "n").alias("m")).first().m == expected
+
+
+def test_times_lose_any_white_space_around_them(spark):
+    rows = [("\t2018-01-02 03:04:05",), ("\u00a02018-01-02 03:04:05 \n",), ("\t",)]
+    parsed = [r[0] for r in spark.createDataFrame(rows, "t string").select(parse_timestamp("t")).collect()]
+    assert [str(p) for p in parsed] == ["2018-01-02 03:04:05"] * 2 + ["None"]

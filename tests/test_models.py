@@ -230,3 +230,10 @@ def test_trend_lines_match_numpy_least_squares_on_real_months(spark, sf001):
             ss_tot = sum((y - mean) ** 2 for _, y in test)
             expected = (1.0 if sum(e * e for e in err) == 0 else 0.0) if ss_tot == 0 else 1 - sum(e * e for e in err) / ss_tot
             assert fit.r2 == pytest.approx(expected, rel=1e-6, abs=1e-9)
+
+
+def test_constant_columns_and_months_have_no_spread(spark):
+    for value, parts in ((0.10, 13), (1000.07, 7)):
+        rows = spark.range(1000).selectExpr(f"{value}D AS x", f"{value}D + 1e-15D AS p", "'SP' AS s").repartition(parts)
+        assert {r.z_x for r in models.standardize(rows, ["x"]).collect()} == {0.0}
+        assert models.regression_metrics(rows, "x", "p", "s").first().r2 == 1.0

@@ -80,7 +80,7 @@ def test_sort_and_top_k_break_ties_by_key_with_nulls_last(spark):
 def test_semi_join_keeps_only_listed_keys(spark):
     df = _df(spark)
     keys = spark.createDataFrame([("a",), ("c",)], "k string")
-    got = Counter(tuple(r) for r in relational.keep_keys(df, keys, "k", bounded_by=2).collect())
+    got = Counter(tuple(r) for r in relational.keep_keys(df, keys, "k").collect())
     assert got == Counter(r for r in ROWS if r[0] in ("a", "c"))
 
 

@@ -17,7 +17,7 @@ SHAPE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
 def reference_parse(text):
     if text is None:
         return None
-    stripped = text.strip(" ")
+    stripped = text.strip()
     if not SHAPE.fullmatch(stripped):
         return None
     try:
