@@ -51,9 +51,9 @@ def current_orders_upsert(spark: SparkSession, root: str, out_dir: str | None =
     running the job again over the same exports leaves the table unchanged,
     and merging further exports later continues it.
     """
-    tables = stream_orders.OrderStateTables(spark, _out(spark, out_dir, "current-orders"))
+    tables = stream_orders.OrderTables(spark, _out(spark, out_dir, "current-orders"))
     exports = spark.read.schema(schemas.PURCHASE_ORDERS).parquet(table_path(root, "purchase_orders"))
-    tables.merge_batch(exports, track_activity=False)
+    tables.exports.append(exports)
     return tables.current_orders()
 
 
@@ -501,27 +501,21 @@ def _stream_folders(spark: SparkSession, name: str, work_dir: str | None = None)
 def stream_current_orders(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Current orders kept up to date from the stream of order exports."""
     tables, checkpoint = _stream_folders(spark, "stream-current-orders", work_dir)
-    state = stream_orders.run_order_state_stream(
-        spark, table_path(root, "purchase_orders"), tables, checkpoint, track_activity=False
-    )
+    state = stream_orders.run_order_stream(spark, table_path(root, "purchase_orders"), tables, checkpoint)
     return state.current_orders()
 
 
 def stream_clean_orders(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Cleaned orders (and the quarantine beside them) kept current from the export stream."""
     tables, checkpoint = _stream_folders(spark, "stream-clean-orders", work_dir)
-    state = stream_orders.run_order_state_stream(
-        spark, table_path(root, "purchase_orders"), tables, checkpoint, track_activity=False
-    )
+    state = stream_orders.run_order_stream(spark, table_path(root, "purchase_orders"), tables, checkpoint)
     return state.cleaned_orders()
 
 
 def stream_customer_activity(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Per-account distinct cleaned orders and latest purchase, kept current from the export stream."""
     tables, checkpoint = _stream_folders(spark, "stream-customer-activity", work_dir)
-    state = stream_orders.run_order_state_stream(
-        spark, table_path(root, "purchase_orders"), tables, checkpoint, track_activity=True
-    )
+    state = stream_orders.run_order_stream(spark, table_path(root, "purchase_orders"), tables, checkpoint)
     return state.account_activity()
 
 
@@ -549,9 +543,7 @@ def stream_state_sales(spark: SparkSession, root: str, work_dir: str | None = No
     """Running payment sales per buyer state over the payment stream."""
     tables, checkpoint = _stream_folders(spark, "stream-state-sales", work_dir)
     p = _prep(spark, root)
-    places = stream_payments.store_order_places(
-        spark, stream_payments.order_places(p.order_facts, p.buyer_rows), f"{tables}/order_places"
-    )
+    places = _store(spark, stream_payments.order_places(p.order_facts, p.buyer_rows), f"{tables}/order_places")
     return stream_payments.run_state_sales(
         spark, table_path(root, "order_payments"), places, f"{tables}/state_sales", checkpoint
     )

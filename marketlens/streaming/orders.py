@@ -1,23 +1,13 @@
 """Streaming jobs over order exports.
 
-Order exports arrive as files. One bucketed *order state* table keeps, per
-order, its latest export (raw text, as exported) together with the parsed
-times, calendar columns and, when cleaning rejects it, the reason. The
-current-orders table, the cleaned-orders table and the quarantine are three
-views of that one table, so an order whose newer export fails cleaning leaves
-the cleaned table and enters the quarantine in the same bucket rewrite, and
-the reverse.
-
-Per-account activity rests on an index of cleaned orders by account,
-bucketed by account id. Each batch removes the changed orders from the
-account buckets they were in, adds their new cleaned rows, and recounts only
-the touched account buckets - including the previous account of an order
-that moved - so the work follows the batch, not the table. Every rewritten
-bucket carries one placeholder row (null account), so that a bucket left
-without orders is still replaced rather than kept stale; readers skip it.
-
-Stream progress lives in the query's checkpoint folder; because every merge
-is idempotent, a stop and restart neither loses nor doubles rows.
+Order exports arrive as files. One merged table keeps the latest export of every
+order as raw text. The cleaned orders, the quarantine and the activity of each
+account are derived from it when read, by the same rules as in the batch jobs, so
+an order whose newer export fails cleaning or names another account is right
+everywhere at once.
+
+Stream progress lives in the query's checkpoint folder; a batch that is replayed
+after a stop replaces its own rows, so no row is lost or doubled.
 """
 
 from __future__ import annotations
@@ -30,186 +20,66 @@ from pyspark.sql import types as T
 from marketlens import schemas
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.functions.scalar import month_label, parse_timestamp
-from marketlens.operators.cleaning import CALENDAR_COLUMNS, classify_orders, latest_per_key
-from marketlens.streaming.tables import (
-    BUCKET,
-    BucketedTable,
-    stage,
-    state_partitions,
-    stream_source,
-    touched_buckets,
-)
-
-RAW_ORDER_COLUMNS = [f.name for f in schemas.PURCHASE_ORDERS.fields]
-PARSED_PREFIX = "parsed_"
-
-ORDER_STATE_SCHEMA = T.StructType(
-    list(schemas.PURCHASE_ORDERS.fields)
-    + [T.StructField(PARSED_PREFIX + c, T.TimestampNTZType()) for c in schemas.TIME_COLUMNS]
-    + [T.StructField(c, T.IntegerType()) for c in CALENDAR_COLUMNS]
-    + [T.StructField("reject_reason", T.StringType())]
-)
-
-ACTIVITY_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("orders", T.LongType()),
-    T.StructField("last_purchase", T.TimestampNTZType()),
-])
-
-ACCOUNT_ORDERS_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("order_purchase_timestamp", T.TimestampNTZType()),
-])
-
-
-class OrderStateTables:
-    """The order state and account activity tables below one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None,
-                 config: AnalysisConfig = DEFAULT_CONFIG):
-        self.folder = folder.rstrip("/")
-        self.config = config
-        self.orders = BucketedTable(spark, f"{self.folder}/order_state", ORDER_STATE_SCHEMA, "order_id", buckets)
-        self.activity = BucketedTable(spark, f"{self.folder}/account_activity", ACTIVITY_SCHEMA, "customer_id", buckets)
-        self.account_orders = BucketedTable(
-            spark, f"{self.folder}/account_orders", ACCOUNT_ORDERS_SCHEMA, "customer_id", buckets
-        )
-        self.staging = f"{self.folder}/_staging"
-        self.spark = spark
+from marketlens.operators import cleaning
+from marketlens.streaming.tables import MergedTable, state_partitions, stream_source
 
-    def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        return stage(df, f"{self.staging}/{name}")
 
-    # --- readers ---------------------------------------------------------------
+class OrderTables:
+    """The current orders below one folder, and the tables derived from them."""
+
+    def __init__(self, spark: SparkSession, folder: str, config: AnalysisConfig = DEFAULT_CONFIG):
+        self.config = config
+        self.exports = MergedTable(
+            spark, f"{folder.rstrip('/')}/orders", schemas.PURCHASE_ORDERS, "order_id", "exported_at"
+        )
 
     def current_orders(self) -> DataFrame:
-        return self.orders.read().select(*RAW_ORDER_COLUMNS)
+        return self.exports.read()
 
     def cleaned_orders(self) -> DataFrame:
-        state = self.orders.read().where(F.col("reject_reason").isNull())
-        return state.select(
-            "order_id", "customer_id", "order_status",
-            *[F.col(PARSED_PREFIX + c).alias(c) for c in schemas.TIME_COLUMNS],
-            "exported_at", *CALENDAR_COLUMNS,
-        )
+        return cleaning.clean_orders(self.current_orders(), self.config)
 
     def quarantine(self) -> DataFrame:
-        return self.orders.read().where(F.col("reject_reason").isNotNull()).select(
-            "order_id", "customer_id", "order_purchase_timestamp", F.col("reject_reason").alias("reason")
-        )
+        return cleaning.rejected_orders(self.current_orders(), self.config)
 
     def account_activity(self) -> DataFrame:
-        return self.activity.read().where(F.col("customer_id").isNotNull()).select(
-            "customer_id", "orders", "last_purchase"
-        )
-
-    # --- one micro-batch ----------------------------------------------------------
-
-    def _derive(self, current: DataFrame) -> DataFrame:
-        """Parsed times, calendar columns and rejection reason of current rows."""
-        renamed = current.withColumnsRenamed({c: f"__raw_{c}" for c in schemas.TIME_COLUMNS})
-        with_text = renamed.withColumns({c: F.col(f"__raw_{c}") for c in schemas.TIME_COLUMNS})
-        classified = classify_orders(with_text, self.config)
-        return classified.select(
-            *[F.col(f"__raw_{c}").alias(c) if c in schemas.TIME_COLUMNS else F.col(c) for c in RAW_ORDER_COLUMNS],
-            *[F.col(c).alias(PARSED_PREFIX + c) for c in schemas.TIME_COLUMNS],
-            *CALENDAR_COLUMNS,
-            "reject_reason",
-            BUCKET,
-        )
-
-    def merge_batch(self, batch: DataFrame, track_activity: bool = True) -> None:
-        """Upsert one batch of order exports: the newest ``exported_at`` per order wins."""
-        incoming = self.orders.with_bucket(
-            latest_per_key(batch.select(*RAW_ORDER_COLUMNS), ["order_id"], "exported_at")
-        )
-        if not self.orders.exists() and not track_activity:
-            # First load: there is nothing to merge with, so the batch is
-            # written once instead of staged, merged and rewritten.
-            self.orders.overwrite_buckets(self._derive(incoming))
-            return
-        incoming = self._stage(incoming, "incoming")
-        buckets = touched_buckets(incoming)
-        if not buckets:
-            return
-        existing = self.orders.read_buckets(buckets)
-        merged = latest_per_key(
-            existing.select(*RAW_ORDER_COLUMNS, BUCKET).unionByName(incoming), ["order_id"], "exported_at"
-        )
-        state = self._stage(self._derive(merged), "order_state")
-        if track_activity:
-            changed = incoming.select("order_id")
-            before = self._stage(
-                existing.join(changed, "order_id", "left_semi").select("order_id", "customer_id"), "before"
-            )
-            after = state.join(changed, "order_id", "left_semi").select(
-                "order_id", "customer_id", "reject_reason", F.col(PARSED_PREFIX + "order_purchase_timestamp")
-                .alias("order_purchase_timestamp"),
-            )
-            # The account index moves first and the order state last: a batch
-            # replayed after a failure in between still sees the accounts the
-            # orders had before it, so no index entry is left behind.
-            self._refresh_activity(changed, before, after)
-        self.orders.overwrite_buckets(state)
-
-    def _placeholders(self, table: BucketedTable, buckets: list) -> DataFrame:
-        """One row per bucket with a null key, so an emptied bucket is still rewritten."""
-        rows = [tuple([None] * (len(table.schema.fields) - 1)) + (b,) for b in buckets]
-        return self.spark.createDataFrame(rows, table.schema)
-
-    def _refresh_activity(self, changed: DataFrame, before: DataFrame, after: DataFrame) -> None:
-        """Move changed orders in the account index and recount the touched account buckets."""
-        index = self.account_orders
-        added = index.with_bucket(
-            after.where(F.col("reject_reason").isNull()).select("customer_id", "order_id", "order_purchase_timestamp")
-        )
-        touched = self._stage(
-            index.with_bucket(before.select("customer_id")).select(BUCKET)
-            .unionByName(index.with_bucket(after.select("customer_id")).select(BUCKET))
-            .distinct(),
-            "account_buckets",
-        )
-        buckets = touched_buckets(touched)
-        kept = index.read_buckets(buckets).where(F.col("customer_id").isNotNull()).join(
-            changed, "order_id", "left_anti"
-        )
-        rows = self._stage(
-            kept.unionByName(added).unionByName(self._placeholders(index, buckets)), "account_orders"
-        )
-        index.overwrite_buckets(rows)
-        counts = rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id", BUCKET).agg(
+        """Cleaned orders and latest purchase time per account."""
+        return self.cleaned_orders().groupBy("customer_id").agg(
             F.count(F.lit(1)).alias("orders"), F.max("order_purchase_timestamp").alias("last_purchase")
         )
-        self.activity.overwrite_buckets(counts.unionByName(self._placeholders(self.activity, buckets)))
 
 
-def run_order_state_stream(
+def run_order_stream(
     spark: SparkSession,
     source: str,
     folder: str,
     checkpoint: str,
     config: AnalysisConfig = DEFAULT_CONFIG,
-    buckets: int | None = None,
     max_files_per_trigger: int | None = None,
-    track_activity: bool = True,
-    partitions: int | None = None,
-) -> OrderStateTables:
+    compact_after: int = 100,
+) -> OrderTables:
     """Consume every available order export file, then stop; returns the tables.
 
     Run it again on the same folders after new files arrive, or after a stop,
-    to continue where it left off.
+    to continue where it left off. Once ``compact_after`` batches have piled up,
+    the run ends by merging them into a new base.
     """
-    tables = OrderStateTables(spark, folder, buckets, config)
-    stream = stream_source(spark, source, schemas.PURCHASE_ORDERS, max_files_per_trigger)
-    with state_partitions(spark, partitions):
-        query = (
-            stream.writeStream.foreachBatch(lambda df, _batch_id: tables.merge_batch(df, track_activity))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+    tables = OrderTables(spark, folder, config)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # The id in the checkpoint: a stream started anew numbers its batches from 0 again.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        tables.exports.append(batch, stream_id, batch_id)
+
+    query = (
+        stream_source(spark, source, schemas.PURCHASE_ORDERS, max_files_per_trigger)
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
+    tables.exports.compact(compact_after)
     return tables
 
 

@@ -4,8 +4,7 @@ Payments are cleaned as they arrive and de-duplicated by Spark's streaming
 state, so an exact copy arriving in a later micro-batch, or replayed after a
 restart, is not counted again. The payment mix is a running aggregate (one
 row per payment type) whose complete counts each batch overwrites. State
-sales join each batch to a bucketed order-to-state table, reading only the
-buckets the batch touches, and keep per-batch sums.
+sales join each batch to a stored order-to-state table and keep per-batch sums.
 """
 
 from __future__ import annotations
@@ -13,20 +12,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlens import schemas
 from marketlens.operators.cleaning import clean_payments
 from marketlens.operators.relational import share_of_total
 from marketlens.schemas import MONEY_SUM
-from marketlens.streaming.tables import (
-    BUCKET,
-    BucketedTable,
-    stage,
-    state_partitions,
-    stream_source,
-    touched_buckets,
-)
+from marketlens.streaming.tables import state_partitions, stream_source
 
 
 def _clean_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -70,12 +61,6 @@ def payment_mix_table(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-PLACES_SCHEMA = T.StructType([
-    T.StructField("order_id", T.StringType()),
-    T.StructField("customer_state", T.StringType()),
-])
-
-
 def order_places(cleaned_orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """Order id to buyer state for cleaned orders of known buyers: the static side of the join."""
     return cleaned_orders.select("order_id", "customer_id").join(
@@ -83,33 +68,24 @@ def order_places(cleaned_orders: DataFrame, buyers: DataFrame) -> DataFrame:
     ).select("order_id", "customer_state")
 
 
-def store_order_places(spark: SparkSession, places: DataFrame, path: str, buckets: int | None = None) -> BucketedTable:
-    """Store order places bucketed by order id, so a micro-batch reads only its buckets."""
-    table = BucketedTable(spark, path, PLACES_SCHEMA, "order_id", buckets)
-    table.overwrite_buckets(table.with_bucket(places.select("order_id", "customer_state")))
-    return table
-
-
 def run_state_sales(
-    spark: SparkSession, source: str, places: BucketedTable, out: str, checkpoint: str,
+    spark: SparkSession, source: str, places: DataFrame, out: str, checkpoint: str,
     max_files_per_trigger: int | None = None, partitions: int | None = None,
 ) -> DataFrame:
     """Running payment sales per buyer state.
 
     Cleaned payments are de-duplicated by the stream's state. Each micro-batch
-    then reads only the order-place buckets its orders fall in, sums its
-    payments per state and writes those sums to a folder named by its batch
-    id: a replayed batch overwrites its own sums instead of adding to them.
+    is joined to ``places`` (order id and state; store it first, as every batch
+    reads it) and its sums per state go to a folder named by its batch id: a
+    replayed batch overwrites its own sums instead of adding to them.
     The running result is the sum over all batches' sums (a few rows each).
     """
     payments = _clean_stream(spark, source, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        staged = stage(places.with_bucket(batch.select("order_id", "payment_value")), f"{out}/_staging/batch")
-        buckets = touched_buckets(staged)
-        sums = staged.join(places.read_buckets(buckets).drop(BUCKET), "order_id", "inner").groupBy(
-            "customer_state"
-        ).agg(F.sum("payment_value").cast(MONEY_SUM).alias("gml_state"))
+        sums = batch.select("order_id", "payment_value").join(places, "order_id").groupBy("customer_state").agg(
+            F.sum("payment_value").cast(MONEY_SUM).alias("gml_state")
+        )
         sums.write.mode("overwrite").parquet(f"{out}/batches/batch={batch_id}")
 
     with state_partitions(spark, partitions):

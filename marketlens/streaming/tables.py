@@ -1,128 +1,118 @@
-"""Parquet tables that streaming jobs upsert into, one hash bucket at a time.
-
-Plain Parquet has no MERGE, so an upsert rewrites files. To keep the cost of
-a micro-batch proportional to the batch rather than to the table, each table
-is partitioned by a hash bucket of its key, and a batch rewrites only the
-buckets it touches, using dynamic partition overwrite. Every merge here is
-idempotent (the same batch applied twice gives the same table), so a batch
-replayed after a failure leaves no doubled rows.
+"""Parquet tables that streaming jobs merge rows into, and helpers to start streams.
+
+Plain Parquet has no MERGE. Instead of rewriting files, each micro-batch appends
+its rows to a folder of its own and readers keep the newest row of every key, so
+a batch costs what it holds, whatever the size of the table. Compaction merges
+closed batches into a new base now and then.
 """
 
 from __future__ import annotations
 
 import os
+import time
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.operators.cleaning import latest_per_key
 from marketlens.session import is_local_path, local_path
 
-BUCKET = "bucket"
-
+LOADS = "loads"
 
-def bucket_of(key, buckets: int) -> Column:
-    col = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast(T.IntegerType())
 
+class MergedTable:
+    """The newest row of every key over a base and the batches appended since.
 
-DEFAULT_BUCKETS = 64
+    Folders below ``path``:
 
+    - ``batches/source=<name>/batch=<id>``: one appended batch. A batch that is
+      written again after a failure replaces only itself.
+    - ``base/version=<n>``: the merged rows of one compaction.
+    - ``compactions/version=<n>``: written once that base is complete. Says, per
+      source, before which batch the base holds everything.
 
-class BucketedTable:
-    """A Parquet table partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
-
-    The bucket count is fixed when the table is first written and recorded in
-    a hidden ``_bucket_count`` file beside the data: reopening the table with
-    another count would send a key's new rows to a different bucket than its
-    old ones, so that is refused. Pass ``buckets=None`` to use the recorded
-    count (or the default for a new table). Choose the count so that one
-    bucket holds a few hundred megabytes; a micro-batch rewrites the buckets
-    it touches.
+    Readers follow the latest entry of ``compactions``, so a compaction that
+    stops midway changes nothing. Superseded folders are left in place for
+    readers still using them; expire them by the storage's own rules.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, version: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
         self.key = key
-        recorded = self._recorded_buckets()
-        if recorded is not None and buckets is not None and recorded != buckets:
-            raise ValueError(f"{self.path} was written with {recorded} buckets, not {buckets}")
-        self.buckets = recorded or buckets or DEFAULT_BUCKETS
-        self._recorded = recorded is not None
-        fields = [f for f in schema.fields if f.name != BUCKET]
-        self.schema = T.StructType([*fields, T.StructField(BUCKET, T.IntegerType())])
-
-    def exists(self) -> bool:
-        """Whether the table has been written (its bucket count is recorded)."""
-        return self._recorded
-
-    @property
-    def _marker(self) -> str:
-        return f"{self.path}/_bucket_count"
-
-    def _recorded_buckets(self) -> int | None:
-        try:
-            row = self.spark.read.text(self._marker).first()
-        except AnalysisException:
-            return None
-        return int(row[0]) if row else None
+        self.version = version
 
-    def _record_buckets(self) -> None:
-        if not self._recorded:
-            self.spark.createDataFrame([(str(self.buckets),)], "value string").coalesce(1).write.mode(
-                "overwrite"
-            ).text(self._marker)
-            self._recorded = True
-
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, bucket_of(self.key, self.buckets))
-
-    def read(self) -> DataFrame:
-        """The whole table; an empty table before the first write."""
+    def _read(self, folder: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
-    def read_buckets(self, buckets) -> DataFrame:
-        """Rows of the given buckets only; the bucket filter prunes partitions."""
-        return self.read().where(F.col(BUCKET).isin(list(buckets)))
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows.select(*self.schema.names), [self.key], self.version)
 
-    def overwrite_buckets(self, df: DataFrame) -> None:
-        """Replace exactly the buckets present in ``df``; other buckets stay as they are.
+    def append(self, rows: DataFrame, source: str = LOADS, batch_id: int | None = None) -> None:
+        """Add a batch, reduced to the newest row of each key.
 
-        ``df`` must not read from this table (stage it first). Rows are first
-        shuffled into as many partitions as there are buckets, by bucket, so
-        each bucket is written by one task as one file rather than as one
-        small file per task, whatever the session's shuffle setting.
+        Streams name themselves and their batch; other loads are numbered by time.
         """
-        self._record_buckets()
-        (
-            df.select(*[f.name for f in self.schema.fields])
-            .repartition(self.buckets, F.col(BUCKET))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-
-
-def touched_buckets(df: DataFrame) -> list:
-    """Distinct bucket numbers of a batch: at most the table's bucket count."""
-    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+        batch = time.time_ns() if batch_id is None else batch_id
+        self._newest(rows).write.mode("overwrite").parquet(f"{self.path}/batches/source={source}/batch={batch}")
+
+    def _compacted(self) -> tuple:
+        """The current base's version (None before the first) and its (source, before) marks."""
+        marks = self._read("compactions", T.StructType.fromDDL("source string, before long, version long"))
+        latest = marks.agg(F.max("version")).first()[0]
+        return latest, marks.where(F.col("version") == F.lit(latest)).collect() if latest else []
+
+    def _open_batches(self, marks: list) -> DataFrame:
+        """Rows of the batches that the base does not hold, with their source and batch."""
+        rows = self._read("batches", T.StructType([
+            *self.schema.fields, T.StructField("source", T.StringType()), T.StructField("batch", T.LongType()),
+        ]))
+        for mark in marks:
+            rows = rows.where((F.col("source") != mark.source) | (F.col("batch") >= mark.before))
+        return rows
+
+    def _base(self, version: int | None) -> DataFrame:
+        return self._read(f"base/version={version}", self.schema) if version else self.spark.createDataFrame([], self.schema)
 
+    def read(self) -> DataFrame:
+        """The newest row of every key; an empty table before the first batch."""
+        version, marks = self._compacted()
+        return self._newest(self._base(version).unionByName(self._open_batches(marks).select(*self.schema.names)))
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a staging folder and read it back, cutting its lineage.
+    def compact(self, min_batches: int = 1) -> bool:
+        """Merge closed batches into a new base; returns whether there were ``min_batches`` of them.
 
-    The next batch overwrites the same folder, so staged data does not pile
-    up however long a stream runs.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+        The newest batch of each source stays out: a stream may still be writing
+        it, or write it again after a failure. All earlier ones are complete.
+        """
+        version, marks = self._compacted()
+        batches = self._open_batches(marks)
+        counts = batches.groupBy("source").agg(
+            F.max("batch").alias("before"), (F.count_distinct("batch") - 1).alias("closed")
+        ).collect()
+        if sum(row.closed for row in counts) < min_batches:
+            return False
+        before = {mark.source: mark.before for mark in marks} | {row.source: row.before for row in counts}
+        closed = F.lit(False)
+        for source, newest in before.items():
+            closed = closed | ((F.col("source") == source) & (F.col("batch") < newest))
+        new = time.time_ns()
+        self._newest(self._base(version).unionByName(batches.where(closed).select(*self.schema.names))).write.parquet(
+            f"{self.path}/base/version={new}"
+        )
+        self.spark.createDataFrame(list(before.items()), "source string, before long").coalesce(1).write.parquet(
+            f"{self.path}/compactions/version={new}"
+        )
+        return True
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None):
@@ -148,13 +138,11 @@ def state_partitions(spark: SparkSession, partitions: int | None):
     ``spark.sql.shuffle.partitions`` when it first starts (later restarts
     reuse the number stored in its checkpoint), and the query copies the
     session's settings when it starts, so the setting is changed only around
-    ``start()``. The default is the cluster's core count.
+    ``start()``. Without a number the session's setting holds.
     """
-    wanted = partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions or previous))
     try:
         yield
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-

@@ -4,12 +4,14 @@ arrival order, stops and restarts."""
 from __future__ import annotations
 
 import os
+import re
 import time
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from marketlens import schemas
 from marketlens.functions.scalar import TIMESTAMP_SHAPE
 from marketlens.plans import reports
 from marketlens.plans.prepared import Prepared
@@ -60,9 +62,13 @@ def test_order_state_survives_a_stop_and_restart(spark, orders_table, batch):
     rest = orders_table.slice(first.num_rows)
     _write_parts(first, source, 3)
     args = (spark, source, f"{work}/tables", f"{work}/checkpoint")
-    stream_orders.run_order_state_stream(*args, max_files_per_trigger=1)
+    stream_orders.run_order_stream(*args, max_files_per_trigger=1)
     _write_parts(rest, source, 2, start=3)
-    state = stream_orders.run_order_state_stream(*args, max_files_per_trigger=1)
+    state = stream_orders.run_order_stream(*args, max_files_per_trigger=1)
+    _check_order_state(state, batch)
+    sources = os.listdir(f"{state.exports.path}/batches")
+    assert len([name for name in sources if re.fullmatch("source=[0-9a-f-]{36}", name)]) == 1
+    assert state.exports.compact(min_batches=4)
     _check_order_state(state, batch)
     activity = batch.cleaned_orders.groupBy("customer_id").agg(
         {"order_id": "count", "order_purchase_timestamp": "max"}
@@ -74,37 +80,92 @@ def test_order_state_does_not_depend_on_arrival_order(spark, orders_table, batch
     work = scratch_dir("stream-")
     source = f"{work}/exports"
     _write_parts(orders_table, source, 4, reverse=True)
-    state = stream_orders.run_order_state_stream(
+    state = stream_orders.run_order_stream(
         spark, source, f"{work}/tables", f"{work}/checkpoint", max_files_per_trigger=1
     )
     _check_order_state(state, batch)
 
 
+def _tables(spark, rows):
+    tables = stream_orders.OrderTables(spark, f"{scratch_dir('stream-')}/tables")
+    tables.exports.append(_frame(spark, rows))
+    return tables
+
+
+def _frame(spark, rows):
+    return spark.createDataFrame(pd.DataFrame(rows, columns=schemas.PURCHASE_ORDERS.names), schemas.PURCHASE_ORDERS)
+
+
+def _newer(row, days=5, **changes):
+    """A later export of an order, made up for the test."""
+    return row | changes | {"exported_at": row["exported_at"] + pd.Timedelta(days=days)}
+
+
+def test_an_empty_table_has_no_orders(spark):
+    tables = stream_orders.OrderTables(spark, f"{scratch_dir('stream-')}/tables")
+    assert tables.current_orders().count() == 0
+    assert not tables.exports.compact()
+
+
 def test_a_replayed_batch_changes_nothing(spark, orders_table):
-    work = scratch_dir("stream-")
-    tables = stream_orders.OrderStateTables(spark, f"{work}/tables", buckets=8)
-    batch_df = spark.createDataFrame(orders_table.slice(0, 500).to_pandas())
-    tables.merge_batch(batch_df)
-    once = as_bag(tables.orders.read().collect())
-    tables.merge_batch(batch_df)
-    assert as_bag(tables.orders.read().collect()) == once
-    assert tables.orders.read().count() == batch_df.select("order_id").distinct().count()
+    rows = orders_table.slice(0, 500).to_pylist()
+    tables = _tables(spark, rows)
+    once = as_bag(tables.current_orders().collect())
+    tables.exports.append(_frame(spark, rows))
+    assert as_bag(tables.current_orders().collect()) == once
+    assert len(once) == len({row["order_id"] for row in rows})
+
+
+def test_a_batch_writes_only_its_own_rows(spark, orders_table):
+    tables = _tables(spark, orders_table.slice(0, 2000).to_pylist())
+    changed = list({r["order_id"]: r for r in orders_table.slice(0, 200).to_pylist()}.values())[:100]
+    tables.exports.append(_frame(spark, [_newer(r) for r in changed]), "stream", 0)
+    assert spark.read.parquet(f"{tables.exports.path}/batches/source=stream/batch=0").count() == 100
 
 
 def test_an_order_moving_out_of_cleaning_leaves_its_account(spark, orders_table):
-    # A newer export of an order with an unparseable purchase time, made up for the test.
-    work = scratch_dir("stream-")
-    tables = stream_orders.OrderStateTables(spark, f"{work}/tables", buckets=4)
     row = orders_table.slice(0, 1).to_pylist()[0]
-    tables.merge_batch(spark.createDataFrame(pd.DataFrame([row])))
+    tables = _tables(spark, [row])
     assert tables.account_activity().count() == 1
-    newer = dict(row, order_purchase_timestamp="31/12/2017 10:00", exported_at=row["exported_at"] + pd.Timedelta(days=30))
-    tables.merge_batch(spark.createDataFrame(pd.DataFrame([newer])))
+    tables.exports.append(_frame(spark, [_newer(row, order_purchase_timestamp="31/12/2017 10:00")]))
     assert tables.account_activity().count() == 0
     assert [r.reason for r in tables.quarantine().collect()] == ["unparseable_purchase_time"]
     assert tables.cleaned_orders().count() == 0
 
 
+def test_a_compaction_that_fails_midway_leaves_every_order_readable(spark, orders_table, monkeypatch):
+    rows = orders_table.slice(0, 60).to_pylist()
+    tables = _tables(spark, rows)
+    tables.exports.append(_frame(spark, [_newer(rows[0], order_status="first")]))
+    tables.exports.append(_frame(spark, [_newer(rows[1], order_status="second")]))
+    expected = as_bag(tables.current_orders().collect())
+
+    def stop(*_args, **_options):
+        raise RuntimeError("stopped before the new base was announced")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(RuntimeError):
+            tables.exports.compact()
+    assert as_bag(tables.current_orders().collect()) == expected
+    assert tables.exports.compact() and not tables.exports.compact()
+    assert as_bag(tables.current_orders().collect()) == expected
+
+
+def test_a_batch_written_again_after_a_compaction_is_complete(spark, orders_table):
+    rows = list({r["order_id"]: r for r in orders_table.slice(0, 60).to_pylist()}.values())
+    tables = _tables(spark, [])
+    tables.exports.append(_frame(spark, rows[:10]), "stream", 0)
+    tables.exports.append(_frame(spark, rows[10:15]), "stream", 1)
+    assert tables.exports.compact()
+    tables.exports.append(_frame(spark, rows[10:]), "stream", 1)
+    assert tables.current_orders().count() == len(rows)
+    tables.exports.append(_frame(spark, [_newer(rows[0])]), "stream started anew", 0)
+    assert tables.current_orders().where("order_id = '%s'" % rows[0]["order_id"]).first().exported_at == (
+        _newer(rows[0])["exported_at"]
+    )
+
+
 def test_monthly_counts_survive_a_restart(spark, sf001, orders_table):
     work = scratch_dir("stream-")
     source = f"{work}/exports"
@@ -125,9 +186,7 @@ def test_payment_streams_ignore_copies_arriving_later(spark, sf001, batch):
     _write_parts(payments.slice(0, 1500), source, 1, start=3)
     mix = stream_payments.run_payment_mix(spark, source, f"{work}/mix", f"{work}/ck-mix", max_files_per_trigger=1)
     assert as_bag(mix.collect()) == as_bag(reports.payment_mix(batch.cleaned_payments).collect())
-    places = stream_payments.store_order_places(
-        spark, stream_payments.order_places(batch.order_facts, batch.buyer_rows), f"{work}/places", buckets=8
-    )
+    places = stream_payments.order_places(batch.order_facts, batch.buyer_rows)
     sales = stream_payments.run_state_sales(
         spark, source, places, f"{work}/sales", f"{work}/ck-sales", max_files_per_trigger=1
     )
@@ -172,48 +231,16 @@ def test_watermarked_daily_counts_stay_within_their_bounds(spark, orders_table):
 
 
 def test_an_order_moving_to_another_account_counts_only_there(spark, orders_table):
-    # A newer export that reassigns an order to another account, made up for the test.
-    work = scratch_dir("stream-")
-    tables = stream_orders.OrderStateTables(spark, f"{work}/tables", buckets=4)
-    rows = [r for r in orders_table.slice(0, 50).to_pylist()]
-    tables.merge_batch(spark.createDataFrame(pd.DataFrame(rows)))
+    rows = orders_table.slice(0, 50).to_pylist()
+    tables = _tables(spark, rows)
     first = rows[0]
     before = {r.customer_id: r.orders for r in tables.account_activity().collect()}
-    moved = dict(first, customer_id="f" * 32, exported_at=first["exported_at"] + pd.Timedelta(days=5))
-    tables.merge_batch(spark.createDataFrame(pd.DataFrame([moved])))
+    tables.exports.append(_frame(spark, [_newer(first, customer_id="f" * 32)]))
     after = {r.customer_id: r.orders for r in tables.account_activity().collect()}
     assert after["f" * 32] == 1
     assert after.get(first["customer_id"], 0) == before[first["customer_id"]] - 1
 
 
-def test_a_batch_replayed_after_a_partial_failure_repairs_the_index(spark, orders_table):
-    # A batch that failed after moving the account index but before the order state, made up for the test.
-    work = scratch_dir("stream-")
-    tables = stream_orders.OrderStateTables(spark, f"{work}/tables", buckets=4)
-    rows = orders_table.slice(0, 50).to_pylist()
-    tables.merge_batch(spark.createDataFrame(pd.DataFrame(rows)))
-    moved = dict(rows[1], customer_id="e" * 32, exported_at=rows[1]["exported_at"] + pd.Timedelta(days=5))
-    batch = spark.createDataFrame(pd.DataFrame([moved]))
-    original = tables.orders.overwrite_buckets
-    tables.orders.overwrite_buckets = lambda df: (_ for _ in ()).throw(RuntimeError("lost executor"))
-    with pytest.raises(RuntimeError):
-        tables.merge_batch(batch)
-    tables.orders.overwrite_buckets = original
-    tables.merge_batch(batch)
-    index = {r.order_id: r.customer_id for r in tables.account_orders.read().where("customer_id IS NOT NULL").collect()}
-    state = {r.order_id: r.customer_id for r in tables.cleaned_orders().collect()}
-    assert index == state and index[rows[1]["order_id"]] == "e" * 32
-
-
-def test_a_table_cannot_be_reopened_with_another_bucket_count(spark, orders_table):
-    work = scratch_dir("stream-")
-    tables = stream_orders.OrderStateTables(spark, f"{work}/tables", buckets=4)
-    tables.merge_batch(spark.createDataFrame(orders_table.slice(0, 20).to_pandas()), track_activity=False)
-    assert stream_orders.OrderStateTables(spark, f"{work}/tables").orders.buckets == 4
-    with pytest.raises(ValueError, match="4 buckets"):
-        stream_orders.OrderStateTables(spark, f"{work}/tables", buckets=8)
-
-
 def test_stream_jobs_resume_in_their_work_folder(spark, sf001):
     from marketlens import jobs
 
