@@ -9,6 +9,7 @@ checkpoint folder (see :mod:`marketlens.session`), and return the stored table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.operators import quality
 from marketlens.operators.relational import item_facts as join_item_facts
 from marketlens.operators.relational import payment_facts as join_payment_facts
-from marketlens.plans import customers, dashboard, models, pipeline, reports
+from marketlens.plans import customers, dashboard, models, orders, pipeline, reports
 from marketlens.plans.prepared import Prepared
 from marketlens.session import run_folder
 from marketlens.sources.files import write_table
@@ -80,16 +81,26 @@ def rejected_orders(spark: SparkSession, root: str, out_dir: str | None = None)
     return spark.read.parquet(paths["rejected_orders"])
 
 
+def _stored_facts(spark: SparkSession, p: Prepared, name: str) -> tuple:
+    """Order facts and buyer rows, written and read back.
+
+    A join on stored tables can be split where one account holds a large share
+    of the orders; a join on the aggregates that derive them can not.
+    """
+    out = _out(spark, None, name)
+    return _store(spark, p.order_facts, f"{out}/orders"), _store(spark, p.buyer_rows, f"{out}/buyers")
+
+
 def item_facts(spark: SparkSession, root: str) -> DataFrame:
     """Order lines of cleaned orders of known buyers, with order and place attributes."""
     p = _prep(spark, root)
-    return join_item_facts(p.order_lines, p.order_facts, p.buyer_rows)
+    return join_item_facts(p.order_lines, *_stored_facts(spark, p, "item-facts"))
 
 
 def payment_facts(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned payments of cleaned orders of known buyers, with order and place attributes."""
     p = _prep(spark, root)
-    return join_payment_facts(p.cleaned_payments, p.order_facts, p.buyer_rows)
+    return join_payment_facts(p.cleaned_payments, *_stored_facts(spark, p, "payment-facts"))
 
 
 # --- reports -------------------------------------------------------------------------
@@ -279,6 +290,41 @@ def freight_by_state(spark: SparkSession, root: str) -> DataFrame:
     return reports.freight_by_state(p.order_facts, p.order_lines, p.buyer_rows)
 
 
+def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What was paid for each cleaned order against what its items and freight cost."""
+    p = _prep(spark, root)
+    return orders.order_payment_reconciliation(p.order_facts, p.cleaned_payments, p.order_lines)
+
+
+def order_category_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and item sales per product category and purchase month, with English names."""
+    p = _prep(spark, root)
+    return orders.order_category_trends(
+        p.order_facts, p.order_lines, load_table(spark, root, "products"), load_table(spark, root, "category_names")
+    )
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's new customers who buy again in later months."""
+    p = _prep(spark, root)
+    return orders.customer_cohort_retention(p.order_facts, p.buyer_rows)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products bought in the same order, with their lift over chance."""
+    p = _prep(spark, root)
+    out = _out(spark, None, "baskets")
+    baskets = _store(spark, orders.baskets(p.order_facts, p.raw.order_lines), f"{out}/baskets")
+    counts = _store(spark, orders.orders_per_product(baskets), f"{out}/products")
+    return orders.products_bought_together(baskets, counts)
+
+
+def seller_dispatch_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how late each seller hands items to the carrier."""
+    p = _prep(spark, root)
+    return orders.seller_dispatch_punctuality(p.cleaned_orders, p.order_lines)
+
+
 # --- customers and RFM -------------------------------------------------------------
 
 
@@ -426,6 +472,22 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
     return models.classification_report(_predictions(spark, root).where(F.col("is_test")), LABEL)
 
 
+def repeat_purchase_scores(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """How likely each earlier customer is to buy again in the target year.
+
+    Stored with a report of precision, recall and accuracy on the test persons,
+    counting a score of at least 0.5 as a repeat purchase.
+    """
+    p = _prep(spark, root)
+    out = _out(spark, out_dir, "repeat-purchases")
+    history = models.repeat_purchase_history(p.order_facts, p.cleaned_payments, p.buyer_rows, p.config)
+    history = _store(spark, history, f"{out}/history")
+    scores = _store(spark, models.repeat_purchase_scores(history, p.config), f"{out}/scores")
+    tested = scores.where("is_test").withColumn("prediction", (F.col("score") >= 0.5).cast("int"))
+    write_table(models.classification_report(tested, f"bought_{p.config.target_year}"), f"{out}/report")
+    return scores
+
+
 def state_month_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Seeded split of each state's months into training and test months."""
     return models.state_month_holdout_split(_trends(spark, root))
@@ -459,6 +521,12 @@ def export_duplicates_report(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
+def raw_data_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values, distinct values and outliers in every column of the raw tables."""
+    names = ("buyers", "purchase_orders", "order_payments", "order_lines")
+    return quality.raw_data_profile({name: load_table(spark, root, name) for name in names})
+
+
 def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How orders move between statuses from one export to the next."""
     return quality.order_status_transitions(_prep(spark, root).raw.purchase_orders)
@@ -472,20 +540,38 @@ def full_batch_run(spark: SparkSession, root: str, out_dir: str | None = None) -
     return pipeline.full_batch_run(spark, _prep(spark, root), _out(spark, out_dir, "batch"))
 
 
-def dashboard_refresh(
-    spark: SparkSession, root: str, state: str | None = None, out_dir: str | None = None
-) -> DataFrame:
-    """Run the batch job, reload its stored tables and rebuild every panel dataset.
+def _stored_panels(spark: SparkSession, root: str, state: str | None, out_dir: str | None) -> dict:
+    """Write each dashboard panel as its own table and return them as stored.
 
-    Returns one row per panel with its row count.
+    Reuses the cleaned and result tables below ``out_dir``; the batch job, with
+    its model fits, runs only where one of them is missing.
     """
     out = _out(spark, out_dir, "dashboard")
-    pipeline.full_batch_run(spark, _prep(spark, root), out)
-    panels = dashboard.refresh_dashboard(spark, out, state)
-    counts = [(name, df.count()) for name, df in panels.items()]
+    try:
+        panels = dashboard.refresh_dashboard(spark, out, state)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        pipeline.full_batch_run(spark, _prep(spark, root), out)
+        panels = dashboard.refresh_dashboard(spark, out, state)
+    return {name: _store(spark, df, f"{out}/panels/{name}") for name, df in panels.items()}
+
+
+def dashboard_refresh(
+    spark: SparkSession, root: str, state: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Rebuild every panel table below ``out_dir/panels``; returns their names and row counts."""
+    counts = [(name, df.count()) for name, df in _stored_panels(spark, root, state, out_dir).items()]
     return spark.createDataFrame(counts, "panel string, rows long")
 
 
+def dashboard_panels(
+    spark: SparkSession, root: str, state: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The figures of every dashboard panel, for all states or one chosen state."""
+    return dashboard.panel_figures(_stored_panels(spark, root, state, out_dir))
+
+
 # --- streams ---------------------------------------------------------------------------
 # Each stream job consumes every export file available below ``root`` and stops.
 # Its tables and stream checkpoint live in ``work_dir``; run the job again with
@@ -543,7 +629,7 @@ def stream_state_sales(spark: SparkSession, root: str, work_dir: str | None = No
     """Running payment sales per buyer state over the payment stream."""
     tables, checkpoint = _stream_folders(spark, "stream-state-sales", work_dir)
     p = _prep(spark, root)
-    places = _store(spark, stream_payments.order_places(p.order_facts, p.buyer_rows), f"{tables}/order_places")
+    places = _store(spark, stream_payments.order_places(*_stored_facts(spark, p, "order-places")), f"{tables}/order_places")
     return stream_payments.run_state_sales(
         spark, table_path(root, "order_payments"), places, f"{tables}/state_sales", checkpoint
     )

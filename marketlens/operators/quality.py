@@ -113,3 +113,61 @@ def order_status_transitions(purchase_orders: DataFrame) -> DataFrame:
             F.col("to_status").asc_nulls_last(),
         )
     )
+
+
+# Texts that count as a missing value, as common data-frame readers take them.
+MISSING_TEXTS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+    "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+MEASURES = ("payment_installments", "payment_value", "price", "freight_value")
+
+
+def raw_data_profile(tables: dict) -> DataFrame:
+    """Rows, missing and distinct values of every column, and outliers of the measures.
+
+    ``tables`` maps names to raw tables. Each is reduced to how often every value
+    occurs before anything else happens. Quartiles are values of the column;
+    finding them holds the different amounts of one measure in one task, which
+    are bounded by the range of prices in cents.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    columns = spark.createDataFrame(
+        [(name, column) for name, df in tables.items() for column in df.columns], "table_name string, column_name string"
+    )
+    texts = []
+    for name, df in tables.items():
+        # Adding 0 turns a negative zero into the usual one.
+        plain = [(F.col(c) + 0 if kind == "double" else F.col(c)).cast("string").alias(c) for c, kind in df.dtypes]
+        texts.append(df.select(plain).unpivot([], df.columns, "column_name", "value").withColumn("table_name", F.lit(name)))
+    key = ["table_name", "column_name"]
+    missing = F.col("value").isNull() | F.col("value").isin(*MISSING_TEXTS)
+    counts = reduce(DataFrame.unionByName, texts).groupBy(*key, "value").agg(F.count(F.lit(1)).alias("n"))
+    summary = counts.groupBy(*key).agg(
+        F.sum("n").alias("rows"), F.sum(F.when(missing, F.col("n"))).alias("missing"), F.count_if(~missing).alias("distinct_values")
+    )
+    amounts = counts.where(F.col("column_name").isin(*MEASURES) & ~missing).withColumn(
+        "amount", F.col("value").cast("double").cast("decimal(38,10)")
+    )
+    upto = Window.partitionBy(*key).orderBy("amount")
+    quartiles = (
+        amounts.withColumn("upto", F.sum("n").over(upto)).withColumn("all", F.sum("n").over(Window.partitionBy(*key)))
+        .groupBy(*key)
+        .agg(
+            F.min(F.when(F.col("upto") * 4 >= F.col("all"), F.col("amount"))).alias("lower"),
+            F.min(F.when(F.col("upto") * 4 >= F.col("all") * 3, F.col("amount"))).alias("upper"),
+        )
+        .withColumn("reach", (F.col("upper") - F.col("lower")) * F.lit("1.5").cast("decimal(2,1)"))
+    )
+    outside = (F.col("amount") < F.col("lower") - F.col("reach")) | (F.col("amount") > F.col("upper") + F.col("reach"))
+    outliers = amounts.join(quartiles, key).groupBy(*key, "lower", "upper").agg(
+        F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("outliers")
+    )
+    is_measure = F.col("column_name").isin(*MEASURES)
+    return columns.join(summary, key, "left").join(outliers, key, "left").select(
+        *key,
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "missing", "distinct_values")],
+        F.col("lower").cast("double").alias("lower_quartile"),
+        F.col("upper").cast("double").alias("upper_quartile"),
+        F.when(is_measure, F.coalesce("outliers", F.lit(0)).cast("long")).alias("outliers"),
+    )

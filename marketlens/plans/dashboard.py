@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,9 +91,45 @@ def refresh_dashboard(spark, results_dir: str, state: str | None = None,
         "cluster_profile": models.cluster_profile(clusters),
         "segment_distribution": customers.segment_distribution(rfm),
         "segment_profile": customers.segment_profile(rfm),
-        "region_sales": regional,
+        "region_sales" if state is None else "region_sales_for_state": regional,
         "distinct_states": reports.distinct_states(buyers),
         "ranked_state_trends": ranked_state_trends(trends),
         "top_state_sales_trends": top_state_sales_trends(trends),
         "most_active_state_trends": most_active_state_trends(trends),
     }
+
+
+# Figures shown as rows: panel, the column naming the row (if any), and the figures.
+FIGURES = {
+    "kpi_summary": (None, ("total_orders", "total_sales", "total_customers")),
+    "monthly_order_counts": (None, ("order_count",)),
+    "cluster_profile": ("cluster", ("customers", "avg_order_count", "avg_total_spent")),
+    "cluster_distribution": ("cluster", ("customers",)),
+    "segment_profile": ("customer_segment", ("customers", "avg_recency", "avg_frequency", "avg_monetary")),
+    "segment_distribution": ("customer_segment", ("customers",)),
+    "region_sales": ("customer_state", ("sales",)),
+    "region_sales_for_state": ("customer_state", ("sales",)),
+    "payment_mix": ("payment_type", ("cnt",)),
+    "ranked_state_trends": ("customer_state", ("total_sales", "state_rank")),
+    "top_state_sales_trends": ("customer_state", ("total_sales",)),
+}
+
+
+def panel_figures(panels: dict) -> DataFrame:
+    """The figures of all panels in one table: a row per panel, item, month and measure."""
+    parts = []
+    for name, (item, measures) in FIGURES.items():
+        if name not in panels:
+            continue
+        df = panels[name]
+        month = F.lit(None)
+        if "period" in df.columns:
+            month = F.format_string("%04d-%02d", "year", "month")
+        elif "month" in df.columns:
+            month = F.col("month")
+        rows = df.where(F.col(item).isNotNull()) if item else df
+        parts.append(rows.select(
+            F.lit(name).alias("panel"), (F.col(item) if item else F.lit(None)).cast("string").alias("item"),
+            month.cast("string").alias("month"), *[F.col(m).cast(MONEY_SUM).alias(m) for m in measures],
+        ).unpivot(["panel", "item", "month"], list(measures), "measure", "value"))
+    return reduce(DataFrame.unionByName, parts)

@@ -18,13 +18,15 @@ import math
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.functions.scalar import rounded_mean
-from marketlens.operators.relational import keep_groups_min_size
+from marketlens.operators.relational import keep_groups_min_size, order_payment_totals
+from marketlens.schemas import MONEY_SUM
 
 HASH_BUCKETS = 1_000_000
 
@@ -52,17 +54,6 @@ def standardize(df: DataFrame, cols, prefix: str = "z_") -> DataFrame:
     return df.withColumns(out)
 
 
-def training_partitions(df: DataFrame) -> DataFrame:
-    """Spread model input evenly over the cluster's cores before it is cached.
-
-    Iterative fits pass over the cached input once per round, so its
-    partitioning - one task per core - matters more than one extra shuffle
-    of the narrow feature rows; it also stops a session's shuffle setting
-    from leaving the input in far too many or too few partitions.
-    """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
-
 def standardized_features(features: DataFrame) -> DataFrame:
     """Z-scores of each account's joined order count and total paid."""
     return standardize(features, ["order_count", "total_spent"]).select(
@@ -80,9 +71,9 @@ def user_segmentation(features: DataFrame, config: AnalysisConfig = DEFAULT_CONF
     paid of the members.
     """
     z = standardize(features, ["order_count", "total_spent"])
-    points = training_partitions(VectorAssembler(
+    points = VectorAssembler(
         inputCols=["z_order_count", "z_total_spent"], outputCol="features"
-    ).transform(z)).persist()
+    ).transform(z).persist()
     try:
         model = KMeans(
             k=config.clusters,
@@ -184,7 +175,7 @@ def purchase_prediction(
     data = features.join(split, "customer_id", "inner").withColumn(
         label, (F.col("last_purchase_year") == F.lit(config.target_year)).cast(T.IntegerType())
     )
-    assembled = training_partitions(with_feature_vector(data)).persist()
+    assembled = with_feature_vector(data).persist()
     try:
         model = fit_purchase_model(assembled.where(~F.col("is_test")), label)
         scored = model.transform(assembled).select(
@@ -197,6 +188,57 @@ def purchase_prediction(
     return scored
 
 
+def repeat_purchase_history(
+    orders: DataFrame, payments: DataFrame, buyers: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Per person who bought before the target year: orders, spending and days since the last one.
+
+    The label ``bought_<year>`` says whether the person bought again from that
+    year on; nothing else looks past its start. A person may own several accounts.
+    """
+    start = F.lit(f"{config.target_year}-01-01 00:00:00").cast(T.TimestampNTZType())
+    bought = F.col("order_purchase_timestamp")
+    per_account = orders.join(order_payment_totals(payments), "order_id", "left").groupBy("customer_id").agg(
+        F.count_if(bought < start).alias("orders"),
+        F.sum(F.when(bought < start, F.col("paid"))).alias("spent"),
+        F.max(F.when(bought < start, bought)).alias("last"),
+        F.max((bought >= start).cast("int")).alias("again"),
+    )
+    return (
+        per_account.join(buyers.select("customer_id", "customer_unique_id"), "customer_id")
+        .groupBy("customer_unique_id")
+        .agg(
+            F.sum("orders").alias("orders_before"),
+            F.coalesce(F.sum("spent"), F.lit(0)).cast(MONEY_SUM).alias("spent_before"),
+            F.timestamp_diff("DAY", F.max("last"), start).cast("int").alias("days_since_last"),
+            F.max("again").alias(f"bought_{config.target_year}"),
+        )
+        .where("orders_before > 0")
+    )
+
+
+def repeat_purchase_scores(history: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Probability that each person buys again, fitted on about four fifths of the persons.
+
+    Logistic regression on the logarithms of the three figures. Without a
+    training row there is nothing to fit and every score is 0.
+    """
+    label, figures = f"bought_{config.target_year}", ["orders_before", "spent_before", "days_since_last"]
+    split = holdout_split(history, "customer_unique_id", config.test_fraction, config.seed)
+    logs = {f"log_{c}": F.log1p(F.col(c).cast("double")) for c in figures}
+    rows = VectorAssembler(inputCols=list(logs), outputCol="features").transform(split.withColumns(logs))
+    train = rows.where(~F.col("is_test")).select("features", F.col(label).cast("double").alias("label")).persist()
+    try:
+        if train.isEmpty():
+            scored = rows.withColumn("score", F.lit(0.0))
+        else:
+            model = LogisticRegression(family="binomial", maxIter=200).fit(train)
+            scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+    finally:
+        train.unpersist()
+    return scored.select("customer_unique_id", *figures, label, "is_test", "score")
+
+
 def with_feature_vector(df: DataFrame) -> DataFrame:
     """Assemble the two unscaled classifier features into ``features``."""
     return VectorAssembler(inputCols=["order_count", "total_spent_d"], outputCol="features").transform(

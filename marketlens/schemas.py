@@ -58,22 +58,28 @@ STATE_POPULATION = T.StructType([
     T.StructField("population", T.LongType()),
 ])
 
+PRODUCTS = T.StructType([
+    T.StructField("product_id", T.StringType()),
+    T.StructField("product_category_name", T.StringType()),
+])
+
+CATEGORY_NAMES = T.StructType([
+    T.StructField("product_category_name", T.StringType()),
+    T.StructField("product_category_name_english", T.StringType()),
+])
+
 RAW_TABLES = {
     "buyers": BUYERS,
     "purchase_orders": PURCHASE_ORDERS,
     "order_payments": ORDER_PAYMENTS,
     "order_lines": ORDER_LINES,
     "state_population": STATE_POPULATION,
+    "products": PRODUCTS,
+    "category_names": CATEGORY_NAMES,
 }
 
 # Columns the jobs read from each table; other columns pass through untouched.
-REQUIRED_COLUMNS = {
-    "buyers": ("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"),
-    "purchase_orders": ("order_id", "customer_id", "order_status", "order_purchase_timestamp"),
-    "order_payments": ("order_id", "payment_type", "payment_installments", "payment_value"),
-    "order_lines": ("order_id", "product_id", "price"),
-    "state_population": ("state", "population"),
-}
+REQUIRED_COLUMNS = {name: tuple(schema.names) for name, schema in RAW_TABLES.items()}
 
 # Money is handled as exact cents.
 MONEY = T.DecimalType(18, 2)

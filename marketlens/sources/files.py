@@ -73,14 +73,6 @@ RESULT_TABLES = (
 )
 
 
-def load_results(spark: SparkSession, root: str, cache: bool = True, names=RESULT_TABLES) -> dict:
-    """Reload stored cleaned and result tables by name for reuse by several panels.
-
-    With ``cache`` each table is persisted (memory, spilling to disk) the
-    first time a panel reads it, since most panels read the same few tables.
-    """
-    tables = {}
-    for name in names:
-        df = spark.read.parquet(f"{root.rstrip('/')}/{name}")
-        tables[name] = df.persist() if cache else df
-    return tables
+def load_results(spark: SparkSession, root: str, names=RESULT_TABLES) -> dict:
+    """Reload stored cleaned and result tables by name."""
+    return {name: spark.read.parquet(f"{root.rstrip('/')}/{name}") for name in names}

@@ -15,7 +15,9 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("buyers", "purchase_orders", "order_payments", "order_lines", "state_population")
+RAW_TABLES = (
+    "buyers", "purchase_orders", "order_payments", "order_lines", "state_population", "products", "category_names",
+)
 
 
 @pytest.fixture(scope="session")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from marketlens import jobs
 from marketlens.plans import pipeline
-from marketlens.plans.dashboard import refresh_dashboard
 from marketlens.plans.prepared import Prepared
 from tests.conftest import as_bag, scratch_dir
 
 
-def test_batch_run_writes_every_table_and_feeds_the_dashboard(spark, sf0001):
+def test_batch_run_writes_every_table_and_feeds_the_dashboard(spark, sf0001, monkeypatch):
     p = Prepared.load(spark, sf0001)
     out = scratch_dir("batch-")
     manifest = {r.table_name: r.rows for r in pipeline.full_batch_run(spark, p, out).collect()}
@@ -18,11 +18,22 @@ def test_batch_run_writes_every_table_and_feeds_the_dashboard(spark, sf0001):
         assert name in manifest
     assert manifest["cleaned_orders"] == p.cleaned_orders.count()
     assert manifest["cleaned_customers"] == manifest["user_clusters"] == manifest["rfm_analysis"]
-    panels = refresh_dashboard(spark, out)
-    assert panels["kpi_summary"].first().total_orders == manifest["cleaned_orders"]
-    assert sum(r.customers for r in panels["segment_distribution"].collect()) == manifest["rfm_analysis"]
-    chosen = refresh_dashboard(spark, out, state="SP")["region_sales"].collect()
-    assert [r.customer_state for r in chosen] == ["SP"]
+
+    def run_again(*_args):
+        raise AssertionError("the stored tables were not used")
+
+    monkeypatch.setattr(pipeline, "full_batch_run", run_again)
+    panels = {r.panel: r.rows for r in jobs.dashboard_refresh(spark, sf0001, out_dir=out).collect()}
+    assert panels["kpi_summary"] == 1 and panels["cluster_distribution"] == 3
+    figures = jobs.dashboard_panels(spark, sf0001, "SP", out).collect()
+    found = {(f.panel, f.item, f.month, f.measure): f.value for f in figures}
+    assert len(found) == len(figures)
+    assert found["kpi_summary", None, None, "total_orders"] == manifest["cleaned_orders"]
+    assert sum(v for k, v in found.items() if k[0] == "segment_distribution") == manifest["rfm_analysis"]
+    assert sum(v for k, v in found.items() if k[0] == "monthly_order_counts") == manifest["cleaned_orders"]
+    assert [k[1] for k in found if k[0].startswith("region_sales")] == ["SP"]
+    trends = {(r.customer_state, f"{r.year}-{r.month:02d}"): r.total_sales for r in jobs.ranked_state_trends(spark, sf0001).collect()}
+    assert {k[1:3]: v for k, v in found.items() if k[0] == "ranked_state_trends" and k[3] == "total_sales"} == trends
 
 
 def test_clean_and_export_overwrites_on_a_rerun(spark, sf0001):
@@ -48,6 +59,4 @@ def test_command_line_runs_one_job(spark, sf0001):
 
     out = scratch_dir("cli-") + "/spend"
     assert main(["job", "spend_by_state", "--root", sf0001, "--out", out]) == 0
-    from marketlens import jobs
-
     assert as_bag(spark.read.parquet(out).collect()) == as_bag(jobs.spend_by_state(spark, sf0001).collect())
