@@ -37,20 +37,22 @@ class Encoder:
         self._limit = cached_words // 2
         self._words: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}  # the words before, from which those still in use return
-        (self._newline,) = self._ids(["\n"])[0]
+        pieces = self._tokenizer.get_vocab()
+        self._after_space = np.zeros(max(pieces.values()) + 1, bool)
+        self._after_space[[i for piece, i in pieces.items() if piece.startswith("\u0120")]] = True  # a space, as spelt there
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
         """Cache the ids of ``words``, each with the space before it."""
-        plain = [w for w in words if "\n" not in w and not w[-1].isspace()]
+        plain = [w for w in words if " " not in w and not w[-1].isspace()]
         if plain:
-            ids = np.asarray(self._ids([" " + "\n ".join(plain)])[0], "<u4")
-            raw, at = ids.tobytes(), 0
-            for word, cut in zip(plain, [*(np.flatnonzero(ids == self._newline) * 4).tolist(), len(raw)]):
-                self._words[word] = raw[at:cut]
-                at = cut + 4
+            # Encoded in one text, every word begins at an id that holds a space.
+            ids = np.asarray(self._ids([" " + " ".join(plain)])[0], "<u4")
+            cuts = [*(np.flatnonzero(self._after_space[ids]) * 4).tolist(), ids.nbytes]
+            raw = ids.tobytes()
+            self._words.update((word, raw[a:b]) for word, a, b in zip(plain, cuts[:-1], cuts[1:], strict=True))
         rest = list(words.difference(plain))
         for word, ids in zip(rest, self._ids([" " + w for w in rest])):
             self._words[word] = np.asarray(ids, "<u4").tobytes()
