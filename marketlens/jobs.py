@@ -77,8 +77,7 @@ def clean_and_export(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def rejected_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Current orders that cleaning drops, with the reason, stored next to the cleaned tables."""
-    paths = pipeline.clean_and_export(_prep(spark, root), _out(spark, out_dir, "clean-and-export"))
-    return spark.read.parquet(paths["rejected_orders"])
+    return _store(spark, _prep(spark, root).rejected_orders, f"{_out(spark, out_dir, 'clean-and-export')}/rejected_orders")
 
 
 def _stored_facts(spark: SparkSession, p: Prepared, name: str) -> tuple:
@@ -418,13 +417,18 @@ def approx_monetary_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # --- models --------------------------------------------------------------------------
 
 
+def _stored_features(spark: SparkSession, root: str) -> DataFrame:
+    """Customer features, written first: z-scores read them once for the statistics and once for the rows."""
+    return _store(spark, customer_features(spark, root), f"{_out(spark, None, 'features')}/customer_features")
+
+
 def standardized_features(spark: SparkSession, root: str) -> DataFrame:
     """Z-scores of joined order count and total paid, the clustering feature space."""
-    return models.standardized_features(customer_features(spark, root))
+    return models.standardized_features(_stored_features(spark, root))
 
 
 def _clusters(spark: SparkSession, root: str) -> DataFrame:
-    return models.user_segmentation(customer_features(spark, root), DEFAULT_CONFIG)
+    return models.user_segmentation(_stored_features(spark, root), DEFAULT_CONFIG)
 
 
 def user_segmentation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

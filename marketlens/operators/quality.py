@@ -30,12 +30,13 @@ def integrity_offenders(
 ) -> dict:
     """The offending rows (or keys) of each referential check, as anti-joins.
 
-    ``orders`` are the current orders; payments and lines are distinct rows.
-    Parent key sets are de-duplicated before the anti-join so each side is
-    unique on the join key.
+    ``orders`` are the current orders, as a stored table; payments and lines are
+    distinct rows. Orders meet the buyer rows as stored, repeated ones included:
+    Spark can then split the task of an account that holds many orders. Keys that
+    repeat without bound on the right of a join are reduced first.
     """
-    buyer_ids = buyers.select("customer_id").distinct()
-    order_ids = orders.select("order_id").distinct()
+    buyer_ids = buyers.select("customer_id")
+    order_ids = orders.select("order_id")
     ordering_ids = orders.select("customer_id").distinct()
     paid_ids = payments.select("order_id").distinct()
     lined_ids = lines.select("order_id").distinct()
@@ -43,7 +44,7 @@ def integrity_offenders(
         "orders_without_buyer": orders.join(buyer_ids, "customer_id", "left_anti"),
         "payments_without_order": payments.join(order_ids, "order_id", "left_anti"),
         "lines_without_order": lines.join(order_ids, "order_id", "left_anti"),
-        "buyers_without_order": buyer_ids.join(ordering_ids, "customer_id", "left_anti"),
+        "buyers_without_order": buyer_ids.distinct().join(ordering_ids, "customer_id", "left_anti"),
         "orders_without_payment": orders.join(paid_ids, "order_id", "left_anti"),
         "orders_without_line": orders.join(lined_ids, "order_id", "left_anti"),
     }

@@ -61,18 +61,20 @@ def customer_features(buyers: DataFrame, orders: DataFrame, payments: DataFrame)
     )
 
 
-def rfm_metrics(features: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+def rfm_metrics(features: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG, keep=()) -> DataFrame:
     """Recency (whole days to ``as_of``, rounded down), frequency and monetary value.
 
     Accounts without orders get recency 0, as if they had just bought; their
     last purchase date stays null. With ``config.distinct_orders`` frequency
-    counts distinct orders instead of joined payment rows.
+    counts distinct orders instead of joined payment rows. Place columns and
+    those named in ``keep`` pass through.
     """
     frequency = "distinct_orders" if config.distinct_orders else "order_count"
     extra = [c for c in features.columns if c in PLACE_COLUMNS]
     return features.select(
         "customer_id",
         *extra,
+        *keep,
         F.col("last_purchase").alias("last_purchase_date"),
         F.col(frequency).cast(T.LongType()).alias("frequency"),
         F.col("total_spent").alias("monetary"),
@@ -106,9 +108,9 @@ def rfm_scores(metrics: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> D
     )
 
 
-def rfm_analysis(features: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+def rfm_analysis(features: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG, keep=()) -> DataFrame:
     """Metrics, scores and value segment per account, in one projection."""
-    scored = rfm_scores(rfm_metrics(features, config), config)
+    scored = rfm_scores(rfm_metrics(features, config, keep), config)
     return scored.withColumn(
         "customer_segment", threshold_label("rfm_score", config.segment_thresholds, config.default_segment)
     )
@@ -158,12 +160,11 @@ def segment_by_state(rfm_with_place: DataFrame) -> DataFrame:
 
 def customer_360(features_with_place: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """One wide row per account: place, purchase features, RFM and the target-year label."""
-    rfm = rfm_analysis(features_with_place, config)
-    joined = features_with_place.join(
-        rfm.select("customer_id", "recency", "rfm_score", "customer_segment"), "customer_id", "inner"
+    rfm = rfm_analysis(
+        features_with_place, config, keep=("order_count", "total_spent", "last_purchase", "last_purchase_year")
     )
     label = f"purchased_{config.target_year}"
-    return joined.select(
+    return rfm.select(
         "customer_id", "customer_unique_id", "customer_city", "customer_state",
         "order_count", "total_spent", "last_purchase", "last_purchase_year",
         "recency", "rfm_score", "customer_segment",

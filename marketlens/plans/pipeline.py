@@ -23,45 +23,44 @@ CLEANED_TABLES = ("cleaned_orders", "cleaned_customers", "cleaned_payments", "cl
 def clean_and_export(prepared: Prepared, out_dir: str, fmt: str = "parquet") -> dict:
     """Write the four cleaned tables and the order quarantine below ``out_dir``.
 
-    A rerun overwrites all of them. Returns table name to path.
+    A rerun overwrites all of them. Returns table name to path. The exports are
+    reduced to current orders once, for the cleaned and the rejected ones.
     """
-    out = out_dir.rstrip("/")
     tables = {
         "cleaned_orders": prepared.cleaned_orders,
+        "rejected_orders": prepared.rejected_orders,
         "cleaned_customers": prepared.buyer_rows,
         "cleaned_payments": prepared.cleaned_payments,
         "cleaned_order_items": prepared.order_lines,
-        "rejected_orders": prepared.rejected_orders,
     }
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{out}/{name}"
-        write_table(df, paths[name], fmt)
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
+    prepared.current_orders.persist()
+    try:
+        for name, df in tables.items():
+            write_table(df, paths[name], fmt)
+    finally:
+        prepared.current_orders.unpersist()
     return paths
 
 
 def write_quarantine(prepared: Prepared, out_dir: str) -> dict:
     """Write the offending rows of each referential check to ``out_dir/<check>``.
 
-    Four of the six checks read the current orders, so they are reduced from
-    the exports once and cached (spilling to disk) for the six writes.
+    All six checks read the current orders, which are therefore stored first, in
+    ``out_dir/current_orders``.
     """
-    current = prepared.current_orders.persist()
-    try:
-        offenders = quality.integrity_offenders(
-            prepared.raw.buyers, current, prepared.raw.order_payments.dropDuplicates(),
-            prepared.raw.order_lines.dropDuplicates(),
-        )
-        paths = {}
-        for name, df in offenders.items():
-            paths[name] = f"{out_dir.rstrip('/')}/{name}"
-            write_table(df, paths[name])
-    finally:
-        current.unpersist()
+    out = out_dir.rstrip("/")
+    write_table(prepared.current_orders, f"{out}/current_orders")
+    offenders = quality.integrity_offenders(
+        prepared.raw.buyers, prepared.spark.read.parquet(f"{out}/current_orders"),
+        prepared.raw.order_payments.dropDuplicates(), prepared.raw.order_lines.dropDuplicates(),
+    )
+    paths = {name: f"{out}/{name}" for name in offenders}
+    for name, df in offenders.items():
+        write_table(df, paths[name])
     return paths
 
 
-
 class StoredTables:
     """Cleaned tables read back from a clean-and-export folder."""
 

@@ -19,6 +19,7 @@ from marketlens.operators.relational import (
     account_payment_totals,
     join_population,
     money_sum,
+    order_item_totals,
     order_payment_totals,
     share_of_total,
     top_k,
@@ -266,19 +267,18 @@ def state_scorecard(
     """One row per buyer state: accounts, cleaned orders, payment and item sales,
     population and item sales per million residents.
 
-    Every measure is first reduced to one row per account, then all of them
-    are joined on the account id and summed by state in one aggregation.
+    Payments and lines are summed per order and joined to one pass over the
+    orders, which is then reduced to one row per account before the buyers join.
     """
-    order_counts = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
-    paid = account_payment_totals(orders, payments).select("customer_id", "paid")
-    sold = account_item_totals(orders, lines).select("customer_id", "item_sales")
     per_account = (
-        buyers.select("customer_id", "customer_state")
-        .join(order_counts, "customer_id", "left")
-        .join(paid, "customer_id", "left")
-        .join(sold, "customer_id", "left")
+        orders.select("order_id", "customer_id")
+        .join(order_payment_totals(payments), "order_id", "left")
+        .join(order_item_totals(lines), "order_id", "left")
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("paid").alias("paid"), F.sum("item_sales").alias("item_sales"))
     )
-    per_state = per_account.groupBy("customer_state").agg(
+    placed = buyers.select("customer_id", "customer_state").join(per_account, "customer_id", "left")
+    per_state = placed.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.coalesce(F.sum("orders"), F.lit(0)).cast(T.LongType()).alias("orders"),
         F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY_SUM).alias("payment_sales"),
