@@ -138,6 +138,10 @@ def test_a_hot_account_is_split_over_several_tasks(spark):
         facts = relational.item_facts(*[spark.read.parquet(f"{out}/{name}") for name in ("lines", "placed", "people")])
         assert len(facts.collect()) == n
         assert "skew=true" in facts._jdf.queryExecution().executedPlan().toString()
+        people, placed = spark.read.parquet(f"{out}/people"), spark.read.parquet(f"{out}/placed")
+        orphans = quality.integrity_offenders(people.where("customer_id <> '1'"), placed, lines, lines)["orders_without_buyer"]
+        assert [r.order_id for r in orphans.collect()] == ["1"]
+        assert "skew=true" in orphans._jdf.queryExecution().executedPlan().toString()
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
