@@ -1,17 +1,18 @@
 """Benchmark passages in training documents, also where they were edited.
 
-Two passes over the documents. The first counts in how many documents each word
-n-gram of the benchmark occurs. The rare ones become seeds. The second pass
-looks for seeds, cuts a window around each place where a passage would lie, and
-aligns passage and window word by word (Smith-Waterman), so replaced, missing
-and added words cost little. All of that happens where the document is read:
-no text is shuffled, and a passage found in a third of all documents is only
-more of the same local work.
+Every word n-gram of a passage is a seed, however many documents hold it: where
+one edited version was copied often, its frequent n-grams are all that is left
+of the passage. Around each place where a seed puts the passage, a window is cut
+from the document. If the window holds enough of the passage's words at all,
+both are aligned word by word (Smith-Waterman), so replaced, missing and added
+words cost little. All of that happens where the document is read: no text is
+shuffled, and a passage found in a third of all documents is only more of the
+same local work.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,17 +59,6 @@ class Passages:
             for at, gram in enumerate(grams(words, n)):
                 self.places[gram].append((item, at))
 
-    def keep_rare(self, found_in: dict[Gram, int], common: float) -> None:
-        """Keep the rarer half of each passage's n-grams, and all found in at most ``common`` documents."""
-        kept: dict[Gram, list[tuple[int, int]]] = defaultdict(list)
-        for item, words in enumerate(self.words):
-            counts = [found_in.get(gram, 0) for gram in grams(words, self.n)]
-            limit = max(common, float(np.median(counts))) if counts else 0
-            for at, gram in enumerate(grams(words, self.n)):
-                if counts[at] <= limit:
-                    kept[gram].append((item, at))
-        self.places = dict(kept)
-
     def search(self, text: str | None, least: float) -> Iterator[tuple[object, float, int, int]]:
         """(item, score, first word, word after the last) of the best copy of each passage in ``text``."""
         words = plain_words(text)
@@ -83,9 +73,14 @@ class Passages:
             passage = self.words[item]
             code = {word: i for i, word in enumerate(dict.fromkeys(passage))}
             wanted, best = np.array([code[w] for w in passage]), (0, 0, 0)
+            available = np.bincount(wanted, minlength=len(code) + 1)
             for start in sorted(places):
                 low, high = max(0, start - len(passage) // 2), start + 2 * len(passage) + 2
-                window = np.array([code.get(w, -1) for w in words[low:high]])
+                window = np.array([code.get(w, len(code)) for w in words[low:high]])
+                # no alignment scores more than the number of words that both have
+                most = int(np.minimum(np.bincount(window, minlength=len(code) + 1), available).sum())
+                if most <= best[0] or most / len(passage) < least:
+                    continue
                 score, end = align(wanted, window)
                 if score > best[0]:
                     length = align(wanted[::-1], window[:end][::-1])[1]
@@ -96,8 +91,8 @@ class Passages:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, n: int = 3, least_score: float = 0.5,
-               common: float = 1e-4, block_bytes: int = 16 << 20, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+               block_bytes: int = 16 << 20, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
+               item_text_col: str = "text") -> DataFrame:
     """Documents that hold a benchmark passage, one row per document row and passage.
 
     Returns doc_id, item_id, score, first_word and end_word. The score is the
@@ -109,33 +104,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, n: int = 3, least_score
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"))
-    total, n_docs = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0, docs.count()
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        leaks = _search_block(docs, Passages([tuple(r) for r in rows], n), least_score, common * n_docs,
+        leaks = _search_block(docs, Passages([tuple(r) for r in rows], n), least_score,
                               items.schema["item_id"].dataType.simpleString())
         found = leaks if found is None else found.unionByName(leaks)
     return found
 
 
-def _search_block(docs: DataFrame, passages: Passages, least: float, common: float, item_type: str) -> DataFrame:
-    every = list(passages.places)
-    number = {gram: i for i, gram in enumerate(every)}
-    n, known = passages.n, frozenset(every)
-
-    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[Gram] = Counter()
-        for part in (p for whole in parts for p in pieces(whole)):
-            for text in part.column(0).to_pylist():
-                seen.update(known.intersection(grams(plain_words(text), n)))
-        if seen:
-            yield pa.RecordBatch.from_pydict({"gram": pa.array([number[g] for g in seen], pa.int64()),
-                                              "docs": pa.array(list(seen.values()), pa.int64())})
-
-    counts = docs.select("text").mapInArrow(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs"))
-    passages.keep_rare({every[r.gram]: r.docs for r in counts.collect()}, common)
+def _search_block(docs: DataFrame, passages: Passages, least: float, item_type: str) -> DataFrame:
     doc_type = docs.schema["doc_id"].dataType.simpleString()
 
     def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
