@@ -49,14 +49,54 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
+def toxic_together(terms: list[np.ndarray], labels: np.ndarray, *, buckets: int, least_docs: int = 8,
+                   error: float = 0.05) -> np.ndarray:
+    """For each hashed term, whether a pair with some other term is toxic more often than either of the two.
+
+    All pairs that share ``least_docs`` toxic rows are tested. The bound on the
+    binomial tail (Chernoff) is held against ``error`` divided by the number of
+    pairs, so chance hardly ever lets a pair through.
+    """
+    toxic = np.bincount(np.concatenate([*terms, np.empty(0, np.int64)]),
+                        np.repeat(labels, [len(t) for t in terms]), buckets)
+    seen = np.bincount(np.concatenate([*terms, np.empty(0, np.int64)]), minlength=buckets)
+    used = np.flatnonzero(toxic >= least_docs)
+    place, m, found = np.full(buckets, -1), len(used), np.zeros(buckets, bool)
+    place[used] = np.arange(m)
+    rate = (toxic[used] + 0.5) / (seen[used] + 1)
+    rows = [p[p >= 0] for p in (place[t] for t in terms)]
+    flat, doc = np.concatenate([*rows, np.empty(0, np.int64)]), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    doc = doc[np.lexsort((-labels[doc], flat))]  # by term, its toxic rows first
+    ends = np.cumsum(seen[used])
+    for a in range(m):
+        begin, middle = ends[a] - seen[used[a]], ends[a] - seen[used[a]] + int(toxic[used[a]])
+        both = np.bincount(np.concatenate([rows[i] for i in doc[begin:middle]]), minlength=m)
+        alone = np.maximum(rate, rate[a])
+        # pairs that would not pass even if all their rows were toxic need no further count
+        need = np.log(m * m / error)
+        other = np.flatnonzero((both >= least_docs) & (-both * np.log(alone) >= need))
+        other = other[other > a]
+        if len(other):
+            harmless = np.bincount(np.concatenate([np.empty(0, np.int64), *(rows[i] for i in doc[middle:ends[a]])]),
+                                   minlength=m)[other]
+            both, alone = both[other], alone[other]
+            share = both / (both + harmless)
+            surprise = both * np.log(share / alone) + harmless * np.log(np.maximum(1 - share, 1e-12) / (1 - alone))
+            other = other[(share > alone) & (surprise >= need)]
+            found[used[other]] = True
+            found[used[a]] |= len(other) > 0
+    return found
+
+
 def fit(terms: list[np.ndarray], labels: np.ndarray, *, buckets: int, factors: int = 4, least_docs: int = 8,
         least_z: float = 4.0, steps: int = 500, rate: float = 0.05, sparse: float = 2e-5,
         seed: int = 7) -> FactorizationMachine:
     """Fit by gradient descent (Adam) on the log loss, with a penalty that sets weights without use to 0.
 
-    Terms in fewer than ``least_docs`` rows are left out, and so are those whose
-    frequency differs between the labels by less than ``least_z`` standard errors:
-    in long texts the chance weights of thousands of words would add up.
+    Terms in fewer than ``least_docs`` rows are left out. Of the others, those are
+    used whose frequency differs between the labels by ``least_z`` standard errors,
+    and those that are toxic together with another term, however harmless alone.
+    In long texts the chance weights of thousands of other words would add up.
     """
     n, k = len(labels), factors
     flat = np.concatenate([*terms, np.empty(0, np.int64)])
@@ -64,7 +104,8 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, *, buckets: int, factors: i
     seen, toxic = np.bincount(flat, minlength=buckets), np.bincount(flat, labels[doc], buckets)
     share = (labels.sum() + 1) / (n + 2)
     apart = np.abs(toxic - seen * share) / np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
-    used = np.flatnonzero((seen >= least_docs) & (apart >= least_z))
+    together = toxic_together(terms, labels, buckets=buckets, least_docs=least_docs)
+    used = np.flatnonzero((seen >= least_docs) & ((apart >= least_z) | together))
     place = np.full(buckets, -1)
     place[used] = np.arange(len(used))
     here = place[flat] >= 0
