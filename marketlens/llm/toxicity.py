@@ -136,21 +136,23 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, *, buckets: int, factors: i
 
 def train(labelled: DataFrame, *, text_col: str = "text", label_col: str = "toxic", buckets: int = 1 << 18,
           most_rows: int = 20_000, **parameters) -> FactorizationMachine:
-    """Fit a machine on at most ``most_rows`` rows with a label, chosen by the hash of their text.
+    """Fit a machine on at most ``most_rows`` different texts with a label, chosen by their hash.
 
-    Rows with a null label are left out. Without any labelled row, every text scores 0.5.
+    Rows with a null label or text are left out. Copies of a text count once, with
+    the label that most of them have. Without any labelled text, every text scores 0.5.
     """
     def to_terms(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for whole in parts for p in pieces(whole)):
             terms = pa.array([hashed_terms(t, buckets).astype("<i4").tobytes() for t in part.column(0).to_pylist()])
             yield pa.RecordBatch.from_arrays([terms, part.column(1)], names=["terms", "label"])
 
-    labelled = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")) \
-        .where("label IS NOT NULL")
-    share = 0.97 * most_rows / max(labelled.count(), 1)
+    labelled = labelled.select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"),
+                               F.col(label_col).cast("int").alias("label")).where("label IS NOT NULL AND text IS NOT NULL")
+    share = 0.97 * most_rows / max(labelled.select("key").distinct().count(), 1)
     if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = labelled.mapInArrow(to_terms, "terms binary, label int").limit(most_rows).collect()
+        labelled = labelled.where(F.pmod("key", F.lit(1_000_000)) < int(share * 1_000_000))
+    texts = labelled.groupBy("key").agg(F.any_value("text").alias("text"), F.round(F.avg("label")).cast("int").alias("label"))
+    rows = texts.select("text", "label").mapInArrow(to_terms, "terms binary, label int").limit(most_rows).collect()
     terms = [np.frombuffer(r.terms, "<i4").astype(np.int64) for r in rows]
     return fit(terms, np.array([r.label for r in rows], float), buckets=buckets, **parameters)
 
