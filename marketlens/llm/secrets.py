@@ -49,13 +49,14 @@ Query = None | str | tuple
 
 def trigram_query(pattern: str) -> Query:
     """Which trigrams, in lower case, every text that matches ``pattern`` must hold."""
-    strings, query = _required(re._parser.parse(pattern), {""})
+    strings, query, _ = _required(re._parser.parse(pattern))
     return _both(query, _any_of(strings))
 
 
-def _required(tree, strings: set[str], most: int = 32) -> tuple[set[str], Query]:
-    """Extend the known ``strings`` that end at this point; what no longer can be extended becomes a query."""
-    query: Query = None
+def _required(tree, most: int = 32) -> tuple[set[str], Query, bool]:
+    """The known strings that end a part of the expression, a query for what lies before them, and whether
+    the strings are all of it."""
+    strings, query, whole = {""}, None, True
     for op, value in tree:
         name = str(op)
         if name == "LITERAL":
@@ -82,21 +83,16 @@ def _required(tree, strings: set[str], most: int = 32) -> tuple[set[str], Query]
                 query = _both(query, _both(inner, _any_of(known or {""})))
         if options is None or len(strings) * len(options) > most:
             query = _both(query, _any_of(strings))
-            strings = {""} if options is None else options
-            if options is None:
-                strings = {""}
+            strings, whole = {""} if options is None else options, False
         else:
             strings = {a + b for a, b in product(strings, options)}
-    return strings, query
+    return strings, query, whole
 
 
 def _alone(tree) -> tuple[set[str] | None, Query]:
     """All strings of a part of the expression if they are few and fixed, else None and its query."""
-    fixed = all(str(op) in ("LITERAL", "SUBPATTERN", "BRANCH", "MAX_REPEAT") or
-                str(op) == "IN" and all(str(o) == "LITERAL" for o, _ in value) for op, value in tree) \
-        and not any(str(op) == "MAX_REPEAT" and value[:2] != (0, 1) for op, value in tree)
-    strings, query = _required(tree, {""})
-    return (strings, None) if fixed and query is None else (None, _both(query, _any_of(strings)))
+    strings, query, whole = _required(tree)
+    return (strings, None) if whole else (None, _both(query, _any_of(strings)))
 
 
 def _any_of(strings: set[str]) -> Query:
