@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (decontamination, line_runs, packing, piece_counts, quality, secrets, simhash, token_store,
-                            toxicity, warc)
+from marketlens.llm import (decontamination, fill_middle, line_runs, minhash, packing, piece_counts, quality, secrets,
+                            simhash, spelling, token_store, toxicity, warc)
 from marketlens.llm.storage import Scratch
 
 
@@ -100,3 +100,23 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(spell(basic).cast("binary"), 256).alias("base_sha256"), spell(F.col("secrets")).alias("spans"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents that share most of their word pairs; the first document of each group is kept."""
+    found = minhash.near_duplicates(table(spark, root, "documents"), Scratch(spark, "minhash"), words=2, percent=80)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def fill_in_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrange documents for training to fill in the middle, and restore them to prove that nothing is lost."""
+    texts = fill_middle.restore_texts(fill_middle.fill_in_middle(table(spark, root, "documents")))
+    digest = lambda name: F.sha2(F.col(name).cast("binary"), 256)
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        digest("output").alias("output_sha256"), digest("restored").alias("restored_sha256"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent words of all documents and their variants, with typing errors added at a known rate."""
+    words = spelling.drop_letters(spelling.running_words(table(spark, root, "documents")), every=199)
+    return spelling.group_variants(spelling.vocabulary(words), Scratch(spark, "spelling"))
