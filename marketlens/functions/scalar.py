@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 # Text timestamps are accepted only in exactly this shape.
 TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_LENGTH = 19
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -29,7 +30,9 @@ def parse_timestamp(c) -> Column:
     ``T``-separated, tokens such as ``NA`` or impossible calendar times such
     as ``2018-02-30`` - becomes null instead of failing the job.
     """
-    text = trim_white_space(c)
+    text = _col(c)
+    # Only text longer than the accepted shape can hold it after trimming.
+    text = F.when(F.length(text) > TIMESTAMP_LENGTH, trim_white_space(text)).otherwise(text)
     return F.when(text.rlike(TIMESTAMP_SHAPE), text.try_cast(T.TimestampNTZType()))
 
 

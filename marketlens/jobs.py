@@ -453,9 +453,8 @@ def customer_holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, root: str) -> DataFrame:
-    p = _prep(spark, root)
-    features = customers.customer_features(p.buyer_rows, p.order_facts, p.cleaned_payments)
-    return models.purchase_prediction(features, models.customer_holdout_split(p.buyer_rows, p.config), p.config)
+    features = _stored_features(spark, root)  # read by the fit and again by the predictions
+    return models.purchase_prediction(features, models.customer_holdout_split(features, DEFAULT_CONFIG), DEFAULT_CONFIG)
 
 
 LABEL = f"purchased_{DEFAULT_CONFIG.target_year}"
@@ -466,9 +465,7 @@ def purchase_prediction(spark: SparkSession, root: str, out_dir: str | None = No
     out = _out(spark, out_dir, "predictions")
     scored = _predictions(spark, root)
     write_table(models.classification_report(scored.where(F.col("is_test")), LABEL), f"{out}/classification_report")
-    stored = _store(spark, scored.drop("is_test"), f"{out}/purchase_predictions")
-    scored.unpersist()
-    return stored
+    return _store(spark, scored.drop("is_test"), f"{out}/purchase_predictions")
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:

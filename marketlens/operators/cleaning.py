@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.scalar import trim_white_space
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
-from marketlens.functions.scalar import add_calendar_columns, parse_timestamp
+from marketlens.functions.scalar import add_calendar_columns, parse_timestamp, trim_white_space
 from marketlens.schemas import MONEY, TIME_COLUMNS
 
 CALENDAR_COLUMNS = ("year", "month", "day", "hour", "weekday")
@@ -110,11 +109,9 @@ def rejection_reason(raw_purchase, parsed_purchase, config: AnalysisConfig = DEF
     """Why cleaning drops an order, or null when it is kept."""
     blank = raw_purchase.isNull() | (trim_white_space(raw_purchase.cast("string")) == "")
     in_range = parsed_purchase.between(_ntz(config.start), _ntz(config.end))
-    return (
-        F.when(blank, F.lit(MISSING_PURCHASE_TIME))
-        .when(parsed_purchase.isNull(), F.lit(UNPARSEABLE_PURCHASE_TIME))
-        .when(~in_range, F.lit(OUT_OF_RANGE))
-    )
+    return F.when(
+        parsed_purchase.isNull(), F.when(blank, F.lit(MISSING_PURCHASE_TIME)).otherwise(F.lit(UNPARSEABLE_PURCHASE_TIME))
+    ).when(~in_range, F.lit(OUT_OF_RANGE))
 
 
 def classify_orders(current: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:

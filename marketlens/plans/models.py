@@ -71,35 +71,22 @@ def user_segmentation(features: DataFrame, config: AnalysisConfig = DEFAULT_CONF
     paid of the members.
     """
     z = standardize(features, ["order_count", "total_spent"])
-    points = VectorAssembler(
-        inputCols=["z_order_count", "z_total_spent"], outputCol="features"
-    ).transform(z).persist()
-    try:
-        model = KMeans(
-            k=config.clusters,
-            seed=config.seed,
-            maxIter=config.kmeans_max_iter,
-            tol=0.0,
-            initMode="k-means||",
-            featuresCol="features",
-            predictionCol="raw_cluster",
-        ).fit(points)
-        assigned = model.transform(points).select(
-            "customer_id", "order_count", "total_spent", "raw_cluster"
-        ).persist()
-        assigned.count()
-    finally:
-        points.unpersist()
-    # Renumber by mean spend: a tiny aggregate over at most k rows.
-    ranks = assigned.groupBy("raw_cluster").agg(
-        F.avg(F.col("total_spent").cast("double")).alias("mean_spent")
-    ).withColumn(
-        "cluster",
-        (F.row_number().over(Window.orderBy("mean_spent", "raw_cluster")) - 1).cast(T.IntegerType()),
-    )
-    return assigned.join(F.broadcast(ranks.select("raw_cluster", "cluster")), "raw_cluster").select(
-        "customer_id", "order_count", "total_spent", "cluster"
-    )
+    points = VectorAssembler(inputCols=["z_order_count", "z_total_spent"], outputCol="features").transform(z)
+    model = KMeans(
+        k=config.clusters,
+        seed=config.seed,
+        maxIter=config.kmeans_max_iter,
+        tol=0.0,
+        initMode="k-means||",
+        featuresCol="features",
+        predictionCol="raw_cluster",
+    ).fit(points)
+    assigned = model.transform(points)
+    # Renumber by mean spend: one row per cluster reaches the driver.
+    means = assigned.groupBy("raw_cluster").agg(F.avg(F.col("total_spent").cast("double")).alias("mean_spent")).collect()
+    order = [row.raw_cluster for row in sorted(means, key=lambda row: (row.mean_spent, row.raw_cluster))]
+    cluster = F.array_position(F.array(*map(F.lit, order)), F.col("raw_cluster")) - 1
+    return assigned.select("customer_id", "order_count", "total_spent", cluster.cast(T.IntegerType()).alias("cluster"))
 
 
 def cluster_distribution(clusters: DataFrame) -> DataFrame:
@@ -175,17 +162,12 @@ def purchase_prediction(
     data = features.join(split, "customer_id", "inner").withColumn(
         label, (F.col("last_purchase_year") == F.lit(config.target_year)).cast(T.IntegerType())
     )
-    assembled = with_feature_vector(data).persist()
-    try:
-        model = fit_purchase_model(assembled.where(~F.col("is_test")), label)
-        scored = model.transform(assembled).select(
-            "customer_id", "order_count", "total_spent", "last_purchase_year", label,
-            F.col("prediction").cast(T.IntegerType()).alias("prediction"), "is_test",
-        ).persist()
-        scored.count()
-    finally:
-        assembled.unpersist()
-    return scored
+    assembled = with_feature_vector(data)
+    model = fit_purchase_model(assembled.where(~F.col("is_test")), label)
+    return model.transform(assembled).select(
+        "customer_id", "order_count", "total_spent", "last_purchase_year", label,
+        F.col("prediction").cast(T.IntegerType()).alias("prediction"), "is_test",
+    )
 
 
 def repeat_purchase_history(
@@ -257,7 +239,7 @@ def fit_purchase_model(train: DataFrame, label: str):
         standardization=False,
         fitIntercept=True,
         maxIter=1000,
-        tol=1e-12,
+        tol=1e-7,
         threshold=0.5,
     ).fit(train.withColumn(label, F.col(label).cast("double")))
 

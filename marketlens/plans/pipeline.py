@@ -123,7 +123,6 @@ def full_batch_run(spark: SparkSession, prepared: Prepared, out_dir: str) -> Dat
     )
     month_split = models.state_month_holdout_split(trends, config)
     write_table(models.sales_trend_prediction(trends, month_split), f"{out}/trend_fits")
-    predictions.unpersist()
 
     names = [*CLEANED_TABLES, "rejected_orders", "customer_features", "sales_trends", *results,
              "user_clusters", "purchase_predictions", "classification_report", "trend_fits"]
