@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
-from marketlens.operators import quality
+from marketlens.operators import cleaning, quality
 from marketlens.operators.relational import item_facts as join_item_facts
 from marketlens.operators.relational import payment_facts as join_payment_facts
 from marketlens.plans import customers, dashboard, models, orders, pipeline, reports
@@ -25,6 +25,7 @@ from marketlens.sources.files import write_table
 from marketlens.sources.tables import load_table, table_path
 from marketlens.streaming import orders as stream_orders
 from marketlens.streaming import payments as stream_payments
+from marketlens.streaming.tables import read_written
 
 
 def _prep(spark: SparkSession, root: str, config: AnalysisConfig = DEFAULT_CONFIG) -> Prepared:
@@ -45,17 +46,33 @@ def _store(spark: SparkSession, df: DataFrame, path: str, order=None) -> DataFra
 # --- cleaning ----------------------------------------------------------------------
 
 
+def _stored_exports(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Add the order exports below ``root`` to the table of all exports below ``out``, and return that table."""
+    path = f"{out}/exports"
+    exports = spark.read.schema(schemas.PURCHASE_ORDERS).parquet(table_path(root, "purchase_orders"))
+    stored = read_written(spark, path, schemas.PURCHASE_ORDERS)
+    orders.unseen_exports(exports, stored).write.mode("append").parquet(path)
+    return spark.read.schema(schemas.PURCHASE_ORDERS).parquet(path)
+
+
 def current_orders_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Merge the order exports into the current-orders table; the latest export of each order wins.
 
-    Exports are read with the declared schema and merged by order id, so
-    running the job again over the same exports leaves the table unchanged,
-    and merging further exports later continues it.
+    Running the job again over the same exports leaves the table unchanged, and
+    running it over further exports later continues it.
     """
-    tables = stream_orders.OrderTables(spark, _out(spark, out_dir, "current-orders"))
-    exports = spark.read.schema(schemas.PURCHASE_ORDERS).parquet(table_path(root, "purchase_orders"))
-    tables.exports.append(exports)
-    return tables.current_orders()
+    out = _out(spark, out_dir, "current-orders")
+    return _store(spark, cleaning.current_orders(_stored_exports(spark, root, out)), f"{out}/current_orders")
+
+
+def order_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every exported state of every order with the period it was valid, for reports as of any past moment.
+
+    Later batches of exports are added by running the job again with the same
+    ``out_dir``; they may be older than those already there.
+    """
+    out = _out(spark, out_dir, "order-history")
+    return _store(spark, orders.order_history(_stored_exports(spark, root, out)), f"{out}/order_history")
 
 
 def buyer_dimension(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens import schemas
 from marketlens.functions.scalar import month_index, trim_white_space
 from marketlens.operators.relational import money_sum, order_payment_totals
 from marketlens.schemas import MONEY_SUM
@@ -13,6 +14,32 @@ from marketlens.schemas import MONEY_SUM
 MICROS_PER_HOUR = 3_600_000_000
 
 
+def unseen_exports(exports: DataFrame, stored: DataFrame) -> DataFrame:
+    """The exports that ``stored`` does not hold yet, so that a batch can be loaded again without harm."""
+    return exports.join(stored, ["order_id", "exported_at"], "left_anti")
+
+
+def order_history(exports: DataFrame) -> DataFrame:
+    """Every state in which an order was exported, with the period in which it was valid.
+
+    Exports in a row that differ in nothing but their time are one version. All
+    exports of one order meet in one task, which are few.
+    """
+    state = [c for c in schemas.PURCHASE_ORDERS.names if c not in ("order_id", "exported_at")]
+    in_time = Window.partitionBy("order_id").orderBy("exported_at")
+    before = F.lag(F.struct(*state)).over(in_time)
+    starts = exports.withColumn("new_state", ~F.struct(*state).eqNullSafe(before)).where("new_state")
+    valid_to = F.lead("exported_at").over(in_time)
+    return starts.select(
+        "order_id",
+        F.row_number().over(in_time).alias("version"),
+        F.col("exported_at").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        *state,
+    )
+
+
 def order_payment_reconciliation(orders: DataFrame, payments: DataFrame, lines: DataFrame) -> DataFrame:
     """What was paid for each order against the price and freight of its lines.
 

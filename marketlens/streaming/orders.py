@@ -1,18 +1,18 @@
 """Streaming jobs over order exports.
 
-Order exports arrive as files. One merged table keeps the latest export of every
-order as raw text. The cleaned orders, the quarantine and the activity of each
-account are derived from it when read, by the same rules as in the batch jobs, so
-an order whose newer export fails cleaning or names another account is right
-everywhere at once.
-
-Stream progress lives in the query's checkpoint folder; a batch that is replayed
-after a stop replaces its own rows, so no row is lost or doubled.
+Order exports arrive as files. The stream appends them as they are to a Parquet
+table, and each run ends by writing the current orders: the latest export of
+every order, as raw text. The cleaned orders, the quarantine and the activity of
+each account are derived from those when read, by the same rules as in the batch
+jobs, so an order whose newer export fails cleaning or names another account is
+right everywhere at once.
+
+Stream progress lives in the query's checkpoint folder; Spark's file sink takes a
+batch that is replayed after a stop only once.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,20 +21,28 @@ from marketlens import schemas
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.functions.scalar import month_label, parse_timestamp
 from marketlens.operators import cleaning
-from marketlens.streaming.tables import MergedTable, state_partitions, stream_source
+from marketlens.sources.files import write_table
+from marketlens.streaming.tables import read_written, state_partitions, stream_source
 
 
 class OrderTables:
-    """The current orders below one folder, and the tables derived from them."""
+    """The exports and current orders below one folder, and the tables derived from them."""
 
     def __init__(self, spark: SparkSession, folder: str, config: AnalysisConfig = DEFAULT_CONFIG):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
         self.config = config
-        self.exports = MergedTable(
-            spark, f"{folder.rstrip('/')}/orders", schemas.PURCHASE_ORDERS, "order_id", "exported_at"
-        )
+
+    def exports(self) -> DataFrame:
+        """Every export taken in so far."""
+        return read_written(self.spark, f"{self.folder}/exports", schemas.PURCHASE_ORDERS)
+
+    def refresh(self) -> None:
+        """Write the current orders anew from all exports."""
+        write_table(cleaning.current_orders(self.exports()), f"{self.folder}/current_orders")
 
     def current_orders(self) -> DataFrame:
-        return self.exports.read()
+        return read_written(self.spark, f"{self.folder}/current_orders", schemas.PURCHASE_ORDERS)
 
     def cleaned_orders(self) -> DataFrame:
         return cleaning.clean_orders(self.current_orders(), self.config)
@@ -56,30 +64,23 @@ def run_order_stream(
     checkpoint: str,
     config: AnalysisConfig = DEFAULT_CONFIG,
     max_files_per_trigger: int | None = None,
-    compact_after: int = 100,
 ) -> OrderTables:
     """Consume every available order export file, then stop; returns the tables.
 
     Run it again on the same folders after new files arrive, or after a stop,
-    to continue where it left off. Once ``compact_after`` batches have piled up,
-    the run ends by merging them into a new base.
+    to continue where it left off.
     """
     tables = OrderTables(spark, folder, config)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # The id in the checkpoint: a stream started anew numbers its batches from 0 again.
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        tables.exports.append(batch, stream_id, batch_id)
-
     query = (
         stream_source(spark, source, schemas.PURCHASE_ORDERS, max_files_per_trigger)
-        .writeStream.foreachBatch(write)
+        .writeStream.format("parquet")
+        .option("path", f"{tables.folder}/exports")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    tables.exports.compact(compact_after)
+    tables.refresh()
     return tables
 
 
@@ -189,11 +190,7 @@ def run_daily_orders_watermarked(
 
 def closed_days(spark: SparkSession, out: str) -> DataFrame:
     """The days the watermarked stream has closed so far (none before its first batch)."""
-    schema = "purchase_day date, order_count bigint, batch int"
-    try:
-        closed = spark.read.schema(schema).parquet(f"{out}/closed")
-    except AnalysisException:
-        closed = spark.createDataFrame([], schema)
+    closed = read_written(spark, f"{out}/closed", "purchase_day date, order_count bigint, batch int")
     return closed.select("purchase_day", "order_count")
 
 

@@ -9,7 +9,6 @@ sales join each batch to a stored order-to-state table and keep per-batch sums.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from marketlens import schemas
 from marketlens.operators.cleaning import clean_payments
 from marketlens.operators.relational import share_of_total
 from marketlens.schemas import MONEY_SUM
-from marketlens.streaming.tables import state_partitions, stream_source
+from marketlens.streaming.tables import read_written, state_partitions, stream_source
 
 
 def _clean_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -101,11 +100,7 @@ def run_state_sales(
 
 
 def state_sales_table(spark: SparkSession, out: str) -> DataFrame:
-    schema = "customer_state string, gml_state decimal(38,2), batch long"
-    try:
-        sums = spark.read.schema(schema).parquet(f"{out}/batches")
-    except AnalysisException:
-        sums = spark.createDataFrame([], schema)
+    sums = read_written(spark, f"{out}/batches", "customer_state string, gml_state decimal(38,2), batch long")
     return (
         sums.groupBy("customer_state")
         .agg(F.sum("gml_state").cast(MONEY_SUM).alias("gml_state"))

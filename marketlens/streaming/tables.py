@@ -1,118 +1,25 @@
-"""Parquet tables that streaming jobs merge rows into, and helpers to start streams.
-
-Plain Parquet has no MERGE. Instead of rewriting files, each micro-batch appends
-its rows to a folder of its own and readers keep the newest row of every key, so
-a batch costs what it holds, whatever the size of the table. Compaction merges
-closed batches into a new base now and then.
-"""
+"""Helpers to start streams and to read the tables that they write."""
 
 from __future__ import annotations
 
 import os
-import time
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.operators.cleaning import latest_per_key
 from marketlens.session import is_local_path, local_path
 
-LOADS = "loads"
-
-
-class MergedTable:
-    """The newest row of every key over a base and the batches appended since.
-
-    Folders below ``path``:
-
-    - ``batches/source=<name>/batch=<id>``: one appended batch. A batch that is
-      written again after a failure replaces only itself.
-    - ``base/version=<n>``: the merged rows of one compaction.
-    - ``compactions/version=<n>``: written once that base is complete. Says, per
-      source, before which batch the base holds everything.
-
-    Readers follow the latest entry of ``compactions``, so a compaction that
-    stops midway changes nothing. Superseded folders are left in place for
-    readers still using them; expire them by the storage's own rules.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, version: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self.version = version
-
-    def _read(self, folder: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows.select(*self.schema.names), [self.key], self.version)
-
-    def append(self, rows: DataFrame, source: str = LOADS, batch_id: int | None = None) -> None:
-        """Add a batch, reduced to the newest row of each key.
-
-        Streams name themselves and their batch; other loads are numbered by time.
-        """
-        batch = time.time_ns() if batch_id is None else batch_id
-        self._newest(rows).write.mode("overwrite").parquet(f"{self.path}/batches/source={source}/batch={batch}")
-
-    def _compacted(self) -> tuple:
-        """The current base's version (None before the first) and its (source, before) marks."""
-        marks = self._read("compactions", T.StructType.fromDDL("source string, before long, version long"))
-        latest = marks.agg(F.max("version")).first()[0]
-        return latest, marks.where(F.col("version") == F.lit(latest)).collect() if latest else []
-
-    def _open_batches(self, marks: list) -> DataFrame:
-        """Rows of the batches that the base does not hold, with their source and batch."""
-        rows = self._read("batches", T.StructType([
-            *self.schema.fields, T.StructField("source", T.StringType()), T.StructField("batch", T.LongType()),
-        ]))
-        for mark in marks:
-            rows = rows.where((F.col("source") != mark.source) | (F.col("batch") >= mark.before))
-        return rows
-
-    def _base(self, version: int | None) -> DataFrame:
-        return self._read(f"base/version={version}", self.schema) if version else self.spark.createDataFrame([], self.schema)
-
-    def read(self) -> DataFrame:
-        """The newest row of every key; an empty table before the first batch."""
-        version, marks = self._compacted()
-        return self._newest(self._base(version).unionByName(self._open_batches(marks).select(*self.schema.names)))
-
-    def compact(self, min_batches: int = 1) -> bool:
-        """Merge closed batches into a new base; returns whether there were ``min_batches`` of them.
-
-        The newest batch of each source stays out: a stream may still be writing
-        it, or write it again after a failure. All earlier ones are complete.
-        """
-        version, marks = self._compacted()
-        batches = self._open_batches(marks)
-        counts = batches.groupBy("source").agg(
-            F.max("batch").alias("before"), (F.count_distinct("batch") - 1).alias("closed")
-        ).collect()
-        if sum(row.closed for row in counts) < min_batches:
-            return False
-        before = {mark.source: mark.before for mark in marks} | {row.source: row.before for row in counts}
-        closed = F.lit(False)
-        for source, newest in before.items():
-            closed = closed | ((F.col("source") == source) & (F.col("batch") < newest))
-        new = time.time_ns()
-        self._newest(self._base(version).unionByName(batches.where(closed).select(*self.schema.names))).write.parquet(
-            f"{self.path}/base/version={new}"
-        )
-        self.spark.createDataFrame(list(before.items()), "source string, before long").coalesce(1).write.parquet(
-            f"{self.path}/compactions/version={new}"
-        )
-        return True
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet table that a stream or an earlier run writes; empty before its first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None):

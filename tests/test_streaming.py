@@ -4,7 +4,6 @@ arrival order, stops and restarts."""
 from __future__ import annotations
 
 import os
-import re
 import time
 
 import pandas as pd
@@ -66,10 +65,7 @@ def test_order_state_survives_a_stop_and_restart(spark, orders_table, batch):
     _write_parts(rest, source, 2, start=3)
     state = stream_orders.run_order_stream(*args, max_files_per_trigger=1)
     _check_order_state(state, batch)
-    sources = os.listdir(f"{state.exports.path}/batches")
-    assert len([name for name in sources if re.fullmatch("source=[0-9a-f-]{36}", name)]) == 1
-    assert state.exports.compact(min_batches=4)
-    _check_order_state(state, batch)
+    assert state.exports().count() == orders_table.num_rows
     activity = batch.cleaned_orders.groupBy("customer_id").agg(
         {"order_id": "count", "order_purchase_timestamp": "max"}
     ).select("customer_id", "count(order_id)", "max(order_purchase_timestamp)")
@@ -86,14 +82,20 @@ def test_order_state_does_not_depend_on_arrival_order(spark, orders_table, batch
     _check_order_state(state, batch)
 
 
-def _tables(spark, rows):
-    tables = stream_orders.OrderTables(spark, f"{scratch_dir('stream-')}/tables")
-    tables.exports.append(_frame(spark, rows))
-    return tables
+class _Stream:
+    """An order stream over a folder to which the test adds export files."""
+
+    def __init__(self, spark, rows):
+        self.spark, self.work, self.files = spark, scratch_dir("stream-"), 0
+        self.tables = self.add(rows)
 
+    def add(self, rows):
+        frame = pd.DataFrame(rows, columns=schemas.PURCHASE_ORDERS.names)
+        self.spark.createDataFrame(frame, schemas.PURCHASE_ORDERS).coalesce(1).write.mode("append").parquet(f"{self.work}/in")
+        return self.run(f"{self.work}/checkpoint")
 
-def _frame(spark, rows):
-    return spark.createDataFrame(pd.DataFrame(rows, columns=schemas.PURCHASE_ORDERS.names), schemas.PURCHASE_ORDERS)
+    def run(self, checkpoint):
+        return stream_orders.run_order_stream(self.spark, f"{self.work}/in", f"{self.work}/tables", checkpoint)
 
 
 def _newer(row, days=5, **changes):
@@ -104,68 +106,29 @@ def _newer(row, days=5, **changes):
 def test_an_empty_table_has_no_orders(spark):
     tables = stream_orders.OrderTables(spark, f"{scratch_dir('stream-')}/tables")
     assert tables.current_orders().count() == 0
-    assert not tables.exports.compact()
+    tables.refresh()
+    assert tables.cleaned_orders().count() == 0
 
 
-def test_a_replayed_batch_changes_nothing(spark, orders_table):
+def test_exports_taken_in_again_change_nothing(spark, orders_table):
     rows = orders_table.slice(0, 500).to_pylist()
-    tables = _tables(spark, rows)
-    once = as_bag(tables.current_orders().collect())
-    tables.exports.append(_frame(spark, rows))
-    assert as_bag(tables.current_orders().collect()) == once
+    stream = _Stream(spark, rows)
+    once = as_bag(stream.tables.current_orders().collect())
     assert len(once) == len({row["order_id"] for row in rows})
-
-
-def test_a_batch_writes_only_its_own_rows(spark, orders_table):
-    tables = _tables(spark, orders_table.slice(0, 2000).to_pylist())
-    changed = list({r["order_id"]: r for r in orders_table.slice(0, 200).to_pylist()}.values())[:100]
-    tables.exports.append(_frame(spark, [_newer(r) for r in changed]), "stream", 0)
-    assert spark.read.parquet(f"{tables.exports.path}/batches/source=stream/batch=0").count() == 100
+    assert as_bag(stream.add(rows).current_orders().collect()) == once
+    assert as_bag(stream.run(f"{stream.work}/checkpoint").current_orders().collect()) == once
 
 
 def test_an_order_moving_out_of_cleaning_leaves_its_account(spark, orders_table):
     row = orders_table.slice(0, 1).to_pylist()[0]
-    tables = _tables(spark, [row])
-    assert tables.account_activity().count() == 1
-    tables.exports.append(_frame(spark, [_newer(row, order_purchase_timestamp="31/12/2017 10:00")]))
+    stream = _Stream(spark, [row])
+    assert stream.tables.account_activity().count() == 1
+    tables = stream.add([_newer(row, order_purchase_timestamp="31/12/2017 10:00")])
     assert tables.account_activity().count() == 0
     assert [r.reason for r in tables.quarantine().collect()] == ["unparseable_purchase_time"]
     assert tables.cleaned_orders().count() == 0
 
 
-def test_a_compaction_that_fails_midway_leaves_every_order_readable(spark, orders_table, monkeypatch):
-    rows = orders_table.slice(0, 60).to_pylist()
-    tables = _tables(spark, rows)
-    tables.exports.append(_frame(spark, [_newer(rows[0], order_status="first")]))
-    tables.exports.append(_frame(spark, [_newer(rows[1], order_status="second")]))
-    expected = as_bag(tables.current_orders().collect())
-
-    def stop(*_args, **_options):
-        raise RuntimeError("stopped before the new base was announced")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(type(spark), "createDataFrame", stop)
-        with pytest.raises(RuntimeError):
-            tables.exports.compact()
-    assert as_bag(tables.current_orders().collect()) == expected
-    assert tables.exports.compact() and not tables.exports.compact()
-    assert as_bag(tables.current_orders().collect()) == expected
-
-
-def test_a_batch_written_again_after_a_compaction_is_complete(spark, orders_table):
-    rows = list({r["order_id"]: r for r in orders_table.slice(0, 60).to_pylist()}.values())
-    tables = _tables(spark, [])
-    tables.exports.append(_frame(spark, rows[:10]), "stream", 0)
-    tables.exports.append(_frame(spark, rows[10:15]), "stream", 1)
-    assert tables.exports.compact()
-    tables.exports.append(_frame(spark, rows[10:]), "stream", 1)
-    assert tables.current_orders().count() == len(rows)
-    tables.exports.append(_frame(spark, [_newer(rows[0])]), "stream started anew", 0)
-    assert tables.current_orders().where("order_id = '%s'" % rows[0]["order_id"]).first().exported_at == (
-        _newer(rows[0])["exported_at"]
-    )
-
-
 def test_monthly_counts_survive_a_restart(spark, sf001, orders_table):
     work = scratch_dir("stream-")
     source = f"{work}/exports"
@@ -232,10 +195,10 @@ def test_watermarked_daily_counts_stay_within_their_bounds(spark, orders_table):
 
 def test_an_order_moving_to_another_account_counts_only_there(spark, orders_table):
     rows = orders_table.slice(0, 50).to_pylist()
-    tables = _tables(spark, rows)
+    stream = _Stream(spark, rows)
     first = rows[0]
-    before = {r.customer_id: r.orders for r in tables.account_activity().collect()}
-    tables.exports.append(_frame(spark, [_newer(first, customer_id="f" * 32)]))
+    before = {r.customer_id: r.orders for r in stream.tables.account_activity().collect()}
+    tables = stream.add([_newer(first, customer_id="f" * 32)])
     after = {r.customer_id: r.orders for r in tables.account_activity().collect()}
     assert after["f" * 32] == 1
     assert after.get(first["customer_id"], 0) == before[first["customer_id"]] - 1
