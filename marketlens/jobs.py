@@ -18,7 +18,7 @@ from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.operators import cleaning, quality
 from marketlens.operators.relational import item_facts as join_item_facts
 from marketlens.operators.relational import payment_facts as join_payment_facts
-from marketlens.plans import customers, dashboard, models, orders, pipeline, reports
+from marketlens.plans import customers, dashboard, models, orders, pipeline, places, reports
 from marketlens.plans.prepared import Prepared
 from marketlens.session import run_folder
 from marketlens.sources.files import write_table
@@ -92,6 +92,18 @@ def clean_and_export(spark: SparkSession, root: str, out_dir: str | None = None)
     return spark.read.parquet(paths["cleaned_orders"])
 
 
+def cleaned_csv_exchange(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Hand the cleaned tables over as CSV files; returns the orders as read back from them."""
+    return pipeline.exchange_as_csv(_prep(spark, root), _out(spark, out_dir, "csv-exchange"))["cleaned_orders"]
+
+
+def repaired_buyer_places(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every account's postal prefix, city and state in one spelling, gaps filled from accounts nearby."""
+    out = _out(spark, out_dir, "buyer-places")
+    cleaned = _store(spark, places.clean_places(_prep(spark, root).buyer_rows), f"{out}/clean_places")
+    return _store(spark, places.repaired_buyer_places(cleaned), f"{out}/repaired_places")
+
+
 def rejected_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Current orders that cleaning drops, with the reason, stored next to the cleaned tables."""
     return _store(spark, _prep(spark, root).rejected_orders, f"{_out(spark, out_dir, 'clean-and-export')}/rejected_orders")
@@ -328,11 +340,25 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of products bought in the same order, with their lift over chance."""
-    p = _prep(spark, root)
-    out = _out(spark, None, "baskets")
+    return orders.products_bought_together(*_stored_baskets(spark, _prep(spark, root), _out(spark, None, "baskets")))
+
+
+def _stored_baskets(spark: SparkSession, p: Prepared, out: str) -> tuple:
+    """The different products of each order, and the number of orders of each product."""
     baskets = _store(spark, orders.baskets(p.order_facts, p.raw.order_lines), f"{out}/baskets")
-    counts = _store(spark, orders.orders_per_product(baskets), f"{out}/products")
-    return orders.products_bought_together(baskets, counts)
+    return baskets, _store(spark, orders.orders_per_product(baskets), f"{out}/products")
+
+
+def product_recommendations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Five products for every customer, judged by what is bought together with their own purchases."""
+    p = _prep(spark, root)
+    out = _out(spark, out_dir, "recommendations")
+    baskets, counts = _stored_baskets(spark, p, out)
+    pairs = _store(spark, orders.products_bought_together(baskets, counts), f"{out}/pairs")
+    owned = _store(spark, orders.persons_products(baskets, p.order_facts, p.buyer_rows), f"{out}/owned")
+    tastes = _store(spark, orders.equal_tastes(owned), f"{out}/tastes")
+    chosen = orders.product_recommendations(owned, tastes, pairs, counts)
+    return _store(spark, chosen, f"{out}/recommendations")
 
 
 def seller_dispatch_punctuality(spark: SparkSession, root: str) -> DataFrame:
@@ -647,7 +673,7 @@ def stream_state_sales(spark: SparkSession, root: str, work_dir: str | None = No
     """Running payment sales per buyer state over the payment stream."""
     tables, checkpoint = _stream_folders(spark, "stream-state-sales", work_dir)
     p = _prep(spark, root)
-    places = _store(spark, stream_payments.order_places(*_stored_facts(spark, p, "order-places")), f"{tables}/order_places")
+    order_places = _store(spark, stream_payments.order_places(*_stored_facts(spark, p, "order-places")), f"{tables}/order_places")
     return stream_payments.run_state_sales(
-        spark, table_path(root, "order_payments"), places, f"{tables}/state_sales", checkpoint
+        spark, table_path(root, "order_payments"), order_places, f"{tables}/state_sales", checkpoint
     )

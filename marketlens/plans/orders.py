@@ -153,6 +153,66 @@ def products_bought_together(product_rows: DataFrame, product_orders: DataFrame)
     )
 
 
+def persons_products(product_rows: DataFrame, orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The different products that each person has bought, over all of the person's accounts."""
+    bought = product_rows.join(orders.select("order_id", "customer_id"), "order_id").select("customer_id", "product_id")
+    return bought.distinct().join(buyers.select("customer_id", "customer_unique_id"), "customer_id").select(
+        "customer_unique_id", "product_id"
+    ).distinct()
+
+
+def equal_tastes(owned: DataFrame) -> DataFrame:
+    """One row per person with ``like``, the first person who has bought exactly the same products.
+
+    Most people have bought one product, many of them the same. What is worked out
+    for one of them holds for all. Equal sets are found by their size and two hashes.
+    """
+    mark = owned.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("product_id")).alias("h1"),
+        F.bit_xor(F.xxhash64(F.lit("second"), "product_id")).alias("h2"),
+    )
+    first = mark.groupBy("n", "h1", "h2").agg(F.min("customer_unique_id").alias("like"))
+    return mark.join(first, ["n", "h1", "h2"]).select("customer_unique_id", "like", "n")
+
+
+def product_recommendations(
+    owned: DataFrame, tastes: DataFrame, pairs: DataFrame, product_orders: DataFrame, k: int = 5
+) -> DataFrame:
+    """The ``k`` products that each person has not bought yet and that go best with those bought.
+
+    ``owned`` comes from :func:`persons_products`, ``tastes`` from :func:`equal_tastes`,
+    ``pairs`` from :func:`products_bought_together` and ``product_orders`` from
+    :func:`orders_per_product`; store them first. A product scores the number of
+    orders that it shares with each product bought, summed up. Ties, and products
+    without any shared order, go by their own number of orders, then by id.
+    """
+    owned = owned.join(tastes.where(F.col("customer_unique_id") == F.col("like")), "customer_unique_id").select(
+        "like", "product_id", "n"
+    )
+    together = pairs.select(F.inline(F.array(
+        F.struct(F.col("product_a").alias("product_id"), F.col("product_b").alias("other"), "orders_together"),
+        F.struct(F.col("product_b").alias("product_id"), F.col("product_a").alias("other"), "orders_together"),
+    )))
+    scored = owned.join(together, "product_id").groupBy("like", F.col("other").alias("product_id")).agg(
+        F.sum("orders_together").alias("score")
+    )
+    # The best-selling products fill up: of n + k of them, a person with n products lacks at least k.
+    most = (owned.agg(F.max("n")).first()[0] or 0) + k
+    best = product_orders.orderBy(F.col("orders").desc(), "product_id").limit(most).withColumn(
+        "place", F.row_number().over(Window.orderBy(F.col("orders").desc(), "product_id"))
+    ).select("place", "product_id")
+    popular = owned.select("like", "n").distinct().select(
+        "like", F.explode(F.sequence(F.lit(1), F.col("n").cast("int") + k)).alias("place")
+    ).join(best, "place").select("like", "product_id", F.lit(0).cast("long").alias("score"))
+    candidates = scored.unionByName(popular).groupBy("like", "product_id").agg(F.max("score").alias("score")).join(
+        owned.select("like", "product_id"), ["like", "product_id"], "left_anti"
+    ).join(product_orders, "product_id")
+    order = Window.partitionBy("like").orderBy(F.col("score").desc(), F.col("orders").desc(), "product_id")
+    chosen = candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return tastes.join(chosen, "like").select("customer_unique_id", "rank", "product_id", "score")
+
+
 def seller_dispatch_punctuality(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """How often, and by how many hours, each seller hands items over after the agreed time."""
     carrier, limit = F.col("order_delivered_carrier_date"), F.col("shipping_limit_date")

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.config import AnalysisConfig
 from marketlens.operators import quality
 from marketlens.plans import customers, models, reports
 from marketlens.plans.prepared import Prepared
-from marketlens.sources.files import write_table
+from marketlens.sources.files import read_csv_table, write_table
 
 CLEANED_TABLES = ("cleaned_orders", "cleaned_customers", "cleaned_payments", "cleaned_order_items")
 
@@ -43,6 +44,31 @@ def clean_and_export(prepared: Prepared, out_dir: str, fmt: str = "parquet") ->
     return paths
 
 
+def exchange_as_csv(prepared: Prepared, out_dir: str) -> dict:
+    """Write the cleaned tables as CSV files below ``out_dir`` and read them back.
+
+    Returns table name to the rows that fit their table. Records that do not fit go
+    to ``out_dir/quarantine/<table>`` as they stand. A rerun overwrites everything.
+    """
+    out = out_dir.rstrip("/")
+    paths = clean_and_export(prepared, out, "csv")
+    schemas = {
+        "cleaned_orders": prepared.cleaned_orders.schema,
+        "cleaned_customers": prepared.buyer_rows.schema,
+        "cleaned_payments": prepared.cleaned_payments.schema,
+        "cleaned_order_items": prepared.order_lines.schema,
+    }
+    return {name: read_exchanged(prepared.spark, paths[name], schema, f"{out}/quarantine/{name}")
+            for name, schema in schemas.items()}
+
+
+def read_exchanged(spark: SparkSession, path: str, schema: T.StructType, quarantine: str) -> DataFrame:
+    """The rows of a table's CSV files that fit ``schema``; the other records are stored in ``quarantine``."""
+    rows = read_csv_table(spark, path, schema, bad_records="record")
+    write_table(rows.where("record IS NOT NULL"), quarantine)
+    return rows.where("record IS NULL").drop("record")
+
+
 def write_quarantine(prepared: Prepared, out_dir: str) -> dict:
     """Write the offending rows of each referential check to ``out_dir/<check>``.
 
