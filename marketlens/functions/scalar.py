@@ -67,6 +67,12 @@ def month_index(year, month) -> Column:
     return (_col(year) * 12 + _col(month)).cast(T.IntegerType())
 
 
+def month_of_index(index) -> Column:
+    """``2017-01`` for a month key of :func:`month_index`."""
+    before = _col(index) - 1
+    return F.format_string("%04d-%02d", F.floor(before / 12), before % 12 + 1)
+
+
 def round_measure(c, digits: int = 2, half_even: bool = False) -> Column:
     """Round half away from zero, or half to even when asked."""
     return F.bround(_col(c), digits) if half_even else F.round(_col(c), digits)

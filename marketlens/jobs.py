@@ -532,6 +532,29 @@ def repeat_purchase_scores(spark: SparkSession, root: str, out_dir: str | None =
     return scores
 
 
+def late_delivery_scores(
+    spark: SparkSession, root: str, test_from: str = "2018-05-01 00:00:00", out_dir: str | None = None
+) -> DataFrame:
+    """How likely each order was, at its purchase, to arrive later than promised.
+
+    Stored with a report of precision, recall and accuracy on the delivered test
+    orders, counting a score of at least 0.5 as late.
+    """
+    p = _prep(spark, root)
+    out = _out(spark, out_dir, "late-deliveries")
+    promised = models.promised_orders(p.cleaned_orders, p.order_lines, p.buyer_rows, test_from)
+    promised = _store(spark, promised, f"{out}/promised_orders")
+    scores = _store(spark, models.late_delivery_scores(promised), f"{out}/scores")
+    tested = scores.where("is_test AND was_late IS NOT NULL").withColumn("prediction", (F.col("score") >= 0.5).cast("int"))
+    write_table(models.classification_report(tested, "was_late"), f"{out}/report")
+    return scores
+
+
+def state_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's payment sales of three months, forecast from the months before."""
+    return models.state_sales_forecast(_trends(spark, root))
+
+
 def state_month_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Seeded split of each state's months into training and test months."""
     return models.state_month_holdout_split(_trends(spark, root))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
-from marketlens.functions.scalar import rounded_mean
+from marketlens.functions.scalar import month_of_index, rounded_mean
 from marketlens.operators.relational import keep_groups_min_size, order_payment_totals
 from marketlens.schemas import MONEY_SUM
 
@@ -221,6 +221,59 @@ def repeat_purchase_scores(history: DataFrame, config: AnalysisConfig = DEFAULT_
     return scored.select("customer_unique_id", *figures, label, "is_test", "score")
 
 
+def promised_orders(orders: DataFrame, lines: DataFrame, buyers: DataFrame, test_from: str) -> DataFrame:
+    """Cleaned orders with a promised delivery date, and what was known about them at the purchase.
+
+    ``was_late`` compares calendar days and is null without a delivery time.
+    ``is_known`` marks the orders delivered before ``test_from``, the only ones
+    whose outcome a model fitted then can know.
+    """
+    start = F.lit(test_from).cast(T.TimestampNTZType())
+    bought, promised, received = map(F.col, (
+        "order_purchase_timestamp", "order_estimated_delivery_date", "order_delivered_customer_date"))
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).cast("double").alias("items"), F.sum("freight_value").alias("freight")
+    )
+    days = F.timestamp_diff("HOUR", bought, promised) / F.lit(24.0)
+    return (
+        orders.where(promised.isNotNull())
+        .join(per_order, "order_id", "left")
+        .join(buyers.select("customer_id", "customer_state"), "customer_id", "left")
+        .select(
+            "order_id", (bought >= start).alias("is_test"),
+            (F.to_date(received) > F.to_date(promised)).cast("int").alias("was_late"),
+            ((bought < start) & (received < start)).alias("is_known"),
+            F.greatest(F.lit(0.0), F.least(F.lit(90.0), days)).alias("promised_days"),
+            F.coalesce("items", F.lit(0.0)).alias("items"), F.log1p(F.greatest(F.lit(0.0), F.coalesce("freight", F.lit(0.0))))
+            .alias("log_freight"),
+            "customer_state", F.timestamp_diff("HOUR", bought, received).alias("hours_taken"),
+        )
+    )
+
+
+def late_delivery_scores(promised: DataFrame) -> DataFrame:
+    """Probability that each order of :func:`promised_orders` arrives later than promised.
+
+    Logistic regression on the days promised, bent at several lengths, and on how
+    many more they are than deliveries to the buyer's state usually take.
+    ``promised`` is read several times, so it should be a stored table. Without an
+    order to learn from, every score is 0.
+    """
+    known = promised.where("is_known AND was_late IS NOT NULL")
+    usual = known.groupBy("customer_state").agg((F.avg("hours_taken") / 24).alias("state_days"))
+    overall = known.agg(F.avg("hours_taken") / 24).first()[0]
+    if overall is None:
+        return promised.select("order_id", "is_test", "was_late", F.lit(0.0).alias("score"))
+    days = F.col("promised_days")
+    figures = {f"over_{bend}": F.greatest(F.lit(0.0), days - bend) for bend in (0, 10, 15, 20, 30, 40)}
+    figures["spare_days"] = days - F.coalesce("state_days", F.lit(overall))
+    rows = promised.join(usual, promised["customer_state"].eqNullSafe(usual["customer_state"]), "left").withColumns(figures)
+    rows = VectorAssembler(inputCols=[*figures, "items", "log_freight"], outputCol="features").transform(rows)
+    train = rows.where("is_known AND was_late IS NOT NULL").select("features", F.col("was_late").cast("double").alias("label"))
+    model = LogisticRegression(family="binomial", maxIter=100, regParam=1e-4).fit(train)
+    return model.transform(rows).select("order_id", "is_test", "was_late", vector_to_array("probability")[1].alias("score"))
+
+
 def with_feature_vector(df: DataFrame) -> DataFrame:
     """Assemble the two unscaled classifier features into ``features``."""
     return VectorAssembler(inputCols=["order_count", "total_spent_d"], outputCol="features").transform(
@@ -306,6 +359,35 @@ def state_month_holdout_split(trends: DataFrame, config: AnalysisConfig = DEFAUL
     )
 
 
+def state_sales_forecast(trends: DataFrame, first: str = "2018-06", months: int = 3) -> DataFrame:
+    """Forecast each state's payment sales for ``months`` months from ``first`` on, beside what was then sold.
+
+    Single states sell unevenly, the whole country much less so: the forecast is the
+    country's mean of the last three months times the state's share of the last
+    twelve. Only sales before ``first`` count. ``actual`` is 0 for a month without
+    sales and null after the last month that any state has.
+    """
+    start = int(first[:4]) * 12 + int(first[5:])
+    period, sales = F.col("period"), F.col("total_sales")
+    within = lambda low, high: F.coalesce(F.sum(F.when(period.between(low, high), sales)), F.lit(0)).cast(MONEY_SUM)
+    ahead = range(start, start + months)
+    states = trends.where("customer_state IS NOT NULL").groupBy("customer_state").agg(
+        F.min("period").alias("since"), F.max("period").alias("until"),
+        within(start - 12, start - 1).alias("year"), within(start - 3, start - 1).alias("quarter"),
+        F.array(*[F.struct(F.lit(month).alias("period"), within(month, month).alias("sold")) for month in ahead]).alias("ahead"),
+    )
+    country = Window.partitionBy()  # one row per state
+    share = F.try_divide(F.col("year").cast("double"), F.sum("year").over(country).cast("double"))
+    level = F.sum("quarter").over(country).cast("double") / 3
+    return states.select(
+        "customer_state", "since", F.max("until").over(country).alias("until"),
+        F.coalesce(share * level, F.lit(0.0)).alias("forecast"), F.explode("ahead").alias("month"),
+    ).where(F.col("since") < start).select(
+        "customer_state", month_of_index("month.period").alias("month"), "forecast",
+        F.when(F.col("month.period") <= F.col("until"), F.col("month.sold")).alias("actual"),
+    ).orderBy("customer_state", "month")
+
+
 def regression_metrics(df: DataFrame, y: str, prediction: str, by) -> DataFrame:
     """Per group: ``n_test``, mean squared error and R-squared of ``prediction`` against ``y``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens import schemas
-from marketlens.functions.scalar import month_index, trim_white_space
+from marketlens.functions.scalar import month_index, month_of_index, trim_white_space
 from marketlens.operators.relational import money_sum, order_payment_totals
 from marketlens.schemas import MONEY_SUM
 
@@ -114,9 +114,8 @@ def customer_cohort_retention(orders: DataFrame, buyers: DataFrame) -> DataFrame
     )
     # Everybody is active in the month of the first purchase, which makes it the largest count.
     size = F.max("active_persons").over(Window.partitionBy("first"))
-    month = F.format_string("%04d-%02d", F.floor((F.col("first") - 1) / 12), (F.col("first") - 1) % 12 + 1)
     return counts.select(
-        month.alias("cohort_month"), "months_since", size.alias("cohort_size"), "active_persons",
+        month_of_index("first").alias("cohort_month"), "months_since", size.alias("cohort_size"), "active_persons",
         (F.lit(100.0) * F.col("active_persons") / size).alias("retention_pct"),
     ).orderBy("cohort_month", "months_since")
 
