@@ -2,23 +2,27 @@
 
 Each rule rejects documents in which one measure exceeds a cutoff. Cutoffs are
 proposed on one half of the documents labelled as good and tested on the other.
-For a cutoff that rejects k of n good test documents, the exact binomial
-distribution says how likely so few rejections would be if the true rate were
-above the limit; the cutoff is accepted only if that is very unlikely. Since many
-cutoffs are tested, in every stratum, the allowed error is divided by their
-number. Each stratum gets the strictest accepted cutoff of each rule, and none
-where its labels cannot prove one safe.
+If the rules reject k of n good test documents, the exact binomial distribution
+says how likely so few rejections would be if the true rate were above the limit.
+
+The rules are tested together, from loose to strict in a fixed order: first one rule
+with the highest value that any good document had, then more rules, then lower
+cutoffs. Each step rejects all that the one before rejects, and the first step that
+is not proven safe ends the test, so an early end wastes no part of the allowed
+error, and only the number of strata divides it. A stratum with too few labels to
+prove the first step gets no cutoff.
 
 Everything is expressed with DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLANK = r"[\x20\x09-\x0D]+"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+LEVELS = (1.0, 0.9995, 0.999, 0.998, 0.995, 0.99)
 
 
 def rule_measures() -> dict[str, Column]:
@@ -85,33 +89,52 @@ def _log_sum(a: Column, b: Column) -> Column:
     return F.greatest(a, b) + F.log1p(F.exp(-F.abs(a - b)))
 
 
+def base_failure(least_words: int = 50, most_repeated: float = 0.5) -> Column:
+    """Too few words, or too many of them repeated."""
+    return (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
+
+
+def steps_of(rules: list[str]) -> list[dict[str, int]]:
+    """From loose to strict: for each step, the rules in use with the number of their level."""
+    return [dict.fromkeys(rules[:used], 0) for used in range(1, len(rules) + 1)] + [
+        dict.fromkeys(rules, level) for level in range(1, len(LEVELS))]
+
+
 def choose_cutoffs(measured: DataFrame, *, good: str = "quality", stratum: str = "lang", id_col: str = "doc_id",
-                   limit: float = 0.01, error: float = 0.05,
-                   levels: tuple[float, ...] = (0.99, 0.995, 0.998, 0.999, 0.9995, 1.0)) -> DataFrame:
-    """stratum, rule and cutoff for every rule that is proven safe in a stratum.
+                   limit: float = 0.01, error: float = 0.05) -> DataFrame:
+    """stratum, rule, cutoff, tested and rejected: one row per stratum and rule.
 
     With a probability of at least 1 - ``error``, all rules together falsely reject
-    at most a share ``limit`` of the good documents of every stratum. ``measured``
-    holds labelled documents; those without the label 1 in ``good`` are not used.
-    Candidates are quantiles of the measures at ``levels`` in one half of them.
+    at most a share ``limit`` of the good documents of every stratum that pass the
+    base check. ``measured`` holds labelled documents; those without the label 1 in
+    ``good`` are not used. The cutoff is null where no safe one is proven. ``tested``
+    is the number of good documents that the stratum was tested on, ``rejected`` how
+    many of them the accepted rules reject together.
     """
     rules = rule_measures()
-    values = measured.where(F.col(good) == 1).select(
+    steps = steps_of(list(rules))
+    values = measured.where((F.col(good) == 1) & ~base_failure()).select(
         stratum_name(stratum).alias("stratum"), (F.pmod(F.xxhash64(id_col), F.lit(2)) == 0).alias("tuning"),
-        F.explode(F.create_map(*[x for name, m in rules.items() for x in (F.lit(name), m)])).alias("rule", "value"))
-    proposed = values.where("tuning").groupBy("stratum", "rule") \
-        .agg(F.percentile_approx("value", list(levels), 10_000).alias("cutoffs")) \
-        .select("stratum", "rule", F.explode(F.array_distinct("cutoffs")).alias("cutoff"))
-    # one row per stratum and rule, so the cutoffs join as a short array
-    tested = values.where("NOT tuning").join(
-        proposed.groupBy("stratum", "rule").agg(F.collect_list("cutoff").alias("cutoffs")), ["stratum", "rule"])
-    results = tested.select("stratum", "rule", "value", F.explode("cutoffs").alias("cutoff")) \
-        .groupBy("stratum", "rule", "cutoff").agg(F.count("*").alias("n"), F.count_if(F.col("value") > F.col("cutoff")).alias("k"))
-    tests = F.greatest(results.select("stratum").distinct().agg(F.count("*").alias("strata")).first()["strata"] * F.lit(
-        len(rules) * len(levels)), F.lit(1))
-    chance = log_binomial_cdf(F.col("k"), F.col("n"), limit / len(rules))
-    return results.where(chance <= F.log(F.lit(error) / tests)) \
-        .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+        *[value.alias(name) for name, value in rules.items()])
+    proposed = values.where("tuning").groupBy("stratum").agg(*[
+        F.percentile_approx(name, list(LEVELS), 10_000).alias(f"{name}_cutoffs") for name in rules])
+    rejects = lambda step: F.greatest(F.lit(False), *[
+        F.col(name) > F.col(f"{name}_cutoffs")[level] for name, level in step.items()])
+    strata = values.where("NOT tuning").join(proposed, "stratum").groupBy("stratum").agg(
+        F.count("*").alias("tested"), F.array(*[F.count_if(rejects(step)) for step in steps]).alias("rejected"),
+        *[F.any_value(f"{name}_cutoffs").alias(f"{name}_cutoffs") for name in rules])
+    # One row per stratum from here on.
+    strata = strata.withColumn("allowed", F.log(F.lit(error) / F.count("*").over(Window.partitionBy())))
+    n = F.col("tested")
+    safe = F.transform("rejected", lambda k: F.when(k <= limit * n, log_binomial_cdf(k, n, limit) <= F.col("allowed"))
+                       .otherwise(F.lit(False)))
+    first_unsafe = F.array_position(safe, False).cast("int")
+    strata = strata.withColumn("steps", F.when(first_unsafe == 0, F.lit(len(steps))).otherwise(first_unsafe - 1))
+    level = lambda name: F.get(F.array(F.lit(None).cast("int"), *[F.lit(step.get(name)).cast("int") for step in steps]),
+                               F.col("steps"))
+    return strata.select("stratum", "tested", F.get("rejected", F.col("steps") - 1).alias("rejected"), F.explode(F.array(*[
+        F.struct(F.lit(name).alias("rule"), F.get(f"{name}_cutoffs", level(name)).alias("cutoff")) for name in rules
+    ])).alias("found")).select("stratum", "found.rule", "found.cutoff", "tested", "rejected")
 
 
 def stratum_name(column: str) -> Column:
@@ -129,7 +152,7 @@ def judge(measured: DataFrame, cutoffs: DataFrame, *, stratum: str = "lang", lea
     """
     by_stratum = cutoffs.groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cutoffs"))
-    base = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
+    base = base_failure(least_words, most_repeated)
     failed = F.array_compact(F.array(*[
         F.when(value > F.col("_cutoffs")[name], F.lit(name)) for name, value in rule_measures().items()]))
     out = measured.drop("base_failed", "failed_rules", "kept").withColumn("_stratum", stratum_name(stratum))

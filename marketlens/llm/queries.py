@@ -57,7 +57,8 @@ def greedy_piece_counts(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of every document, with cutoffs proven on labelled ones of its language."""
     scratch = Scratch(spark, "quality")
-    measured = scratch.store(quality.measure(table(spark, root, "documents")).drop("text"), "measured")
+    measured = scratch.store(quality.measure(table(spark, root, "documents").select("doc_id", "lang", "text")).drop("text"),
+                             "measured")
     labelled = measured.join(table(spark, root, "labels").select("doc_id", "quality"), "doc_id")
     return quality.judge(measured, scratch.store(quality.choose_cutoffs(labelled), "cutoffs")).select(
         "doc_id", *quality.COUNTS, "base_failed", "kept", "failed_rules")
