@@ -19,10 +19,11 @@ from marketlens.llm.storage import Scratch
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, with cutoffs proven on the labelled ones."""
     scratch = Scratch(spark, "pipeline-quality")
-    measured = scratch.store(quality.measure(docs), "measured")
-    labelled = measured.join(table(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id")
+    whole = docs.select("doc_id", "lang", "text", F.struct(*docs.columns).alias("document"))
+    measured = scratch.store(quality.measure(whole).drop("text"), "measured")
+    labelled = measured.drop("document").join(table(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id")
     cutoffs = scratch.store(quality.choose_cutoffs(labelled), "cutoffs")
-    return quality.judge(measured, cutoffs).where("kept").select(docs.columns)
+    return quality.judge(measured, cutoffs).where("kept").select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
