@@ -3,10 +3,13 @@
 Most running words repeat, and the tokenizer's own pre-tokens never reach over
 a single space between two other characters. Texts are therefore cut at such
 spaces, each distinct word is encoded once per worker, and its ids are reused.
+New words of plain letters, alone or before a comma or the like, are pre-tokens by
+themselves and skip the tokenizer's search for such.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -14,6 +17,11 @@ from functools import lru_cache
 import numpy as np
 
 _SPLIT = re.compile(r"(?<=\S) (?=\S)").split
+SPACE = "\u0120"  # a space, as the vocabulary spells it
+_LATIN = re.compile("[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+").fullmatch
+# The vocabulary spells bytes as characters: those that print as themselves, the others from U+0100 on.
+_UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or b >= 161 and b != 173)]
+_SPELT = {b: 256 + i for i, b in enumerate(_UNPRINTED)}
 _OTHER_SPACE = ["  ", " \n", "\n ", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 
 
@@ -32,47 +40,77 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._tokenizer.encode_special_tokens = True
+        # The same model for texts in which white space alone separates the pre-tokens.
+        self._by_space = Tokenizer.from_str(json.dumps(
+            json.loads(self._tokenizer.to_str()) | {"pre_tokenizer": {"type": "WhitespaceSplit"}}))
         self._end = np.array([end_id], "<u4").tobytes()
         self._limit = cached_words // 2
         self._words: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}  # the words before, from which those still in use return
+        self._heads: dict[str, bytes] = {}  # first words, without a space before them
         pieces = self._tokenizer.get_vocab()
         self._after_space = np.zeros(max(pieces.values()) + 1, bool)
-        self._after_space[[i for piece, i in pieces.items() if piece.startswith("\u0120")]] = True  # a space, as spelt there
+        self._after_space[[i for piece, i in pieces.items() if piece.startswith(SPACE)]] = True
+        self._stops = {stop: np.array([pieces[stop]], "<u4").tobytes() for stop in ".,;:!?" if stop in pieces}
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _keep(self, words: list[str], ids: list[int]) -> None:
+        """Cache ``words`` from the ids of one text of them; every word begins at an id that holds a space."""
+        ids = np.asarray(ids, "<u4")
+        cuts, raw = [*(np.flatnonzero(self._after_space[ids]) * 4).tolist(), ids.nbytes], ids.tobytes()
+        self._words.update((word, raw[a:b]) for word, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
+
     def _learn(self, words: set[str]) -> None:
         """Cache the ids of ``words``, each with the space before it."""
+        stopped = [w for w in words if w[-1] in self._stops and _LATIN(w[:-1])]
+        words = words.difference(stopped)
+        words.update({w[:-1] for w in stopped}.difference(self._words))
+        letters = list(filter(_LATIN, words))
+        if letters:
+            spelt = " ".join(letters).encode().decode("latin-1").translate(_SPELT)  # spaces included
+            text = SPACE + spelt.replace(SPACE, f" {SPACE}")
+            self._keep(letters, self._by_space.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        words = words.difference(letters)
         plain = [w for w in words if " " not in w and not w[-1].isspace()]
         if plain:
-            # Encoded in one text, every word begins at an id that holds a space.
-            ids = np.asarray(self._ids([" " + " ".join(plain)])[0], "<u4")
-            cuts = [*(np.flatnonzero(self._after_space[ids]) * 4).tolist(), ids.nbytes]
-            raw = ids.tobytes()
-            self._words.update((word, raw[a:b]) for word, a, b in zip(plain, cuts[:-1], cuts[1:], strict=True))
+            self._keep(plain, self._ids([" " + " ".join(plain)])[0])
         rest = list(words.difference(plain))
         for word, ids in zip(rest, self._ids([" " + w for w in rest])):
             self._words[word] = np.asarray(ids, "<u4").tobytes()
+        self._words.update((w, self._words[w[:-1]] + self._stops[w[-1]]) for w in stopped)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as bytes; a null text is encoded as an empty one."""
-        split = [split_words(text or "") for text in texts]
+        """The ids of each text as bytes; a null text is encoded as an empty one.
+
+        A text that holds one of the tokenizer's added tokens is encoded whole.
+        """
+        # The first word has no space before it, so the tokenizer gets it as a text of its own.
+        split = [[text] if text and any(token in text for token in self._added) else split_words(text or "")
+                 for text in texts]
         if len(self._words) > self._limit:
             self._older, self._words = self._words, {}
-        new = set().union(*(words[1:] for words in split)).difference(self._words)
+        if len(self._heads) > self._limit:
+            self._heads = {}
+        heads = list({words[0] for words in split}.difference(self._heads))
+        self._heads.update((head, np.asarray(ids, "<u4").tobytes()) for head, ids in zip(heads, self._ids(heads)))
+        found = [list(map(self._words.get, words)) for words in split]
+        gaps = [[i for i, ids in enumerate(known) if ids is None and i] for known in found]
+        new = {words[i] for words, gap in zip(split, gaps) for i in gap}
         if self._older:
             again = new.intersection(self._older)
             self._words.update((word, self._older[word]) for word in again)
             new -= again
         if new:
             self._learn(new)
-        heads = self._ids([words[0] for words in split])
-        known = self._words.__getitem__
-        return [np.asarray(head, "<u4").tobytes() + b"".join(map(known, words[1:])) + self._end
-                for head, words in zip(heads, split)]
+        for words, known, gap in zip(split, found, gaps):
+            for i in gap:
+                known[i] = self._words[words[i]]
+            known[0] = self._heads[words[0]]
+            known.append(self._end)
+        return list(map(b"".join, found))
 
 
 @lru_cache(maxsize=1)

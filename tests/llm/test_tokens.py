@@ -21,7 +21,6 @@ def plain(tokenizers_dir):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(f"{tokenizers_dir}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
@@ -39,7 +38,12 @@ def test_cached_words_give_the_tokenizers_ids(cached, plain, documents):
     assert cached.encode(texts) == [as_bytes(plain(t)) for t in texts]
 
 
-@settings(max_examples=300, deadline=None)
+def test_an_added_token_in_a_text_keeps_its_id(cached, plain):
+    text = "plain words <|endoftext|> and more"
+    assert 50256 in plain(text) and cached.encode([text]) == [as_bytes(plain(text))]
+
+
+@settings(max_examples=1500, deadline=None)
 @given(st.text(alphabet="ab ,.'s\n\t\r  \x1cé1", max_size=30))
 def test_any_white_space_is_cut_right(cached, plain, text):
     assert cached.encode([text]) == [as_bytes(plain(text))]
@@ -137,7 +141,7 @@ def test_patterns_hold_every_piece_once(counts):
         for length, each in pattern:
             held[length] += each * copies
     assert (held == histogram).all()
-    assert sum(n for _, n in patterns) <= sum(packing.best_fit(histogram.copy(), 64).values()) * 1.02 + 2
+    assert sum(n for _, n in patterns) <= sum(packing.best_fit(histogram.copy(), 64).values())
 
 
 def test_the_program_beats_best_fit_where_that_is_greedy():
