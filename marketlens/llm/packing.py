@@ -132,10 +132,11 @@ def packing_patterns(histogram: np.ndarray, capacity: int, *, steps: int = 200)
 
     Rounding keeps the whole part of each pattern's copies, or of a share of
     them: pieces are scarce in small tables, and best fit then needs more of the
-    short ones. The share with the fewest sequences is taken.
+    short ones. The share with the fewest sequences is taken; the last one is best
+    fit alone, so the result never needs more.
     """
     solution = fractional_cover(histogram, capacity, steps)
-    plans = [rounded(solution, share, histogram, capacity) for share in (1.0, 0.9, 0.6, 0.3)]
+    plans = [rounded(solution, share, histogram, capacity) for share in (1.0, 0.9, 0.6, 0.3, 0.0)]
     return list(min(plans, key=lambda plan: sum(plan.values())).items())
 
 
