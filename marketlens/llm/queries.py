@@ -37,8 +37,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents; labels of held-out documents are not learned from."""
     docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = toxicity.train(docs.select("doc_id", "text").join(
-        labels.where(~held_out).select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.train(docs, labels.where(~held_out))
     return toxicity.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

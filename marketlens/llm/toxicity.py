@@ -134,25 +134,33 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, *, buckets: int, factors: i
     return FactorizationMachine(float(state[0][0]), weights, vectors)
 
 
-def train(labelled: DataFrame, *, text_col: str = "text", label_col: str = "toxic", buckets: int = 1 << 18,
-          most_rows: int = 20_000, **parameters) -> FactorizationMachine:
+def train(docs: DataFrame, labels: DataFrame | None = None, *, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "toxic", buckets: int = 1 << 18, most_rows: int = 20_000, **parameters) -> FactorizationMachine:
     """Fit a machine on at most ``most_rows`` different texts with a label, chosen by their hash.
 
+    Labels come from the table ``labels`` by id, or else from a column of ``docs``.
     Rows with a null label or text are left out. Copies of a text count once, with
-    the label that most of them have. Without any labelled text, every text scores 0.5.
+    the label that most of them have. Without any labelled text, every text scores
+    0.5. Texts are chosen by their hashes alone, and only the chosen ones are moved.
     """
     def to_terms(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for whole in parts for p in pieces(whole)):
             terms = pa.array([hashed_terms(t, buckets).astype("<i4").tobytes() for t in part.column(0).to_pylist()])
             yield pa.RecordBatch.from_arrays([terms, part.column(1)], names=["terms", "label"])
 
-    labelled = labelled.select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"),
-                               F.col(label_col).cast("int").alias("label")).where("label IS NOT NULL AND text IS NOT NULL")
-    share = 0.97 * most_rows / max(labelled.select("key").distinct().count(), 1)
+    texts = docs.where(F.col(text_col).isNotNull()).withColumn("__key", F.xxhash64(text_col))
+    if labels is None:
+        marked = texts.select("__key", F.col(label_col).alias("label"))
+    else:
+        marked = texts.select(id_col, "__key").join(labels.select(id_col, F.col(label_col).alias("label")), id_col)
+    marked = marked.where("label IS NOT NULL").groupBy("__key").agg(F.round(F.avg("label")).cast("int").alias("label"))
+    share = 0.97 * most_rows / max(marked.count(), 1)
     if share < 1:
-        labelled = labelled.where(F.pmod("key", F.lit(1_000_000)) < int(share * 1_000_000))
-    texts = labelled.groupBy("key").agg(F.any_value("text").alias("text"), F.round(F.avg("label")).cast("int").alias("label"))
-    rows = texts.select("text", "label").mapInArrow(to_terms, "terms binary, label int").limit(most_rows).collect()
+        marked = marked.where(F.pmod("__key", F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = F.broadcast(marked.select("__key", "label").limit(most_rows))  # 12 bytes for each of ``most_rows`` at most
+    rows = texts.select("__key", F.col(text_col).alias("text")).join(chosen, "__key").groupBy("__key") \
+        .agg(F.any_value("text").alias("text"), F.any_value("label").alias("label")) \
+        .select("text", "label").mapInArrow(to_terms, "terms binary, label int").collect()
     terms = [np.frombuffer(r.terms, "<i4").astype(np.int64) for r in rows]
     return fit(terms, np.array([r.label for r in rows], float), buckets=buckets, **parameters)
 
