@@ -1,18 +1,21 @@
 """Benchmark passages in training documents, also where they were edited.
 
-Every word n-gram of a passage is a seed, however many documents hold it: where
-one edited version was copied often, its frequent n-grams are all that is left
-of the passage. Around each place where a seed puts the passage, a window is cut
-from the document. If the window holds enough of the passage's words at all,
-both are aligned word by word (Smith-Waterman), so replaced, missing and added
-words cost little. All of that happens where the document is read: no text is
-shuffled, and a passage found in a third of all documents is only more of the
-same local work.
+An edited copy that still scores high enough has kept many of the passage's word
+n-grams. So it also holds one of the rarest, if only as many common ones are left
+out as it may do without: those rare n-grams are the passage's seeds. Rare means in
+few passages. How often documents hold an n-gram does not count, since a passage
+that leaked into many documents makes its own n-grams frequent there.
+
+Where a document holds a seed and enough other n-grams of the passage, a window is
+cut from it around each place where they put the passage, and both are aligned
+word by word (Smith-Waterman), so replaced, missing and added words cost little.
+All of that happens where the document is read: no text is shuffled, and a passage
+found in a third of all documents is only more of the same local work.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,28 +50,53 @@ def align(passage: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def kept_grams(length: int, n: int, least: float) -> int:
+    """How many n-grams of a passage are left at least if its copy scores ``least``.
+
+    A score of ``least`` allows (1 - least) / 2 of the words to be replaced, each of
+    which breaks n of the n-grams that the other words form.
+    """
+    replaced = int(length * (1 - least) / 2)
+    return max(1, length - n + 1 - n * replaced)
+
+
 class Passages:
     """A block of benchmark passages with their seeds."""
 
-    def __init__(self, items: list[tuple[object, str | None]], n: int):
-        self.n = n
+    def __init__(self, items: list[tuple[object, str | None]], n: int, least: float):
+        self.n, self.least = n, least
         self.ids = [key for key, _ in items]
         self.words = [plain_words(text) for _, text in items]
-        self.places: dict[Gram, list[tuple[int, int]]] = defaultdict(list)
-        for item, words in enumerate(self.words):
+        self.places: list[dict[Gram, list[int]]] = []
+        for words in self.words:
+            places = defaultdict(list)
             for at, gram in enumerate(grams(words, n)):
-                self.places[gram].append((item, at))
-
-    def search(self, text: str | None, least: float) -> Iterator[tuple[object, float, int, int]]:
+                places[gram].append(at)
+            self.places.append(places)
+        passages_with = Counter(gram for places in self.places for gram in places)
+        self.seeds: dict[Gram, list[int]] = defaultdict(list)
+        for item, places in enumerate(self.places):
+            spare = kept_grams(len(self.words[item]), n, least) - 1
+            for gram in sorted(places, key=lambda g: (-passages_with[g], g)):
+                spare -= len(places[gram])
+                if spare < 0:
+                    self.seeds[gram].append(item)
+
+    def search(self, text: str | None) -> Iterator[tuple[object, float, int, int]]:
         """(item, score, first word, word after the last) of the best copy of each passage in ``text``."""
-        words = plain_words(text)
-        if self.places.keys().isdisjoint(grams(words, self.n)):
+        words, least = plain_words(text), self.least
+        if self.seeds.keys().isdisjoint(grams(words, self.n)):
             return
-        starts: dict[int, set[int]] = defaultdict(set)
+        found: dict[Gram, list[int]] = defaultdict(list)
         for at, gram in enumerate(grams(words, self.n)):
-            for item, place in self.places.get(gram, ()):
-                half = len(self.words[item]) // 2 + 1
-                starts[item].add((at - place) // half * half)
+            found[gram].append(at)
+        starts: dict[int, set[int]] = {}
+        for item in {item for gram in self.seeds.keys() & found.keys() for item in self.seeds[gram]}:
+            places, half = self.places[item], len(self.words[item]) // 2 + 1
+            shared = places.keys() & found.keys()
+            # Added words break n-grams without using up the passage, so half of those expected will do.
+            if 2 * sum(len(places[gram]) for gram in shared) >= kept_grams(len(self.words[item]), self.n, least):
+                starts[item] = {(at - place) // half * half for gram in shared for place in places[gram] for at in found[gram]}
         for item, places in sorted(starts.items()):
             passage = self.words[item]
             code = {word: i for i, word in enumerate(dict.fromkeys(passage))}
@@ -109,13 +137,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, n: int = 3, least_score
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        leaks = _search_block(docs, Passages([tuple(r) for r in rows], n), least_score,
+        leaks = _search_block(docs, Passages([tuple(r) for r in rows], n, least_score),
                               items.schema["item_id"].dataType.simpleString())
         found = leaks if found is None else found.unionByName(leaks)
     return found
 
 
-def _search_block(docs: DataFrame, passages: Passages, least: float, item_type: str) -> DataFrame:
+def _search_block(docs: DataFrame, passages: Passages, item_type: str) -> DataFrame:
     doc_type = docs.schema["doc_id"].dataType.simpleString()
 
     def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +152,7 @@ def _search_block(docs: DataFrame, passages: Passages, least: float, item_type:
                             ("score", pa.float64()), ("first_word", pa.int64()), ("end_word", pa.int64())])
         for part in (p for whole in parts for p in pieces(whole)):
             rows = ((key, *leak) for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist())
-                    for leak in passages.search(text, least))
+                    for leak in passages.search(text))
             yield from batches(rows, schema, lambda row: 40)
 
     return docs.mapInArrow(
