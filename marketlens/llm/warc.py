@@ -25,6 +25,7 @@ from marketlens.llm.storage import Scratch, batches, filesystem, new_file, piece
 
 GZIP = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/1\.\d\r\n")
+LENGTH = re.compile(rb"(?i)\r\nContent-Length:[ \t]*(\d+)[ \t]*\r\n")
 CHUNK = 1 << 18
 RECORDS = ("file string, offset long, length long, record_type string, record_id string, refers_to string, "
            "url string, payload_bytes long, payload_digest string, payload binary, problem string")
@@ -92,6 +93,12 @@ def record_urn(key: str | None) -> str:
     return f"<urn:page:{quote(key or '', safe='')}>"
 
 
+def record_key(urn: str | None) -> str | None:
+    """The page's id from a name that ``record_urn`` made; names by other writers stay whole, without brackets."""
+    name = (urn or "").removeprefix("<").removesuffix(">")
+    return (unquote(name.removeprefix("urn:page:")) if name.startswith("urn:page:") else name) or None
+
+
 def record_bytes(key: str | None, url: str | None, html: str, refers_to: str | None) -> bytes:
     """One WARC record with its HTTP response; a revisit ends after the HTTP headers."""
     payload = html.encode()
@@ -167,14 +174,19 @@ class Archive:
 
 
 def content_length(head: bytes) -> int:
-    found = re.search(rb"(?i)\r\nContent-Length:[ \t]*(\d+)[ \t]*\r\n", head)
+    found = LENGTH.search(head)
     if not found:
         raise Damaged("no content length")
     return int(found[1])
 
 
 def parse_record(raw: bytes) -> dict:
-    """Check a whole record and return its fields; raise ``Damaged`` where one is wrong."""
+    """Check a whole record and return its fields; raise ``Damaged`` where one is wrong.
+
+    The payload of an HTTP message is what follows its headers, that of any other
+    record its whole block. A revisit has no payload here, and a known size only if
+    it keeps the HTTP headers with a length.
+    """
     if not VERSION.match(raw):
         raise Damaged("no version line")
     head, found, rest = raw.partition(b"\r\n\r\n")
@@ -184,17 +196,21 @@ def parse_record(raw: bytes) -> dict:
     fields = {k.strip().lower(): v.strip() for k, _, v in
               (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
     block = rest[:length]
-    stated = fields.get("warc-block-digest", "")
-    if stated.startswith("sha1:") and stated[5:] != sha1_label(block):
+    algorithm, _, stated = fields.get("warc-block-digest", "").partition(":")
+    if algorithm.lower() == "sha1" and stated.upper() not in (sha1_label(block), hashlib.sha1(block).hexdigest().upper()):
         raise Damaged("the block digest is wrong")
-    http, _, payload = block.partition(b"\r\n\r\n")
-    kind = fields.get("warc-type", "")
-    size = content_length(http + b"\r\n") if kind == "revisit" else len(payload)
-    key = lambda name: unquote(fields[name][len("<urn:page:"):-1]) or None if name in fields else None
-    return {"record_type": kind, "record_id": key("warc-record-id"), "refers_to": key("warc-refers-to"),
+    kind, http, payload = fields.get("warc-type", ""), b"", block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    size = len(payload)
+    if kind == "revisit":
+        length = LENGTH.search(http + b"\r\n")
+        payload, size = None, int(length[1]) if length else None
+    return {"record_type": kind, "record_id": record_key(fields.get("warc-record-id")),
+            "refers_to": record_key(fields.get("warc-refers-to")),
             "url": unquote(fields["warc-target-uri"]) if "warc-target-uri" in fields else None,
             "payload_bytes": size, "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:"),
-            "payload": payload if kind != "revisit" else None}
+            "payload": payload}
 
 
 def next_record(archive: Archive, at: int) -> int:
