@@ -23,17 +23,22 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     while True:
         turn += 1
         both = links.union(links.select("b", "a"))
-        large = _to_smallest(both, both.groupBy("a").agg(F.min("b").alias("low")), larger=True)
+        large = _to_smallest(both, _lowest(both, scratch, f"low-{turn}"), larger=True)
         large = scratch.store(large.distinct(), f"large-{turn}")
-        small = _to_smallest(large, large.groupBy("a").agg(F.min("b").alias("low")), larger=False)
+        small = _to_smallest(large, _lowest(large, scratch, f"lower-{turn}"), larger=False)
         small = scratch.store(small.distinct(), f"links-{turn}")
-        scratch.drop(f"large-{turn}")
-        scratch.drop(f"links-{turn - 1}")
+        for done in (f"low-{turn}", f"large-{turn}", f"lower-{turn}", f"links-{turn - 1}"):
+            scratch.drop(done)
         links, before, state = small, state, _state(small)
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
+def _lowest(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """Each node's smallest neighbour, stored: only a join with a table of its own can split a node of very many links."""
+    return scratch.store(links.groupBy("a").agg(F.min("b").alias("low")), name)
+
+
 def _to_smallest(links: DataFrame, lowest: DataFrame, larger: bool) -> DataFrame:
     """Link the larger, or the smaller, neighbours of each node ``a`` to its smallest neighbour or itself."""
     joined = links.join(lowest, "a").withColumn("low", F.least("a", "low"))
