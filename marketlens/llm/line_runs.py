@@ -3,7 +3,8 @@
 Documents arrive in batches. The index keeps the hash of every long enough line
 together with the document that owns it, in runs sorted by hash. A new batch is
 reduced to one row per line, merge-anti-joined with the runs, and what is new
-becomes a run of level 0. As soon as a level holds ``fanout`` runs, they are
+becomes a run of level 0. Runs are stored in buckets by hash and sorted, so a batch
+is shuffled to them and they are neither shuffled nor sorted again. As soon as a level holds ``fanout`` runs, they are
 merged into one of the next level, so each hash is rewritten a logarithmic
 number of times and a batch joins few runs.
 
@@ -15,13 +16,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import Scratch, batches, pieces
+from marketlens.llm.storage import Scratch, batches, pieces, table_partitions
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -37,7 +40,8 @@ class LineIndex:
 
     def __init__(self, scratch: Scratch, *, fanout: int = 3, least_chars: int = 10):
         self._scratch, self._fanout, self._least = scratch, fanout, least_chars
-        self._levels: list[list[str]] = []
+        self._levels: list[list[tuple[str, DataFrame]]] = []
+        self._buckets = table_partitions(scratch.spark)
         self._made = 0
 
     def add(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -57,43 +61,45 @@ class LineIndex:
 
         new = docs.select(id_col, text_col).mapInArrow(keys, f"owner {kind}, key binary") \
             .groupBy("key").agg(F.min("owner").alias("owner"))
-        for run in self._runs():
-            new = new.join(run.select("key"), "key", "left_anti")
-        self._put(0, new)
-        level = 0
-        while len(self._levels[level]) >= self._fanout:
-            full = self._levels[level]
-            self._levels[level] = []
-            self._put(level + 1, self._union([self._read(name) for name in full]).repartition("key"))
-            for name in full:
-                self._scratch.drop(name)
-            level += 1
+        with self._sorted_scans():
+            for run in self._runs():
+                new = new.join(run.select("key").hint("merge"), "key", "left_anti")
+            self._put(0, new)
+            level = 0
+            while len(self._levels[level]) >= self._fanout:
+                full = self._levels[level]
+                self._levels[level] = []
+                # Grouping by key keeps the runs' buckets together; no key is in two runs.
+                merged = reduce(DataFrame.unionByName, (run for _, run in full)).groupBy("key")
+                self._put(level + 1, merged.agg(F.min("owner").alias("owner")))
+                for name, _ in full:
+                    self._scratch.drop(name)
+                level += 1
 
     def _put(self, level: int, rows: DataFrame) -> None:
         name = f"run-{self._made:05d}-level-{level}"
         self._made += 1
-        stored = self._scratch.store(rows.sortWithinPartitions("key"), name)
-        self._schema = stored.schema
         while len(self._levels) <= level:
             self._levels.append([])
-        self._levels[level].append(name)
-
-    def _read(self, name: str) -> DataFrame:
-        return self._scratch.spark.read.schema(self._schema).parquet(f"{self._scratch.folder}/{name}")
+        self._levels[level].append((name, self._scratch.store_sorted(rows, name, "key", self._buckets)))
+
+    @contextmanager
+    def _sorted_scans(self) -> Iterator[None]:
+        """Let Spark rely on the order of stored runs while a batch is added."""
+        conf, name = self._scratch.spark.conf, "spark.sql.legacy.bucketedTableScan.outputOrdering"
+        before = conf.get(name)
+        conf.set(name, "true")
+        try:
+            yield
+        finally:
+            conf.set(name, before)
 
     def _runs(self) -> list[DataFrame]:
-        return [self._read(name) for level in self._levels for name in level]
-
-    @staticmethod
-    def _union(runs: list[DataFrame]) -> DataFrame:
-        whole = runs[0]
-        for run in runs[1:]:
-            whole = whole.unionByName(run)
-        return whole
+        return [run for level in self._levels for _, run in level]
 
     def describe(self) -> str:
         """The runs of each level, as JSON."""
-        return json.dumps(self._levels)
+        return json.dumps([[name for name, _ in level] for level in self._levels])
 
     def apply(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``docs`` without the lines that another document owns.
@@ -102,7 +108,7 @@ class LineIndex:
         before dropping and ``n_dropped``. A null text is an empty one. Repeated
         lines stay within the document that owns them, and short lines always.
         """
-        owned = self._union(self._runs()).groupBy("owner").agg(F.collect_list("key").alias("__owned")) \
+        owned = reduce(DataFrame.unionByName, self._runs()).groupBy("owner").agg(F.collect_list("key").alias("__owned")) \
             .withColumnRenamed("owner", "__owner")
         joined = docs.drop("n_lines", "n_dropped").join(owned, F.col(id_col).eqNullSafe(F.col("__owner")), "left") \
             .drop("__owner")

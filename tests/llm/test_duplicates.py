@@ -111,6 +111,23 @@ def test_runs_are_merged_by_level_and_replays_change_nothing(spark, scratch):
     assert [index.apply(d).first().n_dropped for d in docs] == [0, 1, 1, 1]
 
 
+def test_stored_runs_are_neither_shuffled_nor_sorted_again(spark, scratch, monkeypatch):
+    plans, store = [], scratch.store_sorted
+
+    def watch(df, *rest):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, *rest)
+
+    monkeypatch.setattr(scratch, "store_sorted", watch)
+    index = line_runs.LineIndex(scratch, fanout=3)
+    for i in range(3):
+        index.add(spark.createDataFrame([(i, f"a line that all have\na line of document {i}")], "doc_id long, text string"))
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1, 1, 0]
+    assert [plan.count("Sort [") for plan in plans] == [0, 1, 1, 0]
+    assert [plan.count("SortMergeJoin") for plan in plans] == [0, 1, 2, 0]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("sorted_")]
+
+
 def test_batches_hold_each_row_once(odd_docs):
     docs = odd_docs.withColumn("doc_id", F.when(F.col("doc_id") != 3, F.col("doc_id")))
     parts = line_runs.id_batches(docs, 4)
