@@ -78,7 +78,7 @@ def buyer_dimension(buyers: DataFrame) -> DataFrame:
     return least_per_key(buyers, ["customer_id"], order)
 
 
-def parse_order_times(df: DataFrame, cols: Sequence[str] = TIME_COLUMNS) -> DataFrame:
+def coerce_timestamps(df: DataFrame, cols: Sequence[str] = TIME_COLUMNS) -> DataFrame:
     """Parse text time columns strictly into ``timestamp_ntz``; bad text becomes null."""
     types = dict(df.dtypes)
     casts = {}
@@ -92,10 +92,6 @@ def parse_order_times(df: DataFrame, cols: Sequence[str] = TIME_COLUMNS) -> Data
     return df.withColumns(casts) if casts else df
 
 
-def coerce_timestamps(df: DataFrame, cols: Sequence[str] = TIME_COLUMNS) -> DataFrame:
-    return parse_order_times(df, cols)
-
-
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(cols))
 
@@ -123,7 +119,7 @@ def classify_orders(current: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG)
         "raw_purchase_time": raw.cast("string"),
         "reject_reason": rejection_reason(raw, parsed, config),
     })
-    return add_calendar_columns(parse_order_times(flagged))
+    return add_calendar_columns(coerce_timestamps(flagged))
 
 
 def clean_orders(current: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:

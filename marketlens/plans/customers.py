@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.functions.scalar import bin_score, days_since, month_label, rounded_mean, threshold_label
-from marketlens.operators.relational import order_payment_totals, share_of_total
+from marketlens.operators.cleaning import fill_missing
+from marketlens.operators.relational import order_payment_totals, share_of_total, value_counts
 from marketlens.schemas import MONEY_SUM
 
 PLACE_COLUMNS = ("customer_unique_id", "customer_city", "customer_state")
@@ -43,12 +44,13 @@ def account_features(
         F.max("order_purchase_timestamp").alias("last_purchase"),
     )
     joined = buyers.select("customer_id", *keep).join(per_account, "customer_id", "left")
+    joined = fill_missing(joined, ["order_count", "distinct_orders", "paid"])
     return joined.select(
         "customer_id",
         *keep,
-        F.coalesce(F.col("order_count"), F.lit(0)).cast(T.LongType()).alias("order_count"),
-        F.coalesce(F.col("distinct_orders"), F.lit(0)).cast(T.LongType()).alias("distinct_orders"),
-        F.coalesce(F.col("paid"), F.lit(0)).cast(MONEY_SUM).alias("total_spent"),
+        F.col("order_count").cast(T.LongType()),
+        F.col("distinct_orders").cast(T.LongType()),
+        F.col("paid").cast(MONEY_SUM).alias("total_spent"),
         F.col("last_purchase"),
         F.coalesce(F.year("last_purchase"), F.lit(0)).cast(T.IntegerType()).alias("last_purchase_year"),
     )
@@ -141,11 +143,7 @@ def segment_profile(rfm: DataFrame) -> DataFrame:
 
 def segment_distribution(rfm: DataFrame) -> DataFrame:
     """Accounts per segment, largest first."""
-    return (
-        rfm.groupBy("customer_segment")
-        .agg(F.count(F.lit(1)).alias("customers"))
-        .orderBy(F.col("customers").desc(), F.col("customer_segment").asc())
-    )
+    return value_counts(rfm, "customer_segment", "customers")
 
 
 def segment_by_state(rfm_with_place: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
-from marketlens.functions.scalar import month_of_index, rounded_mean
-from marketlens.operators.relational import keep_groups_min_size, order_payment_totals
+from marketlens.functions.scalar import equals_flag, month_of_index, rounded_mean
+from marketlens.operators.relational import keep_groups_min_size, order_payment_totals, value_counts
 from marketlens.schemas import MONEY_SUM
 
 HASH_BUCKETS = 1_000_000
@@ -91,11 +91,7 @@ def user_segmentation(features: DataFrame, config: AnalysisConfig = DEFAULT_CONF
 
 def cluster_distribution(clusters: DataFrame) -> DataFrame:
     """Accounts per cluster, largest first, ties by cluster number."""
-    return (
-        clusters.groupBy("cluster")
-        .agg(F.count(F.lit(1)).alias("customers"))
-        .orderBy(F.col("customers").desc(), "cluster")
-    )
+    return value_counts(clusters, "cluster", "customers")
 
 
 def cluster_profile(clusters: DataFrame) -> DataFrame:
@@ -160,7 +156,7 @@ def purchase_prediction(
     """
     label = f"purchased_{config.target_year}"
     data = features.join(split, "customer_id", "inner").withColumn(
-        label, (F.col("last_purchase_year") == F.lit(config.target_year)).cast(T.IntegerType())
+        label, equals_flag("last_purchase_year", config.target_year)
     )
     assembled = with_feature_vector(data)
     model = fit_purchase_model(assembled.where(~F.col("is_test")), label)

@@ -14,14 +14,21 @@ from pyspark.sql import types as T
 
 from marketlens.functions.scalar import format_amount, format_count, month_index, month_label, scaled_ratio
 from marketlens.functions.text import fold_text
+from marketlens.operators.cleaning import drop_missing, filter_equals, select_rename
 from marketlens.operators.relational import (
     account_item_totals,
     account_payment_totals,
+    count_by,
+    distinct_values,
     join_population,
+    keep_keys,
     money_sum,
     order_item_totals,
     order_payment_totals,
+    order_payments,
     share_of_total,
+    sort_by,
+    summarize_by,
     top_k,
     with_place,
 )
@@ -34,13 +41,13 @@ from marketlens.schemas import MONEY, MONEY_SUM
 
 def customers_by_state(buyer_rows: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` states (exact text, null a group) with the most buyer accounts."""
-    counts = buyer_rows.groupBy("customer_state").agg(F.count(F.lit(1)).alias("user_count"))
+    counts = count_by(buyer_rows, "customer_state", name="user_count")
     return top_k(counts, "user_count", k, "customer_state")
 
 
 def customers_by_city(buyer_rows: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` city names with the most accounts, one name across states one group."""
-    counts = buyer_rows.groupBy("customer_city").agg(F.count(F.lit(1)).alias("user_count"))
+    counts = count_by(buyer_rows, "customer_city", name="user_count")
     return top_k(counts, "user_count", k, "customer_city")
 
 
@@ -50,7 +57,7 @@ def customers_by_city_folded(buyer_rows: DataFrame, k: int = 20) -> DataFrame:
     Accounts are first counted per stored spelling; only the distinct
     spellings go through the folding function, then their counts are summed.
     """
-    per_spelling = buyer_rows.groupBy("customer_city").agg(F.count(F.lit(1)).alias("n"))
+    per_spelling = count_by(buyer_rows, "customer_city", name="n")
     folded = per_spelling.withColumn("city_key", fold_text("customer_city"))
     counts = folded.groupBy("city_key").agg(F.sum("n").cast(T.LongType()).alias("user_count"))
     return top_k(counts, "user_count", k, "city_key")
@@ -58,12 +65,7 @@ def customers_by_city_folded(buyer_rows: DataFrame, k: int = 20) -> DataFrame:
 
 def distinct_states(buyer_rows: DataFrame) -> DataFrame:
     """Sorted distinct non-null states, exact text, for the state selector."""
-    return (
-        buyer_rows.select("customer_state")
-        .where(F.col("customer_state").isNotNull())
-        .distinct()
-        .orderBy("customer_state")
-    )
+    return distinct_values(buyer_rows, "customer_state")
 
 
 # --- payment sales by place ------------------------------------------------------
@@ -79,18 +81,16 @@ def _payments_by(orders: DataFrame, payments: DataFrame, buyers: DataFrame, plac
 
 def spend_by_city(orders: DataFrame, payments: DataFrame, buyers: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` cities (exact text, across states) with the largest cleaned payments."""
-    sums = _payments_by(orders, payments, buyers, "customer_city").select(
-        "customer_city", F.col("total_sales").alias("gml_city")
-    )
+    sums = _payments_by(orders, payments, buyers, "customer_city")
+    sums = select_rename(sums, {"customer_city": "customer_city", "total_sales": "gml_city"})
     return top_k(sums, "gml_city", k, "customer_city")
 
 
 def spend_by_state(orders: DataFrame, payments: DataFrame, buyers: DataFrame) -> DataFrame:
     """Cleaned payments per state, every state with payments, largest first."""
-    sums = _payments_by(orders, payments, buyers, "customer_state").select(
-        "customer_state", F.col("total_sales").alias("gml_state")
-    )
-    return sums.orderBy(F.col("gml_state").desc(), F.col("customer_state").asc_nulls_last())
+    sums = _payments_by(orders, payments, buyers, "customer_state")
+    sums = select_rename(sums, {"customer_state": "customer_state", "total_sales": "gml_state"})
+    return sort_by(sums, ["gml_state", "customer_state"], [True, False])
 
 
 def state_monthly_sales(orders: DataFrame, payments: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -115,15 +115,13 @@ def state_monthly_sales(orders: DataFrame, payments: DataFrame, buyers: DataFram
 
 def payment_mix(payments: DataFrame) -> DataFrame:
     """Cleaned payment rows and their share per payment type (exact text, null a group)."""
-    counts = payments.groupBy("payment_type").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.withColumn("pct", share_of_total("cnt")).orderBy(
-        F.col("cnt").desc(), F.col("payment_type").asc_nulls_last()
-    )
+    counts = count_by(payments, "payment_type").withColumn("pct", share_of_total("cnt"))
+    return sort_by(counts, ["cnt", "payment_type"], [True, False])
 
 
 def _paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per cleaned order with at least one cleaned payment."""
-    return orders.select("order_id", "weekday", "hour").join(order_payment_totals(payments), "order_id", "inner")
+    return order_payments(orders.select("order_id", "weekday", "hour"), order_payment_totals(payments))
 
 
 def weekday_hour_grid(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -170,11 +168,7 @@ def sales_by_hour(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def orders_by_status(orders: DataFrame) -> DataFrame:
     """Cleaned orders per status (exact text, null a group), most frequent first."""
-    return (
-        orders.groupBy("order_status")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .orderBy(F.col("cnt").desc(), F.col("order_status").asc_nulls_last())
-    )
+    return sort_by(count_by(orders, "order_status"), ["cnt", "order_status"], [True, False])
 
 
 def monthly_order_trend(orders: DataFrame) -> DataFrame:
@@ -184,8 +178,7 @@ def monthly_order_trend(orders: DataFrame) -> DataFrame:
     orders without a second, distinct-count shuffle.
     """
     return (
-        orders.groupBy("year", "month")
-        .agg(F.count(F.lit(1)).alias("order_count"))
+        count_by(orders, ["year", "month"], name="order_count")
         .withColumn("period", F.concat_ws("-", F.col("year").cast("string"), F.col("month").cast("string")))
         .orderBy("year", "month")
     )
@@ -193,20 +186,13 @@ def monthly_order_trend(orders: DataFrame) -> DataFrame:
 
 def monthly_order_counts(orders: DataFrame) -> DataFrame:
     """Cleaned orders per purchase month labelled ``yyyy-MM``, in month order."""
-    return (
-        orders.groupBy(month_label("order_purchase_timestamp").alias("month"))
-        .agg(F.count(F.lit(1)).alias("order_count"))
-        .orderBy("month")
-    )
+    return count_by(orders, month_label("order_purchase_timestamp").alias("month"), name="order_count").orderBy("month")
 
 
 def monthly_status_mix(orders: DataFrame) -> DataFrame:
     """Cleaned orders per purchase month and status."""
-    return (
-        orders.groupBy(month_label("order_purchase_timestamp").alias("month"), "order_status")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .orderBy("month", F.col("order_status").asc_nulls_last())
-    )
+    counts = count_by(orders, [month_label("order_purchase_timestamp").alias("month"), "order_status"])
+    return sort_by(counts, ["month", "order_status"])
 
 
 # --- products and item sales ---------------------------------------------------------
@@ -233,17 +219,16 @@ def _item_sales_by_state(orders: DataFrame, lines: DataFrame, buyers: DataFrame)
 
 def region_sales(orders: DataFrame, lines: DataFrame, buyers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` states with the largest item sales; a null state is dropped."""
-    sums = _item_sales_by_state(orders, lines, buyers).where(F.col("customer_state").isNotNull())
+    sums = drop_missing(_item_sales_by_state(orders, lines, buyers), ["customer_state"])
     return top_k(sums, "sales", k, "customer_state")
 
 
 def region_sales_for_state(orders: DataFrame, lines: DataFrame, buyers: DataFrame, state: str = "SP") -> DataFrame:
     """Item sales of one state chosen by exact text; no row when it has no items.
 
-    The filter reaches the buyer rows before any join.
+    Without a state (None), every state. The filter reaches the buyer rows before any join.
     """
-    chosen = buyers.where(F.col("customer_state") == F.lit(state))
-    return _item_sales_by_state(orders, lines, chosen)
+    return _item_sales_by_state(orders, lines, filter_equals(buyers, "customer_state", state))
 
 
 def region_per_capita(orders: DataFrame, lines: DataFrame, buyers: DataFrame, population: DataFrame) -> DataFrame:
@@ -251,7 +236,7 @@ def region_per_capita(orders: DataFrame, lines: DataFrame, buyers: DataFrame, po
 
     Sales are summed per state before the (state-grain) population join.
     """
-    sales = _item_sales_by_state(orders, lines, buyers).where(F.col("customer_state").isNotNull())
+    sales = drop_missing(_item_sales_by_state(orders, lines, buyers), ["customer_state"])
     joined = join_population(sales.withColumnRenamed("customer_state", "state"), population)
     return joined.select(
         F.col("state"),
@@ -395,7 +380,8 @@ def top_sellers_by_sales(orders: DataFrame, lines: DataFrame, k: int = 20) -> Da
     """
     per_order = lines.groupBy("order_id", "seller_id").agg(
         F.count(F.lit(1)).alias("items"), money_sum("price").alias("sales")
-    ).join(orders.select("order_id"), "order_id", "left_semi")
+    )
+    per_order = keep_keys(per_order, orders.select("order_id"), "order_id")
     per_seller = per_order.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("items").cast(T.LongType()).alias("items"),
@@ -436,9 +422,8 @@ def freight_by_state(orders: DataFrame, lines: DataFrame, buyers: DataFrame) ->
     per_order = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items"), money_sum("price").alias("sales"), money_sum("freight_value").alias("freight")
     )
-    per_account = orders.select("order_id", "customer_id").join(per_order, "order_id", "inner").groupBy(
-        "customer_id"
-    ).agg(F.sum("items").alias("items"), F.sum("sales").alias("sales"), F.sum("freight").alias("freight"))
+    sold = orders.select("order_id", "customer_id").join(per_order, "order_id", "inner")
+    per_account = summarize_by(sold, "customer_id", {name: ("sum", name) for name in ("items", "sales", "freight")})
     per_state = with_place(per_account, buyers).groupBy("customer_state").agg(
         F.sum("items").cast(T.LongType()).alias("items"),
         F.sum("sales").cast(MONEY_SUM).alias("item_sales"),

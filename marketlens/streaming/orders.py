@@ -21,6 +21,8 @@ from marketlens import schemas
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.functions.scalar import month_label, parse_timestamp
 from marketlens.operators import cleaning
+from marketlens.operators.cleaning import filter_time_range
+from marketlens.operators.relational import count_distinct_by
 from marketlens.sources.files import write_table
 from marketlens.streaming.tables import read_written, state_partitions, stream_source
 
@@ -89,10 +91,8 @@ def run_order_stream(
 
 def _counting_orders(stream: DataFrame, config: AnalysisConfig) -> DataFrame:
     """Export rows whose purchase text is valid and inside the configured range."""
-    ts = parse_timestamp("order_purchase_timestamp")
-    lo = F.lit(config.start).cast(T.TimestampNTZType())
-    hi = F.lit(config.end).cast(T.TimestampNTZType())
-    return stream.withColumn("purchase_ts", ts).where(F.col("purchase_ts").between(lo, hi))
+    timed = stream.withColumn("purchase_ts", parse_timestamp("order_purchase_timestamp"))
+    return filter_time_range(timed, "purchase_ts", config.start, config.end)
 
 
 def _overwrite_sink(path: str):
@@ -202,9 +202,6 @@ def flush_open_days(spark: SparkSession, closed: DataFrame, all_rows: DataFrame,
     error admits - and added to the closed days.
     """
     rows = _counting_orders(all_rows, config).withColumn("purchase_day", F.to_date("purchase_ts"))
-    open_days = (
-        rows.join(closed.select("purchase_day"), "purchase_day", "left_anti")
-        .groupBy("purchase_day")
-        .agg(F.count_distinct("order_id").alias("order_count"))
-    )
+    still_open = rows.join(closed.select("purchase_day"), "purchase_day", "left_anti")
+    open_days = count_distinct_by(still_open, "purchase_day", "order_id", "order_count")
     return closed.unionByName(open_days).orderBy("purchase_day")
