@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.storage import table_partitions
+
 BLANK = r"[\x20\x09-\x0D]+"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 LEVELS = (1.0, 0.9995, 0.999, 0.998, 0.995, 0.99)
@@ -113,14 +115,17 @@ def choose_cutoffs(measured: DataFrame, *, good: str = "quality", stratum: str =
     """
     rules = rule_measures()
     steps = steps_of(list(rules))
+    salts = table_partitions(measured.sparkSession)  # a stratum may hold most documents, so its rows meet in many tasks
     values = measured.where((F.col(good) == 1) & ~base_failure()).select(
         stratum_name(stratum).alias("stratum"), (F.pmod(F.xxhash64(id_col), F.lit(2)) == 0).alias("tuning"),
+        F.pmod(F.xxhash64(F.lit("salt"), id_col), F.lit(salts)).alias("salt"),
         *[value.alias(name) for name, value in rules.items()])
     proposed = values.where("tuning").groupBy("stratum").agg(*[
-        F.percentile_approx(name, list(LEVELS), 10_000).alias(f"{name}_cutoffs") for name in rules])
+        F.percentile_approx(name, list(LEVELS), 10_000).alias(f"{name}_cutoffs") for name in rules]) \
+        .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     rejects = lambda step: F.greatest(F.lit(False), *[
         F.col(name) > F.col(f"{name}_cutoffs")[level] for name, level in step.items()])
-    strata = values.where("NOT tuning").join(proposed, "stratum").groupBy("stratum").agg(
+    strata = values.where("NOT tuning").join(proposed, ["stratum", "salt"]).groupBy("stratum").agg(
         F.count("*").alias("tested"), F.array(*[F.count_if(rejects(step)) for step in steps]).alias("rejected"),
         *[F.any_value(f"{name}_cutoffs").alias(f"{name}_cutoffs") for name in rules])
     # One row per stratum from here on.
