@@ -175,8 +175,52 @@ def equal_tastes(owned: DataFrame) -> DataFrame:
     return mark.join(first, ["n", "h1", "h2"]).select("customer_unique_id", "like", "n")
 
 
+def scored_products(
+    owned: DataFrame, pairs: DataFrame, product_orders: DataFrame, k: int, many: int
+) -> DataFrame:
+    """(like, product_id, score): for each person in ``owned`` at least the ``k`` best-scored products not bought yet.
+
+    A product with more than ``many`` partners is in the hands of many persons, so
+    the partners are not listed for each of them. Those products that a person has
+    are a bundle, scored once for all who have the same one. Only its best partners
+    matter, unless another product of the person leads to them too: these are
+    looked up. A score may be given twice, once without the other products' share;
+    the larger one is right.
+    """
+    together = pairs.select(F.inline(F.array(
+        F.struct(F.col("product_a").alias("product_id"), F.col("product_b").alias("other"), "orders_together"),
+        F.struct(F.col("product_b").alias("product_id"), F.col("product_a").alias("other"), "orders_together"),
+    )))
+    popular = together.groupBy("product_id").agg(F.count(F.lit(1)).alias("partners")).where(
+        F.col("partners") > many
+    ).select("product_id")
+    bundles = owned.join(popular, "product_id").groupBy("like", "n").agg(
+        F.array_sort(F.collect_set("product_id")).alias("bundle")
+    )
+    scores = bundles.groupBy("bundle").agg(F.max("n").alias("most")).select(
+        "bundle", "most", F.explode("bundle").alias("product_id")
+    ).join(together, "product_id").groupBy("bundle", "most", F.col("other").alias("product_id")).agg(
+        F.sum("orders_together").alias("bundle_score")
+    )
+    # Of the first n + k partners, a person with n products lacks at least k.
+    order = Window.partitionBy("bundle").orderBy(F.col("bundle_score").desc(), F.col("orders").desc(), "product_id")
+    best = scores.join(product_orders, "product_id").withColumn("place", F.row_number().over(order)).where(
+        F.col("place") <= F.col("most") + k
+    ).select("bundle", "place", "product_id", "bundle_score")
+    from_bundles = bundles.join(best, "bundle").where(F.col("place") <= F.col("n") + k).select(
+        "like", "product_id", F.col("bundle_score").alias("score")
+    )
+    others = owned.join(popular, "product_id", "left_anti").join(together, "product_id").groupBy(
+        "like", F.col("other").alias("product_id")
+    ).agg(F.sum("orders_together").alias("score"))
+    from_others = others.join(bundles.select("like", "bundle"), "like", "left").join(
+        scores.select("bundle", "product_id", "bundle_score"), ["bundle", "product_id"], "left"
+    ).select("like", "product_id", (F.col("score") + F.coalesce("bundle_score", F.lit(0))).alias("score"))
+    return from_bundles.unionByName(from_others)
+
+
 def product_recommendations(
-    owned: DataFrame, tastes: DataFrame, pairs: DataFrame, product_orders: DataFrame, k: int = 5
+    owned: DataFrame, tastes: DataFrame, pairs: DataFrame, product_orders: DataFrame, k: int = 5, many: int = 200
 ) -> DataFrame:
     """The ``k`` products that each person has not bought yet and that go best with those bought.
 
@@ -189,13 +233,7 @@ def product_recommendations(
     owned = owned.join(tastes.where(F.col("customer_unique_id") == F.col("like")), "customer_unique_id").select(
         "like", "product_id", "n"
     )
-    together = pairs.select(F.inline(F.array(
-        F.struct(F.col("product_a").alias("product_id"), F.col("product_b").alias("other"), "orders_together"),
-        F.struct(F.col("product_b").alias("product_id"), F.col("product_a").alias("other"), "orders_together"),
-    )))
-    scored = owned.join(together, "product_id").groupBy("like", F.col("other").alias("product_id")).agg(
-        F.sum("orders_together").alias("score")
-    )
+    scored = scored_products(owned, pairs, product_orders, k, many)
     # The best-selling products fill up: of n + k of them, a person with n products lacks at least k.
     most = (owned.agg(F.max("n")).first()[0] or 0) + k
     best = product_orders.orderBy(F.col("orders").desc(), "product_id").limit(most).withColumn(

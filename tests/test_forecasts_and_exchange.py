@@ -130,3 +130,25 @@ def test_recommendations_for_people_with_the_same_products(spark):
     found = orders.product_recommendations(owned, orders.equal_tastes(owned), orders.products_bought_together(baskets, counts), counts)
     assert sorted(tuple(r) for r in found.collect()) == [
         ("solo", 1, "b", 2), ("solo", 2, "c", 1), ("twin", 1, "b", 2), ("twin", 2, "c", 1)]
+
+
+def test_popular_products_are_scored_once_for_all_their_buyers(spark):
+    # Made-up baskets: two products were sold with most of the others, which 60 persons own in different mixtures.
+    sets = [{"hub", f"p{i:02}"} for i in range(60)] + [{"top", f"p{i:02}"} for i in range(0, 60, 2)]
+    sets += [{f"p{i:02}", f"p{i * 7 % 60:02}", f"p{i * 11 % 60:02}"} for i in range(0, 60, 5)] + [{"hub", "top"}] * 3
+    mine = {f"person{i:02}": {"hub", f"p{i:02}"} | ({"top"} if i % 3 else set()) for i in range(60)} | {"new": {"p07", "p35"}}
+    baskets = spark.createDataFrame([(str(i), x) for i, bought in enumerate(sets) for x in bought], "order_id string, product_id string")
+    owned = spark.createDataFrame([(who, x) for who, bought in mine.items() for x in bought],
+                                  "customer_unique_id string, product_id string")
+    counts, tastes = orders.orders_per_product(baskets), orders.equal_tastes(owned)
+    pairs = orders.products_bought_together(baskets, counts)
+    found = orders.product_recommendations(owned, tastes, pairs, counts, many=20)
+
+    expected = []
+    for who, bought in mine.items():
+        ranked = sorted((-sum(len({x, y} & b) == 2 for x in bought for b in sets), -sum(y in b for b in sets), y)
+                        for y in set().union(*sets) - bought)
+        expected += [(who, place, y, -score) for place, (score, _, y) in enumerate(ranked[:5], 1)]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+    sizes = owned.join(tastes, "customer_unique_id").select("like", "product_id", "n")
+    assert orders.scored_products(sizes, pairs, counts, 5, many=20).count() < 61 * 20  # not 60 persons by 60 partners
