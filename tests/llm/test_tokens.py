@@ -43,6 +43,13 @@ def test_an_added_token_in_a_text_keeps_its_id(cached, plain):
     assert 50256 in plain(text) and cached.encode([text]) == [as_bytes(plain(text))]
 
 
+def test_words_around_newlines_are_cached_one_by_one(tokenizers_dir, plain):
+    fresh = Encoder(f"{tokenizers_dir}/byte_bpe_50k.json")
+    texts = [f"so w{i}.\nThen{j} on" for i in range(30) for j in range(30)]
+    assert fresh.encode(texts) == [as_bytes(plain(t)) for t in texts]
+    assert len(fresh._words) <= 30 + 30 + 1  # not one for each of the 900 pairs
+
+
 @settings(max_examples=1500, deadline=None)
 @given(st.text(alphabet="ab ,.'s\n\t\r  \x1cé1", max_size=30))
 def test_any_white_space_is_cut_right(cached, plain, text):
