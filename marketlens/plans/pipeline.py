@@ -14,9 +14,11 @@ from pyspark.sql import types as T
 
 from marketlens.config import AnalysisConfig
 from marketlens.operators import quality
+from marketlens.operators.cleaning import CALENDAR_COLUMNS
 from marketlens.plans import customers, models, reports
-from marketlens.plans.prepared import Prepared
-from marketlens.sources.files import read_csv_table, write_table
+from marketlens.plans.prepared import ORDER_FACT_COLUMNS, Prepared
+from marketlens.session import run_folder
+from marketlens.sources.files import read_csv_table, write_buckets, write_table
 
 CLEANED_TABLES = ("cleaned_orders", "cleaned_customers", "cleaned_payments", "cleaned_order_items")
 
@@ -100,6 +102,12 @@ class StoredTables:
         self.config = config
 
 
+def bucketed(df: DataFrame, key: str) -> DataFrame:
+    """A working copy of ``df`` in buckets by ``key``, so that the reports joining it need not shuffle it each time."""
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return write_buckets(df.repartition(buckets, key), run_folder(df.sparkSession, "bucketed"), key, buckets)
+
+
 def full_batch_run(spark: SparkSession, prepared: Prepared, out_dir: str) -> DataFrame:
     """Clean, export, run every report, fit every model and write every result table.
 
@@ -109,7 +117,8 @@ def full_batch_run(spark: SparkSession, prepared: Prepared, out_dir: str) -> Dat
     config = prepared.config
     clean_and_export(prepared, out)
     s = StoredTables(spark, out, prepared.population, config)
-    o, p, b, li = s.cleaned_orders, s.cleaned_payments, s.buyer_rows, s.order_lines
+    o = bucketed(s.cleaned_orders.select(*ORDER_FACT_COLUMNS, *CALENDAR_COLUMNS).drop("exported_at"), "order_id")
+    p, b, li = bucketed(s.cleaned_payments, "order_id"), bucketed(s.buyer_rows, "customer_id"), s.order_lines
 
     features = customers.account_features(b, o, p, keep=customers.PLACE_COLUMNS)
     write_table(features, f"{out}/customer_features")

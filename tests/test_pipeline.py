@@ -60,3 +60,11 @@ def test_command_line_runs_one_job(spark, sf0001):
     out = scratch_dir("cli-") + "/spend"
     assert main(["job", "spend_by_state", "--root", sf0001, "--out", out]) == 0
     assert as_bag(spark.read.parquet(out).collect()) == as_bag(jobs.spend_by_state(spark, sf0001).collect())
+
+
+def test_reports_on_bucketed_tables_do_not_shuffle_them(spark, sf0001):
+    p = Prepared.load(spark, sf0001)
+    orders, payments = (pipeline.bucketed(df, "order_id") for df in (p.cleaned_orders, p.cleaned_payments))
+    joined = orders.hint("merge").join(payments, "order_id")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == p.cleaned_orders.join(p.cleaned_payments, "order_id").count()
