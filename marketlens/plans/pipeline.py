@@ -8,6 +8,8 @@ tables are what the dashboards reload.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +28,19 @@ CLEANED_TABLES = ("cleaned_orders", "cleaned_customers", "cleaned_payments", "cl
 def clean_and_export(prepared: Prepared, out_dir: str, fmt: str = "parquet") -> dict:
     """Write the four cleaned tables and the order quarantine below ``out_dir``.
 
-    A rerun overwrites all of them. Returns table name to path. The exports are
-    reduced to current orders once, for the cleaned and the rejected ones.
+    A rerun overwrites all of them. Returns table name to path.
+    """
+    def store(df: DataFrame, name: str) -> str:
+        write_table(df, path := f"{out_dir.rstrip('/')}/{name}", fmt)
+        return path
+
+    return export_tables(prepared, store)
+
+
+def export_tables(prepared: Prepared, store: Callable) -> dict:
+    """Call ``store(table, name)`` for the four cleaned tables and the order quarantine; returns name to result.
+
+    The exports are reduced to current orders once, for the cleaned and the rejected ones.
     """
     tables = {
         "cleaned_orders": prepared.cleaned_orders,
@@ -36,14 +49,11 @@ def clean_and_export(prepared: Prepared, out_dir: str, fmt: str = "parquet") ->
         "cleaned_payments": prepared.cleaned_payments,
         "cleaned_order_items": prepared.order_lines,
     }
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
     prepared.current_orders.persist()
     try:
-        for name, df in tables.items():
-            write_table(df, paths[name], fmt)
+        return {name: store(df, name) for name, df in tables.items()}
     finally:
         prepared.current_orders.unpersist()
-    return paths
 
 
 def exchange_as_csv(prepared: Prepared, out_dir: str) -> dict:
@@ -89,23 +99,15 @@ def write_quarantine(prepared: Prepared, out_dir: str) -> dict:
     return paths
 
 
-class StoredTables:
-    """Cleaned tables read back from a clean-and-export folder."""
+def bucketed(df: DataFrame, key: str, path: str | None = None, grouped: bool = False) -> DataFrame:
+    """Store ``df`` in buckets by ``key``, so that the reports joining it need not shuffle it each time.
 
-    def __init__(self, spark: SparkSession, out_dir: str, population: DataFrame, config: AnalysisConfig):
-        out = out_dir.rstrip("/")
-        self.cleaned_orders = spark.read.parquet(f"{out}/cleaned_orders")
-        self.buyer_rows = spark.read.parquet(f"{out}/cleaned_customers")
-        self.cleaned_payments = spark.read.parquet(f"{out}/cleaned_payments")
-        self.order_lines = spark.read.parquet(f"{out}/cleaned_order_items")
-        self.population = population
-        self.config = config
-
-
-def bucketed(df: DataFrame, key: str) -> DataFrame:
-    """A working copy of ``df`` in buckets by ``key``, so that the reports joining it need not shuffle it each time."""
+    ``grouped`` says that ``df`` is grouped or joined by ``key`` and therefore dealt out by it
+    already. Without a ``path`` it is a working copy.
+    """
     buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return write_buckets(df.repartition(buckets, key), run_folder(df.sparkSession, "bucketed"), key, buckets)
+    return write_buckets(df if grouped else df.repartition(buckets, key), path or run_folder(df.sparkSession, "bucketed"),
+                         key, buckets, mode="overwrite" if path else "error")
 
 
 def full_batch_run(spark: SparkSession, prepared: Prepared, out_dir: str) -> DataFrame:
@@ -115,14 +117,20 @@ def full_batch_run(spark: SparkSession, prepared: Prepared, out_dir: str) -> Dat
     """
     out = out_dir.rstrip("/")
     config = prepared.config
-    clean_and_export(prepared, out)
-    s = StoredTables(spark, out, prepared.population, config)
-    o = bucketed(s.cleaned_orders.select(*ORDER_FACT_COLUMNS, *CALENDAR_COLUMNS).drop("exported_at"), "order_id")
-    p, b, li = bucketed(s.cleaned_payments, "order_id"), bucketed(s.buyer_rows, "customer_id"), s.order_lines
-
-    features = customers.account_features(b, o, p, keep=customers.PLACE_COLUMNS)
-    write_table(features, f"{out}/customer_features")
-    features = spark.read.parquet(f"{out}/customer_features")
+    keys = {"cleaned_orders": "order_id", "cleaned_payments": "order_id", "cleaned_customers": "customer_id"}
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        if name in keys:
+            return bucketed(df, keys[name], f"{out}/{name}", grouped=name != "cleaned_payments")
+        write_table(df, f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    stored = export_tables(prepared, store)
+    o = stored["cleaned_orders"].select(*ORDER_FACT_COLUMNS, *CALENDAR_COLUMNS).drop("exported_at")
+    p, b, li = (stored[name] for name in ("cleaned_payments", "cleaned_customers", "cleaned_order_items"))
+
+    features = bucketed(customers.account_features(b, o, p, keep=customers.PLACE_COLUMNS), "customer_id",
+                        f"{out}/customer_features", grouped=True)
     trends = reports.state_monthly_sales(o, p, b)
     write_table(trends, f"{out}/sales_trends")
     trends = spark.read.parquet(f"{out}/sales_trends")
@@ -140,7 +148,7 @@ def full_batch_run(spark: SparkSession, prepared: Prepared, out_dir: str) -> Dat
         "orders_by_status": reports.orders_by_status(o),
         "top_products_by_price": reports.top_products_by_price(li),
         "monthly_order_trend": reports.monthly_order_trend(o),
-        "region_analysis": reports.region_per_capita(o, li, b, s.population),
+        "region_analysis": reports.region_per_capita(o, li, b, prepared.population),
         "rfm_analysis": customers.rfm_analysis(features, config).select(*customers.RFM_COLUMNS),
     }
     for name, df in results.items():

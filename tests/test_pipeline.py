@@ -68,3 +68,19 @@ def test_reports_on_bucketed_tables_do_not_shuffle_them(spark, sf0001):
     joined = orders.hint("merge").join(payments, "order_id")
     assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == p.cleaned_orders.join(p.cleaned_payments, "order_id").count()
+
+
+def test_batch_run_stores_each_table_once_and_can_run_again(spark, sf0001, scratch_dir, monkeypatch):
+    out, paths, write = scratch_dir("batch-"), [], pipeline.write_buckets
+
+    def watch(df, path, *rest, **options):
+        paths.append(path)
+        return write(df, path, *rest, **options)
+
+    monkeypatch.setattr(pipeline, "write_buckets", watch)
+    p = Prepared.load(spark, sf0001)
+    first, again = (as_bag(pipeline.full_batch_run(spark, p, out).collect()) for _ in range(2))
+    names = ["cleaned_orders", "cleaned_customers", "cleaned_payments", "customer_features"]
+    assert paths == 2 * [f"{out}/{name}" for name in names]
+    assert first == again
+    assert as_bag(spark.read.parquet(f"{out}/cleaned_orders").collect()) == as_bag(p.cleaned_orders.collect())
