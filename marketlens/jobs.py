@@ -619,8 +619,7 @@ def _stored_panels(spark: SparkSession, root: str, state: str | None, out_dir: s
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        pipeline.full_batch_run(spark, _prep(spark, root), out)
-        panels = dashboard.refresh_dashboard(spark, out, state)
+        panels = dashboard.panel_datasets(pipeline.store_results(spark, _prep(spark, root), out), state)
     return {name: _store(spark, df, f"{out}/panels/{name}") for name, df in panels.items()}
 
 

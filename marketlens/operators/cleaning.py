@@ -167,6 +167,23 @@ def distinct_lines(order_lines: DataFrame) -> DataFrame:
     return order_lines.dropDuplicates()
 
 
+def copied_rows(df: DataFrame) -> DataFrame:
+    """The hashes (``row_hash``) that several rows of ``df`` have: those of all rows with an identical copy."""
+    hashes = df.groupBy(F.xxhash64(*df.columns).alias("row_hash")).agg(F.count(F.lit(1)).alias("n"))
+    return hashes.where("n > 1").select("row_hash")
+
+
+def distinct_rows(df: DataFrame, copied: DataFrame) -> DataFrame:
+    """Identical rows once, where few have copies: only those are shuffled, the others stay where they are.
+
+    ``copied`` comes from :func:`copied_rows` and is sent to every task.
+    """
+    marked = df.withColumn("row_hash", F.xxhash64(*df.columns))
+    alone = marked.join(F.broadcast(copied), "row_hash", "left_anti")
+    repeated = marked.join(F.broadcast(copied), "row_hash", "left_semi").dropDuplicates()
+    return alone.unionByName(repeated).drop("row_hash")
+
+
 def fill_missing(df: DataFrame, cols: Sequence[str], value=0) -> DataFrame:
     return df.fillna(value, subset=list(cols))
 

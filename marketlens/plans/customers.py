@@ -17,19 +17,23 @@ from pyspark.sql import types as T
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.functions.scalar import bin_score, days_since, month_label, rounded_mean, threshold_label
 from marketlens.operators.cleaning import fill_missing
-from marketlens.operators.relational import order_payment_totals, share_of_total, value_counts
+from marketlens.operators.relational import order_item_totals, order_payment_totals, share_of_total, value_counts
 from marketlens.schemas import MONEY_SUM
 
 PLACE_COLUMNS = ("customer_unique_id", "customer_city", "customer_state")
 
 
 def account_features(
-    buyers: DataFrame, orders: DataFrame, payments: DataFrame, keep=()
+    buyers: DataFrame, orders: DataFrame, payments: DataFrame, keep=(), lines: DataFrame | None = None
 ) -> DataFrame:
     """One row per buyer row: ``order_count`` (joined rows), ``distinct_orders``,
     ``total_spent``, ``last_purchase`` and ``last_purchase_year``, plus the
     buyer columns named in ``keep``.
 
+    With ``lines`` also ``paid_orders`` and ``sold_orders`` (orders with a payment,
+    with a line) and ``item_sales``. Stored with the place columns, such rows serve
+    the sales reports by place as ``accounts``, without another join.
+
     Plan: payments are reduced per order, joined to the orders (unique order
     ids on both sides), reduced per account with a partial aggregation, and
     only then joined to the buyer rows (unique account ids on both sides).
@@ -37,11 +41,18 @@ def account_features(
     per_order = orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
         order_payment_totals(payments), "order_id", "left"
     )
+    sales = {}
+    if lines is not None:
+        per_order = per_order.join(order_item_totals(lines), "order_id", "left")
+        sales = {
+            "paid_orders": F.count("payment_rows"), "sold_orders": F.count("item_rows"), "item_sales": F.sum("item_sales"),
+        }
     per_account = per_order.groupBy("customer_id").agg(
         F.sum(F.greatest(F.coalesce(F.col("payment_rows"), F.lit(0)), F.lit(1))).alias("order_count"),
         F.count(F.lit(1)).alias("distinct_orders"),
         F.sum("paid").alias("paid"),
         F.max("order_purchase_timestamp").alias("last_purchase"),
+        *[total.alias(name) for name, total in sales.items()],
     )
     joined = buyers.select("customer_id", *keep).join(per_account, "customer_id", "left")
     joined = fill_missing(joined, ["order_count", "distinct_orders", "paid"])
@@ -53,6 +64,7 @@ def account_features(
         F.col("paid").cast(MONEY_SUM).alias("total_spent"),
         F.col("last_purchase"),
         F.coalesce(F.year("last_purchase"), F.lit(0)).cast(T.IntegerType()).alias("last_purchase_year"),
+        *sales,
     )
 
 

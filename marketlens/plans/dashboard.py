@@ -73,14 +73,22 @@ def refresh_dashboard(spark, results_dir: str, state: str | None = None,
     With ``state`` the regional panel shows that state only; otherwise the
     top ten states. Returns panel name to DataFrame.
     """
-    t = load_results(spark, results_dir)
+    return panel_datasets(load_results(spark, results_dir), state)
+
+
+def panel_datasets(t: dict, state: str | None = None) -> dict:
+    """Every panel dataset from the tables of a batch run, by name.
+
+    ``customer_features`` is optional: with it, the regional panel joins nothing.
+    """
     orders, lines, buyers = t["cleaned_orders"], t["cleaned_order_items"], t["cleaned_customers"]
     trends, clusters, rfm = t["sales_trends"], t["user_clusters"], t["rfm_analysis"]
+    accounts = t.get("customer_features")
     kpi = reports.kpi_summary(orders, lines, buyers)
     regional = (
-        reports.region_sales_for_state(orders, lines, buyers, state)
+        reports.region_sales_for_state(orders, lines, buyers, state, accounts)
         if state is not None
-        else reports.region_sales(orders, lines, buyers)
+        else reports.region_sales(orders, lines, buyers, accounts=accounts)
     )
     return {
         "kpi_summary": kpi,

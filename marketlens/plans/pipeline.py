@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.config import AnalysisConfig
-from marketlens.operators import quality
+from marketlens.operators import cleaning, quality
 from marketlens.operators.cleaning import CALENDAR_COLUMNS
 from marketlens.plans import customers, models, reports
 from marketlens.plans.prepared import ORDER_FACT_COLUMNS, Prepared
@@ -23,6 +23,8 @@ from marketlens.session import run_folder
 from marketlens.sources.files import read_csv_table, write_buckets, write_table
 
 CLEANED_TABLES = ("cleaned_orders", "cleaned_customers", "cleaned_payments", "cleaned_order_items")
+# Up to so many hashes of repeated order lines are sent to every task (8 bytes each).
+MOST_COPIED_LINES = 1_000_000
 
 
 def clean_and_export(prepared: Prepared, out_dir: str, fmt: str = "parquet") -> dict:
@@ -37,10 +39,11 @@ def clean_and_export(prepared: Prepared, out_dir: str, fmt: str = "parquet") ->
     return export_tables(prepared, store)
 
 
-def export_tables(prepared: Prepared, store: Callable) -> dict:
+def export_tables(prepared: Prepared, store: Callable, **planned: DataFrame) -> dict:
     """Call ``store(table, name)`` for the four cleaned tables and the order quarantine; returns name to result.
 
     The exports are reduced to current orders once, for the cleaned and the rejected ones.
+    ``planned`` replaces tables by the same rows in a plan that suits ``store`` better.
     """
     tables = {
         "cleaned_orders": prepared.cleaned_orders,
@@ -48,6 +51,7 @@ def export_tables(prepared: Prepared, store: Callable) -> dict:
         "cleaned_customers": prepared.buyer_rows,
         "cleaned_payments": prepared.cleaned_payments,
         "cleaned_order_items": prepared.order_lines,
+        **planned,
     }
     prepared.current_orders.persist()
     try:
@@ -99,6 +103,24 @@ def write_quarantine(prepared: Prepared, out_dir: str) -> dict:
     return paths
 
 
+def export_for_reports(prepared: Prepared, store: Callable) -> dict:
+    """:func:`export_tables` for a ``store`` that keeps payments in buckets by order, with fewer shuffles.
+
+    Payments are dealt out by order before identical ones are dropped, so that one
+    shuffle serves both. Of the order lines only those with copies are shuffled,
+    unless there are very many.
+    """
+    buckets = int(prepared.spark.conf.get("spark.sql.shuffle.partitions"))
+    planned = {"cleaned_payments": cleaning.clean_payments(prepared.raw.order_payments.repartition(buckets, "order_id"))}
+    copied = cleaning.copied_rows(prepared.raw.order_lines).persist()
+    try:
+        if copied.count() <= MOST_COPIED_LINES:
+            planned["cleaned_order_items"] = cleaning.distinct_rows(prepared.raw.order_lines, copied)
+        return export_tables(prepared, store, **planned)
+    finally:
+        copied.unpersist()
+
+
 def bucketed(df: DataFrame, key: str, path: str | None = None, grouped: bool = False) -> DataFrame:
     """Store ``df`` in buckets by ``key``, so that the reports joining it need not shuffle it each time.
 
@@ -115,21 +137,27 @@ def full_batch_run(spark: SparkSession, prepared: Prepared, out_dir: str) -> Dat
 
     Returns a manifest: one row per written table with its row count.
     """
+    counts = [(name, df.count()) for name, df in store_results(spark, prepared, out_dir).items()]
+    return spark.createDataFrame(counts, "table_name string, rows long")
+
+
+def store_results(spark: SparkSession, prepared: Prepared, out_dir: str) -> dict:
+    """The work of :func:`full_batch_run`; returns every written table by name, as stored."""
     out = out_dir.rstrip("/")
     config = prepared.config
     keys = {"cleaned_orders": "order_id", "cleaned_payments": "order_id", "cleaned_customers": "customer_id"}
 
     def store(df: DataFrame, name: str) -> DataFrame:
         if name in keys:
-            return bucketed(df, keys[name], f"{out}/{name}", grouped=name != "cleaned_payments")
+            return bucketed(df, keys[name], f"{out}/{name}", grouped=True)
         write_table(df, f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    stored = export_tables(prepared, store)
+    stored = export_for_reports(prepared, store)
     o = stored["cleaned_orders"].select(*ORDER_FACT_COLUMNS, *CALENDAR_COLUMNS).drop("exported_at")
     p, b, li = (stored[name] for name in ("cleaned_payments", "cleaned_customers", "cleaned_order_items"))
 
-    features = bucketed(customers.account_features(b, o, p, keep=customers.PLACE_COLUMNS), "customer_id",
+    features = bucketed(customers.account_features(b, o, p, customers.PLACE_COLUMNS, li), "customer_id",
                         f"{out}/customer_features", grouped=True)
     trends = reports.state_monthly_sales(o, p, b)
     write_table(trends, f"{out}/sales_trends")
@@ -138,8 +166,8 @@ def full_batch_run(spark: SparkSession, prepared: Prepared, out_dir: str) -> Dat
     results = {
         "customers_by_state": reports.customers_by_state(b),
         "customers_by_city": reports.customers_by_city(b),
-        "spend_by_city": reports.spend_by_city(o, p, b),
-        "spend_by_state": reports.spend_by_state(o, p, b),
+        "spend_by_city": reports.spend_by_city(o, p, b, accounts=features),
+        "spend_by_state": reports.spend_by_state(o, p, b, accounts=features),
         "payment_mix": reports.payment_mix(p),
         "orders_by_weekday": reports.orders_by_weekday(o, p),
         "sales_by_weekday": reports.sales_by_weekday(o, p),
@@ -148,7 +176,7 @@ def full_batch_run(spark: SparkSession, prepared: Prepared, out_dir: str) -> Dat
         "orders_by_status": reports.orders_by_status(o),
         "top_products_by_price": reports.top_products_by_price(li),
         "monthly_order_trend": reports.monthly_order_trend(o),
-        "region_analysis": reports.region_per_capita(o, li, b, prepared.population),
+        "region_analysis": reports.region_per_capita(o, li, b, prepared.population, features),
         "rfm_analysis": customers.rfm_analysis(features, config).select(*customers.RFM_COLUMNS),
     }
     for name, df in results.items():
@@ -169,6 +197,6 @@ def full_batch_run(spark: SparkSession, prepared: Prepared, out_dir: str) -> Dat
 
     names = [*CLEANED_TABLES, "rejected_orders", "customer_features", "sales_trends", *results,
              "user_clusters", "purchase_predictions", "classification_report", "trend_fits"]
-    counts = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in names]
-    return spark.createDataFrame(counts, "table_name string, rows long")
+    stored |= {"customer_features": features, "sales_trends": trends}
+    return {name: stored[name] if name in stored else spark.read.parquet(f"{out}/{name}") for name in names}
 

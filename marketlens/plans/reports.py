@@ -69,26 +69,37 @@ def distinct_states(buyer_rows: DataFrame) -> DataFrame:
 
 
 # --- payment sales by place ------------------------------------------------------
+# Reports by place take ``accounts``, the stored rows of ``customers.account_features``
+# with lines and places. Orders, payments and lines need not be joined again then.
 
 
-def _payments_by(orders: DataFrame, payments: DataFrame, buyers: DataFrame, place: str, by=()) -> DataFrame:
-    per_account = account_payment_totals(orders, payments, by)
-    return with_place(per_account, buyers, (place,)).groupBy(place, *by).agg(
+def _payments_by(
+    orders: DataFrame, payments: DataFrame, buyers: DataFrame, place: str, by=(), accounts: DataFrame | None = None
+) -> DataFrame:
+    if accounts is None:
+        placed = with_place(account_payment_totals(orders, payments, by), buyers, (place,))
+    else:
+        placed = accounts.where("paid_orders > 0").withColumnRenamed("total_spent", "paid")
+    return placed.groupBy(place, *by).agg(
         F.sum("paid_orders").cast(T.LongType()).alias("order_count"),
         F.sum("paid").cast(MONEY_SUM).alias("total_sales"),
     )
 
 
-def spend_by_city(orders: DataFrame, payments: DataFrame, buyers: DataFrame, k: int = 15) -> DataFrame:
+def spend_by_city(
+    orders: DataFrame, payments: DataFrame, buyers: DataFrame, k: int = 15, accounts: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` cities (exact text, across states) with the largest cleaned payments."""
-    sums = _payments_by(orders, payments, buyers, "customer_city")
+    sums = _payments_by(orders, payments, buyers, "customer_city", accounts=accounts)
     sums = select_rename(sums, {"customer_city": "customer_city", "total_sales": "gml_city"})
     return top_k(sums, "gml_city", k, "customer_city")
 
 
-def spend_by_state(orders: DataFrame, payments: DataFrame, buyers: DataFrame) -> DataFrame:
+def spend_by_state(
+    orders: DataFrame, payments: DataFrame, buyers: DataFrame, accounts: DataFrame | None = None
+) -> DataFrame:
     """Cleaned payments per state, every state with payments, largest first."""
-    sums = _payments_by(orders, payments, buyers, "customer_state")
+    sums = _payments_by(orders, payments, buyers, "customer_state", accounts=accounts)
     sums = select_rename(sums, {"customer_state": "customer_state", "total_sales": "gml_state"})
     return sort_by(sums, ["gml_state", "customer_state"], [True, False])
 
@@ -210,33 +221,46 @@ def top_products_by_price(lines: DataFrame, k: int = 15) -> DataFrame:
     return top_k(means, "avg_price", k, "product_id")
 
 
-def _item_sales_by_state(orders: DataFrame, lines: DataFrame, buyers: DataFrame) -> DataFrame:
-    per_account = account_item_totals(orders, lines)
-    return with_place(per_account, buyers).groupBy("customer_state").agg(
+def _item_sales_by_state(
+    orders: DataFrame, lines: DataFrame, buyers: DataFrame, accounts: DataFrame | None = None
+) -> DataFrame:
+    if accounts is None:
+        placed = with_place(account_item_totals(orders, lines), buyers)
+    else:
+        placed = accounts.where("sold_orders > 0")
+    return placed.groupBy("customer_state").agg(
         F.sum("item_sales").cast(MONEY_SUM).alias("sales")
     )
 
 
-def region_sales(orders: DataFrame, lines: DataFrame, buyers: DataFrame, k: int = 10) -> DataFrame:
+def region_sales(
+    orders: DataFrame, lines: DataFrame, buyers: DataFrame, k: int = 10, accounts: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` states with the largest item sales; a null state is dropped."""
-    sums = drop_missing(_item_sales_by_state(orders, lines, buyers), ["customer_state"])
+    sums = drop_missing(_item_sales_by_state(orders, lines, buyers, accounts), ["customer_state"])
     return top_k(sums, "sales", k, "customer_state")
 
 
-def region_sales_for_state(orders: DataFrame, lines: DataFrame, buyers: DataFrame, state: str = "SP") -> DataFrame:
+def region_sales_for_state(
+    orders: DataFrame, lines: DataFrame, buyers: DataFrame, state: str = "SP", accounts: DataFrame | None = None
+) -> DataFrame:
     """Item sales of one state chosen by exact text; no row when it has no items.
 
     Without a state (None), every state. The filter reaches the buyer rows before any join.
     """
-    return _item_sales_by_state(orders, lines, filter_equals(buyers, "customer_state", state))
+    if accounts is not None:
+        accounts = filter_equals(accounts, "customer_state", state)
+    return _item_sales_by_state(orders, lines, filter_equals(buyers, "customer_state", state), accounts)
 
 
-def region_per_capita(orders: DataFrame, lines: DataFrame, buyers: DataFrame, population: DataFrame) -> DataFrame:
+def region_per_capita(
+    orders: DataFrame, lines: DataFrame, buyers: DataFrame, population: DataFrame, accounts: DataFrame | None = None
+) -> DataFrame:
     """Item sales per million residents for states with a known population.
 
     Sales are summed per state before the (state-grain) population join.
     """
-    sales = drop_missing(_item_sales_by_state(orders, lines, buyers), ["customer_state"])
+    sales = drop_missing(_item_sales_by_state(orders, lines, buyers, accounts), ["customer_state"])
     joined = join_population(sales.withColumnRenamed("customer_state", "state"), population)
     return joined.select(
         F.col("state"),

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from marketlens import jobs
-from marketlens.plans import pipeline
+from marketlens.operators import cleaning
+from marketlens.plans import customers, dashboard, pipeline, reports
 from marketlens.plans.prepared import Prepared
 from tests.conftest import as_bag, scratch_dir
 
@@ -23,6 +24,7 @@ def test_batch_run_writes_every_table_and_feeds_the_dashboard(spark, sf0001, mon
         raise AssertionError("the stored tables were not used")
 
     monkeypatch.setattr(pipeline, "full_batch_run", run_again)
+    monkeypatch.setattr(pipeline, "store_results", run_again)
     panels = {r.panel: r.rows for r in jobs.dashboard_refresh(spark, sf0001, out_dir=out).collect()}
     assert panels["kpi_summary"] == 1 and panels["cluster_distribution"] == 3
     figures = jobs.dashboard_panels(spark, sf0001, "SP", out).collect()
@@ -70,7 +72,7 @@ def test_reports_on_bucketed_tables_do_not_shuffle_them(spark, sf0001):
     assert joined.count() == p.cleaned_orders.join(p.cleaned_payments, "order_id").count()
 
 
-def test_batch_run_stores_each_table_once_and_can_run_again(spark, sf0001, scratch_dir, monkeypatch):
+def test_batch_run_stores_each_table_once_and_can_run_again(spark, sf0001, monkeypatch):
     out, paths, write = scratch_dir("batch-"), [], pipeline.write_buckets
 
     def watch(df, path, *rest, **options):
@@ -84,3 +86,64 @@ def test_batch_run_stores_each_table_once_and_can_run_again(spark, sf0001, scrat
     assert paths == 2 * [f"{out}/{name}" for name in names]
     assert first == again
     assert as_bag(spark.read.parquet(f"{out}/cleaned_orders").collect()) == as_bag(p.cleaned_orders.collect())
+
+
+def test_sales_by_place_from_stored_accounts_join_nothing(spark, sf0001):
+    p = Prepared.load(spark, sf0001)
+    o, pay, li, b = p.cleaned_orders, p.cleaned_payments, p.order_lines, p.buyer_rows
+    accounts = customers.account_features(b, o, pay, customers.PLACE_COLUMNS, li)
+    accounts = pipeline.bucketed(accounts, "customer_id", grouped=True)
+    for report, tables in (
+        (reports.spend_by_city, (o, pay, b)), (reports.spend_by_state, (o, pay, b)),
+        (reports.region_sales, (o, li, b)), (reports.region_sales_for_state, (o, li, b)),
+    ):
+        quick = report(*tables, accounts=accounts)
+        assert "Join" not in quick._jdf.queryExecution().optimizedPlan().toString()
+        assert [tuple(r) for r in quick.collect()] == [tuple(r) for r in report(*tables).collect()]
+    per_capita = (reports.region_per_capita(o, li, b, p.population, a).collect() for a in (None, accounts))
+    assert next(per_capita) == next(per_capita)
+
+
+def test_places_without_payments_or_lines_stay_out_of_stored_accounts(spark):
+    # Made-up accounts: one without orders, one with an unpaid order, one with a line without a price.
+    buyers = spark.createDataFrame([(c, c, "city " + c, c.upper()) for c in "abcd"],
+                                   "customer_id string, customer_unique_id string, customer_city string, customer_state string")
+    orders = spark.sql("SELECT * FROM VALUES ('1', 'b'), ('2', 'c'), ('3', 'd') AS o(order_id, customer_id)").selectExpr(
+        "*", "TIMESTAMP_NTZ '2018-01-01 00:00:00' AS order_purchase_timestamp")
+    payments = spark.createDataFrame([("2", 5.0), ("2", 2.5)], "order_id string, payment_value double")
+    lines = spark.createDataFrame([("1", 3.0), ("3", None)], "order_id string, price double")
+    accounts = customers.account_features(buyers, orders, payments, customers.PLACE_COLUMNS, lines)
+    for report, facts in ((reports.spend_by_state, payments), (reports.region_sales, lines)):
+        rows = report(orders, facts, buyers, accounts=accounts).collect()
+        assert rows == report(orders, facts, buyers).collect()
+        assert [r.customer_state for r in rows] == (["C"] if facts is payments else ["B", "D"])
+
+
+def test_only_rows_with_copies_are_shuffled_to_drop_them(spark):
+    rows = [("a", 1.0), ("a", 1.0), ("a", 2.0), (None, 0.0), (None, -0.0), ("n", float("nan")), ("n", float("nan")),
+            ("x", None), ("x", None), ("x", None), ("y", None)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(4)
+    copied = cleaning.copied_rows(df)
+    assert copied.count() == 4
+    assert as_bag(cleaning.distinct_rows(df, copied).collect()) == as_bag(df.dropDuplicates().collect())
+    assert cleaning.distinct_rows(df, copied).count() == 6
+
+
+def test_export_for_reports_keeps_the_rows_of_the_plain_export(spark, sf0001, monkeypatch):
+    p = Prepared.load(spark, sf0001)
+
+    def rows(df, _name):
+        return as_bag(df.collect())
+
+    plain = pipeline.export_tables(p, rows)
+    assert pipeline.export_for_reports(p, rows) == plain
+    monkeypatch.setattr(pipeline, "MOST_COPIED_LINES", -1)
+    assert pipeline.export_for_reports(p, rows) == plain
+
+
+def test_first_refresh_equals_a_later_one(spark, sf0001):
+    out = scratch_dir("first-")
+    stored = pipeline.store_results(spark, Prepared.load(spark, sf0001), out)
+    for state in (None, "SP"):
+        first, later = dashboard.panel_datasets(stored, state), dashboard.refresh_dashboard(spark, out, state)
+        assert {k: as_bag(v.collect()) for k, v in first.items()} == {k: as_bag(v.collect()) for k, v in later.items()}
